@@ -24,7 +24,7 @@ from ballotstar.model import (
 )
 from ballotstar.operators.components import connected_components
 from ballotstar.operators.joins import join_on
-from ballotstar.operators.relational import first_per_key
+from ballotstar.operators.relational import first_per_key, last_per_key
 from ballotstar.operators.similarity import similar_owners
 from ballotstar.sources.scratch import checkpoint
 from ballotstar.sources.tables import CANDIDATES
@@ -159,7 +159,7 @@ def _likely_pairs(descriptions: DataFrame) -> DataFrame:
 
 
 def score_pairs(descriptions: DataFrame, rates: dict, size: int) -> DataFrame:
-    """Each likely pair of descriptions with the ``probability`` that both are one person.
+    """Each description's likely ``better`` attested matches, and the ``probability`` of each.
 
     Sharing a common name says less than sharing a rare one, so the chance of that agreement is
     taken to be at least the name's own frequency.
@@ -168,8 +168,8 @@ def score_pairs(descriptions: DataFrame, rates: dict, size: int) -> DataFrame:
     named = join_on(named, named.groupBy("name").count(), ["name"])
     pairs = _likely_pairs(descriptions)
     for side in "ab":
-        details = named.select("description", "traits", "count")
-        details = details.toDF(f"description_{side}", side, f"namesakes_{side}")
+        details = named.select("description", "traits", "count", "standing")
+        details = details.toDF(f"description_{side}", side, f"namesakes_{side}", f"standing_{side}")
         pairs = join_on(pairs, details, [f"description_{side}"])
 
     table = F.create_map(
@@ -182,7 +182,27 @@ def score_pairs(descriptions: DataFrame, rates: dict, size: int) -> DataFrame:
         return odds * table[kind][0] / F.greatest(table[kind][1], by_name)
 
     odds = F.aggregate(_agreements(F.col("a"), F.col("b")), F.lit(1 / max(size, 1)), update)
-    return pairs.select("description_a", "description_b", (1 - 1 / (1 + odds)).alias("probability"))
+    return pairs.select(
+        F.least("standing_a", "standing_b")["description"].alias("description"),
+        (1 - 1 / (1 + odds)).alias("probability"),
+        F.greatest("standing_a", "standing_b").alias("better"),
+    )
+
+
+def find_people(listings: DataFrame, min_probability: float) -> DataFrame:
+    """The ``person`` of every description that matches another.
+
+    A description is tied only to its likeliest match among the better attested ones. So a vague
+    one, which may fit two people, joins one of them and cannot make the two into one.
+    """
+    standing = F.struct(F.isnotnull("traits.birthday"), "count", "description")
+    descriptions = listings.where(present("description")).groupBy("description", "traits").count()
+    descriptions = checkpoint(descriptions.withColumn("standing", standing).drop("count"))
+    size = descriptions.count()
+    scores = score_pairs(descriptions, learn_rates(listings, descriptions, size), size)
+    matches = last_per_key(scores, ["description"]).where(F.col("probability") >= min_probability)
+    people = connected_components(matches.select("description", "better.description"))
+    return people.toDF("description", "person")
 
 
 def link_people(candidates: DataFrame, min_probability: float = 0.5) -> DataFrame:
@@ -194,13 +214,7 @@ def link_people(candidates: DataFrame, min_probability: float = 0.5) -> DataFram
     A listing without a name or birth year is ``unchecked`` and keeps the id it has.
     """
     listings = checkpoint(describe(candidates))
-    descriptions = listings.where(present("description")).select("description", "traits")
-    descriptions = checkpoint(descriptions.distinct())
-    size = descriptions.count()
-    scores = score_pairs(descriptions, learn_rates(listings, descriptions, size), size)
-    matches = scores.where(F.col("probability") >= min_probability).drop("probability")
-
-    people = connected_components(matches).toDF("description", "person")
+    people = find_people(listings, min_probability)
     listings = join_on(listings.drop("traits"), people, ["description"])
     listings = checkpoint(listings.withColumn("person", F.coalesce("person", "description")))
     claims = (

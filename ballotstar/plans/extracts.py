@@ -65,7 +65,7 @@ class Feed:
         A count becomes a number; all else stays text.
         """
         records = split_records(responses.where(_is_usable()), self.columns)
-        records = records.where(F.isnull("fault")).drop("record", "fault")
+        records = records.where(F.isnull("fault")).drop("record_no", "record", "fault")
         return records.withColumn(COUNT, vote_count()) if COUNT in self.columns else records
 
 
@@ -88,11 +88,11 @@ def rejected_input(responses: DataFrame) -> DataFrame:
     """Every unusable body and faulty record, whole, with its ``extract_id`` and a ``reason``."""
     responses = responses.select(EXTRACT_ID, "body")
     bodies = responses.where(~_is_usable()).select(
-        EXTRACT_ID, _body_fault(header_names(F.col("body"))), "body"
+        EXTRACT_ID, F.lit(None), _body_fault(header_names(F.col("body"))), "body"
     )
     records = split_records(responses.where(_is_usable()), []).where(F.isnotnull("fault"))
-    rejected = bodies.union(records.select(EXTRACT_ID, "fault", "record"))
-    return rejected.toDF(EXTRACT_ID, "reason", "content")
+    rejected = bodies.union(records.select(EXTRACT_ID, "record_no", "fault", "record"))
+    return rejected.toDF(EXTRACT_ID, "record_no", "reason", "content").distinct()
 
 
 def ingest(store: Store, feed: Feed, extracts: DataFrame) -> Snapshot:

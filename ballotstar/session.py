@@ -16,6 +16,10 @@ COMMON_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression dominates planning on 43-column tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One star build generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM's own upper and lower case need no seconds of start-up in every executor.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
@@ -33,6 +37,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
             "spark.sql.shuffle.partitions": str(cores),
             # Vote rows compress to a few bytes each, so even a small file is worth splitting.
             "spark.sql.files.openCostInBytes": "128k",
+            # With one user there is nothing to isolate, and streams can share generated code.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             **(settings or {}),

@@ -29,31 +29,26 @@ def header_names(body: Column) -> Column:
 def split_records(bodies: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per record after the header of each ``body``, bound to ``columns`` by name.
 
-    The other columns of ``bodies`` are kept. Added are ``record``, the text as it came;
-    ``fault``, why it cannot be trusted, or null; and ``columns``, null where the header lacks
-    the name, the record ends early or the field is a missing-value token.
+    The other columns of ``bodies`` are kept. Added are ``record_no``, from 0; ``record``, the text
+    as it came; ``fault``, why it cannot be trusted, or null; and ``columns``, null where the
+    header lacks the name, the record ends early or the field is a missing-value token.
     """
     kept = [column for column in bodies.columns if column != "body"]
     names = F.array(*map(F.lit, columns)).cast("array<string>")
-    records = (
-        bodies.withColumn("header", header_names(F.col("body")))
-        .select(
-            *kept,
-            "body",
-            F.size("header").alias("width"),
-            F.transform(names, lambda name: _position(F.col("header"), name)).alias("positions"),
-        )
-        .select(*kept, "width", "positions", F.explode(_records(F.col("body"))).alias("record"))
-        .withColumn("fields", _raw_fields(F.col("record")))
-    )
+    positions = F.transform(names, lambda name: _position(F.col("header"), name))
+    records = F.posexplode(_records(F.col("body"))).alias("record_no", "record")
     picked = F.transform("positions", lambda position: F.get("fields", position))
     values = F.transform(
         F.transform(picked, _unquote), lambda value: null_if_token(value, MISSING_TOKENS)
     )
-    return records.select(
-        *kept, "record", _fault(F.col("fields"), F.col("width")).alias("fault"), values.alias("bound")
-    ).select(
-        *kept, "record", "fault", *(F.get("bound", i).alias(name) for i, name in enumerate(columns))
+    bound = [F.get("values", index).alias(name) for index, name in enumerate(columns)]
+    return (
+        bodies.withColumn("header", header_names(F.col("body")))
+        .withColumns({"width": F.size("header"), "positions": positions})
+        .select(*kept, "width", "positions", records)
+        .withColumn("fields", _raw_fields(F.col("record")))
+        .withColumns({"fault": _fault(F.col("fields"), F.col("width")), "values": values})
+        .select(*kept, "record_no", "record", "fault", *bound)
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from ballotstar.functions.conditions import any_of
 from ballotstar.functions.text import null_if_token
 
 # The texts that CSV producers commonly write for a missing value.
@@ -57,28 +58,31 @@ class DelimitedText:
     not promise. Such a file cannot be split between tasks, so each holds a limited number of rows.
 
     Attributes:
+        line_end: what ends a record. If not given, a line feed is written, and each file is read
+            by its own first line end, which becomes a line feed inside values too.
         missing: texts that are read as null. A field with nothing in it always is.
     """
 
     separator: str = ","
     quote: str = '"'
-    line_end: str = "\n"
+    line_end: str | None = None
     compression: str = "gzip"
     missing: tuple[str, ...] = MISSING_TOKENS
     rows_per_file: int = 2_000_000
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
         """Write ``rows`` to a new folder."""
-        if self.line_end != "\n":
-            if partition_by:
-                raise ValueError("partitioned text must end its lines with a line feed")
-            self._lines(rows).write.text(path, self.compression, self.line_end)
-            return
-        rows.write.partitionBy(*partition_by).options(
-            **self._dialect(),
-            compression=self.compression,
-            maxRecordsPerFile=self.rows_per_file,
-        ).csv(path)
+        # A null in the only column would otherwise be an empty line, which readers skip.
+        quote_all = len(rows.columns) == 1
+        if self.line_end in (None, "\n"):
+            writer = rows.write.partitionBy(*partition_by)
+            writer = writer.options(**self._dialect(), maxRecordsPerFile=self.rows_per_file)
+            writer.csv(path, compression=self.compression, lineSep="\n", quoteAll=quote_all)
+        elif partition_by:
+            raise ValueError("partitioned text must end its lines with a line feed")
+        else:
+            writer = self._lines(rows, quote_all).write.option("maxRecordsPerFile", 0)
+            writer.text(path, self.compression, self.line_end)
 
     def read(
         self, spark: SparkSession, paths: Sequence[str], schema: StructType | None = None
@@ -93,7 +97,7 @@ class DelimitedText:
             enforceSchema=False,
             mode="FAILFAST",
             nullValue="" if "" in self.missing else _NO_TEXT,
-        ).csv(list(paths), schema=schema)
+        ).csv(list(paths), schema=schema, lineSep=self.line_end)
         return rows.withColumns(
             {
                 field.name: null_if_token(F.col(f"`{field.name}`"), self.missing)
@@ -109,27 +113,28 @@ class DelimitedText:
             "sep": self.separator,
             "quote": self.quote,
             "escape": self.quote,
-            "lineSep": self.line_end,
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
         }
 
-    def _lines(self, rows: DataFrame) -> DataFrame:
-        """Each row as one record of text, the first of every task led by the header.
+    def _lines(self, rows: DataFrame, quote_all: bool) -> DataFrame:
+        """The records as text in evenly sized tasks, the first of each led by the header.
 
         Spark's CSV writer would also rewrite the line feeds inside values to ``line_end``.
         """
-        header = F.concat_ws(self.separator, *(self._field(F.lit(name)) for name in rows.columns))
-        record = F.concat_ws(self.separator, *(self._field(rows[name]) for name in rows.columns))
+        quote, special = F.lit(self.quote), f"{self.separator}{self.quote}\r\n"
+
+        def field(value: Column) -> Column:
+            text = value.cast("string")
+            quoted = F.concat_ws("", quote, F.replace(text, quote, F.lit(self.quote * 2)), quote)
+            needs_quotes = (text == "") | any_of(text.contains(mark) for mark in special)
+            return F.when(needs_quotes | quote_all, quoted).otherwise(F.concat_ws("", text))
+
+        header = F.concat_ws(self.separator, *(field(F.lit(name)) for name in rows.columns))
+        record = F.concat_ws(self.separator, *(field(F.col(name)) for name in rows.columns))
         first_id = F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-        opens_file = F.monotonically_increasing_id() == first_id
-        return rows.select(F.concat_ws(self.line_end, F.when(opens_file, header), record))
-
-    def _field(self, value: Column) -> Column:
-        text, quote = value.cast("string"), F.lit(self.quote)
-        is_plain = (text != "") & (F.translate(text, f"{self.separator}{self.quote}\r\n", "") == text)
-        quoted = F.concat(quote, F.replace(text, quote, F.lit(self.quote * 2)), quote)
-        return F.when(text.isNull(), "").when(is_plain, text).otherwise(quoted)
+        opening = F.when(F.monotonically_increasing_id() == first_id, header)
+        return rows.hint("rebalance").select(F.concat_ws(self.line_end, opening, record))
 
 
 FileFormat = Parquet | DelimitedText
