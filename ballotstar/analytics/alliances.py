@@ -84,7 +84,7 @@ def central_parties(coalitions: DataFrame) -> DataFrame:
     """Weighted PageRank in each year's and state's network of shared lists."""
     network = [YEAR, RACE_STATE]
     links = _count_together(rosters(coalitions, [*LIST, RACE_STATE]), network, with_itself=True)
-    return links.groupBy(*network).applyInPandas(
+    return links.groupBy(*network).applyInArrow(
         networks.page_rank,
         f"{YEAR} string, {RACE_STATE} string, party string, partners bigint, centrality double",
     )
@@ -93,7 +93,7 @@ def central_parties(coalitions: DataFrame) -> DataFrame:
 def blocs(coalitions: DataFrame) -> DataFrame:
     """Each year's allied parties divided into blocs of locally greatest modularity."""
     links = _count_together(rosters(coalitions, LIST), [YEAR], with_itself=False)
-    return links.groupBy(YEAR).applyInPandas(
+    return links.groupBy(YEAR).applyInArrow(
         networks.divide_into_blocs,
         f"{YEAR} string, party string, strength bigint, bloc string, modularity double",
     )

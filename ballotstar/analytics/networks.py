@@ -7,7 +7,7 @@ columns name the network and are passed on.
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # These functions travel with the tasks, so executors need not have this package installed.
@@ -16,25 +16,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DAMPING = 0.85
 
 
-def page_rank(links: pd.DataFrame) -> pd.DataFrame:
+def page_rank(links: pa.Table) -> pa.Table:
     """The fixed point of weighted PageRank, solved for directly and so without iterations."""
-    nodes, weights = _adjacency(links)
-    size, strength = len(nodes), weights.sum(axis=0)
+    parties, weights = _adjacency(links)
+    size, strength = len(parties), weights.sum(axis=0)
     passed_on = np.where(strength > 0, weights / np.maximum(strength, 1), 1 / size)
     restart = np.full(size, (1 - DAMPING) / size)
-    centrality = np.linalg.solve(np.eye(size) - DAMPING * passed_on, restart)
-    return nodes.assign(partners=np.count_nonzero(weights, axis=0), centrality=centrality)
+    scores = np.linalg.solve(np.eye(size) - DAMPING * passed_on, restart)
+    return _per_party(links, party=parties, partners=(weights > 0).sum(axis=0), centrality=scores)
 
 
-def divide_into_blocs(links: pd.DataFrame) -> pd.DataFrame:
+def divide_into_blocs(links: pa.Table) -> pa.Table:
     """Move single parties and merge whole blocs for as long as either raises the modularity."""
-    nodes, weights = _adjacency(links)
+    parties, weights = _adjacency(links)
     strength, total = weights.sum(axis=0), weights.sum()
     surplus = (weights - np.outer(strength, strength) / total) / total
-    everyone = np.arange(len(nodes))
+    everyone = np.arange(len(parties))
     bloc = everyone.copy()
     while True:
-        members = np.eye(len(nodes))[bloc]
+        members = np.eye(len(parties))[bloc]
         pull = (surplus - np.diag(np.diag(surplus))) @ members
         move_gain = pull - pull[everyone, bloc][:, None]
         merge_gain = np.triu(members.T @ pull, 1)
@@ -46,19 +46,27 @@ def divide_into_blocs(links: pd.DataFrame) -> pd.DataFrame:
         else:
             kept, absorbed = np.unravel_index(merge_gain.argmax(), merge_gain.shape)
             bloc[bloc == absorbed] = kept
-    return nodes.assign(
+    together = bloc[:, None] == bloc
+    return _per_party(
+        links,
+        party=parties,
         strength=strength.astype(np.int64),
-        bloc=nodes["party"].groupby(bloc).transform("min"),
-        modularity=max(0.0, surplus[bloc[:, None] == bloc].sum()),
+        bloc=parties[together.argmax(axis=1)],
+        modularity=np.full(len(parties), max(0.0, surplus[together].sum())),
     )
 
 
-def _adjacency(links: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
-    """One row per party, and their symmetric weights. A link to itself only declares a party."""
-    parties = pd.Index(sorted({*links["party_a"], *links["party_b"]}))
+def _adjacency(links: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted parties and their symmetric weights. A link to itself only declares a party."""
+    ends = np.concatenate([links["party_a"].to_numpy(), links["party_b"].to_numpy()])
+    parties, positions = np.unique(ends, return_inverse=True)
     weights = np.zeros((len(parties), len(parties)))
-    ends = parties.get_indexer(links["party_a"]), parties.get_indexer(links["party_b"])
-    weights[ends] = links["weight"]
+    weights[tuple(positions.reshape(2, -1))] = links["weight"].to_numpy()
     np.fill_diagonal(weights, 0)
-    network = links.drop(columns=["party_a", "party_b", "weight"]).iloc[0]
-    return pd.DataFrame({**network, "party": parties}), weights + weights.T
+    return parties, weights + weights.T
+
+
+def _per_party(links: pa.Table, **columns: np.ndarray) -> pa.Table:
+    network = links.drop_columns(["party_a", "party_b", "weight"]).column_names
+    size = len(columns["party"])
+    return pa.table({name: pa.repeat(links[name][0], size) for name in network} | columns)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from ballotstar.functions.text import matches
 
 _NUMBER = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
+_ZERO = rf"(?![ +0.-]*+[1-9]){_NUMBER}"
+_SHORT_NUMBER = rf"(?![ +0.-]*+(?:[0-9]\.?){{19}}[0.]*+[1-9]){_NUMBER}"
 _PLAIN_INTEGER = "[0-9]{1,18}"
-_BIGINT_DIGITS = 19
 
 
 def is_number(text: Column) -> Column:
@@ -18,24 +19,21 @@ def is_number(text: Column) -> Column:
 
 def to_double(text: Column) -> Column:
     """The number in ``text``, or null. ``NaN``, ``Infinity`` and ``1d`` are not numbers."""
-    return F.when(is_number(text), text.cast("double"))
+    return F.when(is_number(text), text.try_cast("double"))
 
 
 def to_whole_number(text: Column) -> Column:
     """The value of ``text`` if it is a whole number that fits 64 bits, otherwise null.
 
-    ``007``, ``12.0`` and ``1e3`` are whole; ``1.5`` and ``12,0`` are not. The decimal point is
-    moved within the text, since a cast to double or decimal would round long digit strings.
+    ``007``, ``12.0`` and ``1e3`` are whole; ``1.5`` and ``12,0`` are not. Text is only cast to a
+    decimal where that cannot round: at most 19 significant digits, and a size of at least 1.
     """
-    digits = F.regexp_replace(text, r"[eE].*|[^0-9]", "")
-    exponent = F.regexp_extract(F.concat(text, F.lit("e0")), r"[eE]([+-]?[0-9]+)", 1)
-    point = F.length(F.regexp_extract(text, r"\A[ +-]*([0-9]*)", 1)) + exponent.cast("double")
-    point = F.greatest(F.lit(0), F.least(point, F.length(text) + _BIGINT_DIGITS)).cast("int")
-    sign = F.when(F.ltrim(text).startswith("-"), "-0").otherwise("0")
-    no_fraction = F.length(F.rtrim(digits, F.lit("0"))) <= point
-    return F.when(matches(text, _PLAIN_INTEGER), text.cast("bigint")).when(
-        is_number(text) & no_fraction,
-        F.concat(sign, F.rpad(digits, point, "0")).try_cast("bigint"),
+    exact = text.try_cast("decimal(38,19)")
+    in_range = F.abs(text.try_cast("double")).between(1, 1e19)
+    return (
+        F.when(matches(text, _PLAIN_INTEGER), text.try_cast("bigint"))
+        .when(matches(text, _ZERO), 0)
+        .when(matches(text, _SHORT_NUMBER) & in_range & (exact % 1 == 0), exact.try_cast("bigint"))
     )
 
 

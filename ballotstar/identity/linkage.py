@@ -24,7 +24,7 @@ from ballotstar.model import (
 )
 from ballotstar.operators.components import connected_components
 from ballotstar.operators.joins import join_on
-from ballotstar.operators.relational import first_per_key, last_per_key
+from ballotstar.operators.relational import first_per_key, last_per_key, union_all
 from ballotstar.operators.similarity import similar_owners
 from ballotstar.sources.scratch import checkpoint
 from ballotstar.sources.tables import CANDIDATES
@@ -140,21 +140,24 @@ def learn_rates(listings: DataFrame, descriptions: DataFrame, size: int) -> dict
 
 
 def _likely_pairs(descriptions: DataFrame) -> DataFrame:
-    """All pairs with similar names and either the same birth date or birth year and place."""
-    traits = F.col("traits")
-    year = traits["birth_year"].cast("int")
+    """All pairs with similar names and the same birth date, or failing a date, year and place."""
+    rows = descriptions.select("description", "traits.*")
+    year = F.col("birth_year").cast("int")
 
-    def place_and(birth_year: Column) -> Column:
-        return F.concat(traits["birthplace"], F.lit(" in "), birth_year.cast("string"))
+    def filed_under(people: DataFrame, block: Column) -> DataFrame:
+        return people.select("description", "name", block.alias("block"))
 
-    blocks = F.array(
-        F.concat(traits["birthday"], traits["birth_year"]),
-        place_and(year),
-        F.when(traits["birthday"].isNull(), place_and(F.pmod(year - 1, F.lit(100)))),
-    )
-    names = F.array_distinct(F.array(traits["name"], _without_last_name(traits["name"])))
-    entries = descriptions.withColumn("block", F.explode(F.array_compact(blocks)))
-    entries = entries.select("description", "block", F.explode(names).alias("name"))
+    def place_and(birth_year: Column) -> Column:
+        return F.concat("birthplace", F.lit(" in "), F.pmod(birth_year, 100).cast("string"))
+
+    by_date = filed_under(rows, F.concat("birthday", "birth_year"))
+    either_year = F.explode(F.array(place_and(year), place_and(year - 1)))
+    undated = filed_under(rows.where(F.isnull("birthday")), either_year)
+    by_place = filed_under(rows.where(present("birthday")), place_and(year))
+    neighbours = join_on(by_place, undated.select("block").distinct(), ["block"], "semi")
+    names = F.explode(F.array_distinct(F.array("name", _without_last_name(F.col("name")))))
+    entries = union_all([by_date, undated, neighbours]).where(present("block"))
+    entries = checkpoint(entries.withColumn("name", names))
     return similar_owners(entries, ["block"], "name", "description").drop("distance")
 
 

@@ -12,7 +12,7 @@ from ballotstar.functions.election import for_offices, in_first_round
 from ballotstar.functions.text import matches
 from ballotstar.model import BALLOT, ROUND, RUNOFF, SECTION, YEAR, Office
 from ballotstar.models import solvers
-from ballotstar.operators.matrices import as_fractions, cross_products, entry, to_vectors
+from ballotstar.operators.matrices import cross_products, entry, fractions, to_vectors
 from ballotstar.sources.scratch import checkpoint
 from ballotstar.sources.tables import VOTES
 
@@ -39,8 +39,8 @@ def vote_transfers(votes: DataFrame) -> DataFrame:
     cells = cells.withColumn("option", F.concat(side, BALLOT))
     sections = to_vectors(cells, [YEAR], SECTION, "option", first="first", second="second")
     sections = sections.where((F.size("first") > 0) & (F.size("second") > 0))
-    sections = as_fractions(sections, "first", "second")
-    moments = _moments(sections.withColumn("shares", F.concat("first", "second")))
+    shares = F.concat(fractions("first"), fractions("second"))
+    moments = _moments(sections.withColumn("shares", shares))
     return moments.groupBy(YEAR).applyInPandas(
         solvers.transfer_rates,
         f"{YEAR} string, from_number string, to_number string, sections bigint, rate double",
@@ -52,7 +52,7 @@ def main_axis(votes: DataFrame) -> DataFrame:
     chosen = votes.where(for_offices(Office.FEDERAL_DEPUTY) & in_first_round())
     cells = valid_votes(chosen, [YEAR, *SECTION, "party"])
     sections = to_vectors(cells, [YEAR], SECTION, "party", shares="votes")
-    sections = checkpoint(as_fractions(sections.select(YEAR, "shares"), "shares"))
+    sections = checkpoint(sections.select(YEAR, F.sort_array(fractions("shares")).alias("shares")))
     axes = _moments(sections).groupBy(YEAR)
     axes = axes.applyInPandas(
         solvers.first_component,

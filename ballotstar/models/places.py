@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotstar.analytics.tallies import share_in, valid_votes
+from ballotstar.functions.arrays import array_sum
 from ballotstar.functions.election import for_offices, in_first_round
 from ballotstar.model import BALLOT, MUNICIPALITY, YEAR, Office
 from ballotstar.operators.joins import join_on
@@ -62,7 +63,7 @@ def municipality_types(votes: DataFrame, types: int = 5) -> DataFrame:
         MUNICIPALITY,
         "votes",
         "cluster_id",
-        F.aggregate(squares, F.lit(0.0), lambda a, b: a + b).alias("squared_distance"),
+        array_sum(squares).alias("squared_distance"),
     )
 
 

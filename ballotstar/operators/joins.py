@@ -1,6 +1,6 @@
 """Equi-joins that settle shared column names and stay parallel when one key is hot."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -46,7 +46,7 @@ def join_on(
     return joined.drop(*right_keys.values())
 
 
-def join_all_matches(
+def split_left_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
@@ -54,13 +54,26 @@ def join_all_matches(
     nulls_match: bool = False,
     prefer: Literal["left", "right"] = "left",
 ) -> DataFrame:
-    """A left ``join_on`` for a right side whose keys repeat, so that either side may be hot.
+    """A left ``join_on`` that stays parallel even if a key is hot on the right side.
 
     Spark cannot split the right side of an outer join, but it can split both sides of an inner
-    one. So the matches and the unmatched rows are found apart, from one shuffle of the left.
+    one. So matched and unmatched rows are found apart, at the price of reading the left twice.
     """
     matched = join_on(left, right, keys, "inner", nulls_match=nulls_match, prefer=prefer)
     if prefer == "right":
         left = left.drop(*other_columns(right, keys))
-    unmatched = join_on(left, right.select(*keys).distinct(), keys, "anti", nulls_match=nulls_match)
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    # An anti join would be pushed down into the left plan, whose shuffles were then not shared.
+    known = right.select(*keys).distinct().withColumn("_known", F.lit(True))
+    unmatched = join_on(left, known, keys, nulls_match=nulls_match).where(F.isnull("_known"))
+    return matched.unionByName(unmatched.drop("_known"), allowMissingColumns=True)
+
+
+def left_join_for(
+    right: DataFrame, keys: Sequence[str], hot_rows: int = 10_000
+) -> Callable[..., DataFrame]:
+    """``split_left_join`` if some key has over ``hot_rows`` rows in ``right``, else ``join_on``.
+
+    Finding out takes one pass over the key columns.
+    """
+    hot_keys = right.groupBy(*keys).count().where(F.col("count") > hot_rows)
+    return join_on if hot_keys.isEmpty() else split_left_join

@@ -16,6 +16,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ballotstar.functions.arrays import array_sum, computed_once
+
 # The block functions travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -27,11 +29,11 @@ def to_vectors(
 ) -> DataFrame:
     """One row per observation with a sparse vector for each of ``values``.
 
-    A vector is a sorted array of the non-zero ``(feature, value)`` entries. The rows are spread
+    A vector is an array of the non-zero ``(feature, value)`` entries. The rows are spread
     by range, so that a small group stays in one task while a large one spans many.
     """
     vectors = [
-        F.sort_array(F.collect_list(F.when(F.col(value) != 0, entry(F.col(feature), F.col(value)))))
+        F.collect_list(F.when(F.col(value) != 0, entry(F.col(feature), F.col(value))))
         for value in values.values()
     ]
     keys = [*group, *observation]
@@ -43,15 +45,13 @@ def entry(feature: Column, value: Column) -> Column:
     return F.struct(feature.alias("feature"), value.cast("double").alias("value"))
 
 
-def as_fractions(vectors: DataFrame, *columns: str) -> DataFrame:
-    """Scale the vectors in ``columns`` so that each one's entries add up to 1."""
-    for column in columns:
-        total = F.aggregate(column, F.lit(0.0), lambda so_far, item: so_far + item["value"])
-        scaled = F.transform(
-            column, lambda item: entry(item["feature"], item["value"] / F.col("_total"))
-        )
-        vectors = vectors.withColumn("_total", total).withColumn(column, scaled).drop("_total")
-    return vectors
+def fractions(vector: str) -> Column:
+    """The vector scaled so that its entries add up to 1."""
+
+    def divided_by(total: Column) -> Column:
+        return F.transform(vector, lambda item: entry(item["feature"], item["value"] / total))
+
+    return computed_once(array_sum(F.col(vector)["value"]), divided_by)
 
 
 def cross_products(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotstar.functions.conditions import any_of
-from ballotstar.functions.numbers import to_double
+from ballotstar.functions.numbers import sum_where, to_double
 
 
 def numeric_profile(rows: DataFrame) -> DataFrame:
@@ -19,21 +19,24 @@ def numeric_profile(rows: DataFrame) -> DataFrame:
     columns = [name for name, data_type in rows.dtypes if data_type == "string"]
     value, number = F.col("value"), F.col("number")
     needs_double = any_of(value.contains(mark) for mark in ".eE") | (F.abs(number) >= 2.0**63)
+    # Codes repeat a great deal, so counting the values first leaves few to parse.
     found = (
         rows.unpivot([], columns, "column_name", "value")
+        .groupBy("column_name", "value")
+        .count()
         .withColumn("number", to_double(value))
         .groupBy("column_name")
         .agg(
-            (F.count("*") - F.count(value)).alias("null_values"),
-            F.count(number).alias("number_values"),
-            (F.count(value) - F.count(number)).alias("other_values"),
+            sum_where(value.isNull(), "count").alias("null_values"),
+            sum_where(number.isNotNull(), "count").alias("number_values"),
+            sum_where(value.isNotNull() & number.isNull(), "count").alias("other_values"),
             F.min(number).alias("least"),
             F.max(number).alias("greatest"),
             F.bool_or(number.isNotNull() & needs_double).alias("needs_double"),
         )
     )
     # The columns of an empty table are listed too.
-    names = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(columns)).alias("column_name"))
+    names = rows.sparkSession.tvf.explode(F.lit(columns)).toDF("column_name")
     counts = ["null_values", "number_values", "other_values"]
     is_numeric = F.col("other_values") == 0
     narrowest = F.when(F.col("needs_double"), "double").otherwise("bigint")

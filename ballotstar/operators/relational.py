@@ -88,11 +88,15 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ())
 
 
 def _extreme_row(rows: DataFrame, key: Sequence[str], order: Sequence[str], extreme) -> DataFrame:
-    # An aggregate, unlike a window, reduces a hot key to one row per task before the shuffle.
+    """An aggregate, which unlike a window reduces a hot key to one row per task before shuffling.
+
+    Spark runs it by sorting on the keys. With their hash in front, one integer comparison mostly
+    decides the order.
+    """
     compared = [*order, *other_columns(rows, [*key, *order])]
     if not compared:
         return rows.distinct()
-    chosen = rows.groupBy(*key).agg(extreme(F.struct(*compared)).alias("_row"))
+    chosen = rows.groupBy(F.hash(*key), *key).agg(extreme(F.struct(*compared)).alias("_row"))
     return chosen.select(*key, "_row.*").select(*rows.columns)
 
 

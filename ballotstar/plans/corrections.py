@@ -32,8 +32,7 @@ def latest_counts(reports: DataFrame) -> DataFrame:
     An unreadable stamp is the oldest and a missing count the least. The choice does not depend on
     the order of arrival, so it can be made batch by batch.
     """
-    # The aggregate sorts by its keys, which is quickest with the most varied one first.
-    return last_per_key(reports, (*SECTION, BALLOT, *RACE), [STAMPED_AT, COUNT])
+    return last_per_key(reports, COUNT_KEY, [STAMPED_AT, COUNT])
 
 
 def merge_corrections(store: Store, votes: DataFrame) -> Snapshot:

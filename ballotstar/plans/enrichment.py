@@ -5,6 +5,7 @@ repeats the row it matches. The office is always a key, because a ballot number
 office to the next. Where both sides have a column, the left one's is kept.
 """
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from ballotstar.model import (
     Office,
     RegionalLevel,
 )
-from ballotstar.operators.joins import join_all_matches
+from ballotstar.operators.joins import left_join_for
 from ballotstar.operators.relational import rename
 from ballotstar.plans.scans import CAPITAL_STATE, Code, request_listings, request_votes
 from ballotstar.sources.tables import CANDIDATES, COALITIONS, VOTES
@@ -44,7 +45,7 @@ def votes_with_candidates(
     """
     sums = request_votes(votes, year, office, level, state)
     listed = request_listings(candidates, year, office)
-    return join_all_matches(sums, listed, RACE_BALLOT, nulls_match=True)
+    return _with_listings(sums, listed, RACE_BALLOT)
 
 
 def tickets_by_ballot(coalitions: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def votes_with_coalitions(
     """Votes summed to ``level`` with the ticket whose party number is the whole ballot number."""
     sums = request_votes(votes, year, office, level, state)
     tickets = tickets_by_ballot(request_listings(coalitions, year, office))
-    return join_all_matches(sums, tickets, RACE_BALLOT, nulls_match=True)
+    return _with_listings(sums, tickets, RACE_BALLOT)
 
 
 def candidates_with_coalitions(
@@ -77,13 +78,16 @@ def candidates_with_coalitions(
 
     With ``prefer="right"``, the columns that both have show the ticket's values.
     """
-    return join_all_matches(
-        request_listings(candidates, year, office),
-        request_listings(coalitions, year, office),
-        [*CONTEST, PARTY],
-        nulls_match=True,
-        prefer=prefer,
-    )
+    listed = request_listings(candidates, year, office)
+    tickets = request_listings(coalitions, year, office)
+    return _with_listings(listed, tickets, [*CONTEST, PARTY], prefer)
+
+
+def _with_listings(
+    rows: DataFrame, listings: DataFrame, keys: Sequence[str], prefer: str = "left"
+) -> DataFrame:
+    left_join = left_join_for(listings, keys)
+    return left_join(rows, listings, keys, nulls_match=True, prefer=prefer)
 
 
 def join_votes_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

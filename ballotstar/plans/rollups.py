@@ -14,6 +14,7 @@ from ballotstar.model import (
     PARTY,
     RACE,
     RACE_BALLOT,
+    STATE,
     VOTE_COLUMNS,
     PoliticalLevel,
     RegionalLevel,
@@ -36,27 +37,23 @@ def votes_at_level(votes: DataFrame, level: int) -> DataFrame:
 def votes_at_levels(votes: DataFrame, levels: Iterable[int] = RegionalLevel) -> DataFrame:
     """Several regional levels in one table, with geography outside a row's level null.
 
-    Grouping sets copy every input row once per set. So the votes are first reduced to sections
-    and those to municipalities and zones, and only that much smaller table is copied. All
-    branches share the first shuffle, and the votes are scanned once.
+    Grouping sets copy every input row once per set. So all wider levels are taken from the much
+    smaller sums per municipality and zone, with each ballot number's sums of a state brought
+    together first so that most copies merge before they are shuffled. The sections have a scan of
+    their own, which costs less than shuffling them a second time.
     """
     wanted = sorted({RegionalLevel(level) for level in levels})
     if not wanted:
         raise ValueError("at least one regional level is needed")
-    section, zone = RegionalLevel.SECTION, RegionalLevel.MUNICIPALITY_ZONE
-    if section in wanted:
-        sections = votes_at_level(votes, section)
-        zones = sum_by_other_columns(sections.select(*zone.group_columns, COUNT), COUNT)
-        finest = {section: sections, zone: zones}
-    else:
-        finest = {zone: votes_at_level(votes, zone)}
+    finest = (RegionalLevel.MUNICIPALITY_ZONE, RegionalLevel.SECTION)
     parts = [
-        rows.withColumn("regional_level", F.lit(level.value))
-        for level, rows in finest.items()
-        if level in wanted
+        votes_at_level(votes, level).withColumn("regional_level", F.lit(level.value))
+        for level in wanted
+        if level in finest
     ]
     if wider := [level for level in wanted if level not in finest]:
-        parts.append(_grouping_sets(finest[zone], wider))
+        zones = votes_at_level(votes, RegionalLevel.MUNICIPALITY_ZONE)
+        parts.append(_grouping_sets(zones.repartition(*RACE_BALLOT, STATE), wider))
     totals = union_all(parts)
     return totals.select("regional_level", *(c for c in VOTE_COLUMNS if c in totals.columns))
 

@@ -13,7 +13,7 @@ from ballotstar.model import (
     VOTER_ID,
     RegionalLevel,
 )
-from ballotstar.operators.joins import join_all_matches, join_on
+from ballotstar.operators.joins import join_on, left_join_for
 from ballotstar.operators.relational import drop_null_keys
 from ballotstar.plans.rollups import votes_at_level
 from ballotstar.sources.tables import CANDIDATES, VOTES
@@ -43,7 +43,8 @@ def total_candidacies(
         .agg(F.count("*").alias("listings"))
     )
     if keep_nulls:
-        pairs = join_all_matches(sums, listings, RACE_BALLOT, nulls_match=True)
+        left_join = left_join_for(candidates, RACE_BALLOT)
+        pairs = left_join(sums, listings, RACE_BALLOT, nulls_match=True)
     else:
         sums = drop_null_keys(sums, RegionalLevel.NATION.group_columns)
         pairs = join_on(sums, drop_null_keys(listings, REQUIRED_ATTRIBUTES), RACE_BALLOT, "inner")

@@ -1,9 +1,9 @@
 """Statistical screens that point an auditor to the counts worth a second look."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ballotstar.analytics.tallies import share_in, total_in, valid_votes
+from ballotstar.analytics.tallies import total_in, valid_votes
 from ballotstar.functions.conditions import present
 from ballotstar.functions.election import for_offices, vote_count
 from ballotstar.model import (
@@ -34,61 +34,78 @@ MIN_OBSERVATIONS = 50
 # The 99th percentile of the chi-square distribution with nine degrees of freedom.
 CHI_SQUARE_LIMIT = 21.666
 
-_PEER_GROUP = (*RACE, MUNICIPALITY, BALLOT)
+_PLACE = (*RACE, MUNICIPALITY)
+_PEER_GROUP = (*_PLACE, BALLOT)
 
 
-def outlying_sections(votes: DataFrame) -> DataFrame:
+def outlying_sections(votes: DataFrame, large_town: int = 2_000) -> DataFrame:
     """The sections where a number's share is far from its median share in the municipality.
 
-    Distance is measured in median absolute deviations. Both medians are exact, and are found by a
-    distributed sort, since one city can hold a large part of all sections.
+    Distance is measured in median absolute deviations, and both medians are exact. A municipality
+    of up to ``large_town`` sections is handled within one task. One city can hold a large part of
+    all sections, so the medians of larger ones are found by a distributed sort.
     """
-    shares = checkpoint(_section_shares(votes))
-    medians = exact_median(shares, _PEER_GROUP, "share", "median_share")
-    deviation = F.col("share") - F.col("median_share")
-    centred = join_on(shares, checkpoint(medians), _PEER_GROUP, "inner")
-    spreads = exact_median(centred.withColumn("gap", F.abs(deviation)), _PEER_GROUP, "gap", "mad")
+    sections = checkpoint(_section_results(votes))
+    numbers = checkpoint(_widespread_numbers(sections))
+    is_large = F.col("sections") > large_town
+    measured = _measure_in_tasks(_shares(sections, numbers.where(~is_large)))
+    if not numbers.where(is_large).isEmpty():
+        large = _measure_across_tasks(_shares(sections, numbers.where(is_large)))
+        measured = measured.unionByName(large)
     return (
-        join_on(centred, spreads.where(F.col("mad") >= MIN_MAD), _PEER_GROUP, "inner")
-        .withColumn("score", F.try_divide(MAD_SCALE * deviation, "mad"))
+        measured.where(F.col("mad") >= MIN_MAD)
+        .withColumn("score", F.try_divide(MAD_SCALE * _deviation(), "mad"))
         .where(F.abs("score") > OUTLIER_SCORE)
-        .select(*RACE, *SECTION, BALLOT, "share", "median_share", "mad", "score")
     )
 
 
-def _section_shares(votes: DataFrame) -> DataFrame:
-    """Each number's share in every section of its municipality, zeros included.
-
-    A number that is absent from most sections has a median and a deviation of 0 and so can have
-    no outlier. Leaving it out means that filling in the zeros at most doubles the rows.
-    """
-    place = [*RACE, MUNICIPALITY]
-    section = Window.partitionBy(*RACE, *SECTION)
+def _section_results(votes: DataFrame) -> DataFrame:
     cells = valid_votes(votes.where(for_offices(*MAJORITY_OFFICES)), [*RACE, *SECTION, BALLOT])
-    cells = checkpoint(
-        cells.select(
-            *RACE,
-            *SECTION,
-            BALLOT,
-            share_in("votes", *RACE, *SECTION).alias("share"),
-            (F.col(BALLOT) == F.min(BALLOT).over(section)).alias("opens_section"),
-        )
+    return cells.groupBy(*SECTION, *RACE).agg(
+        F.sum("votes").alias("total"),
+        F.map_from_entries(F.collect_list(F.struct(BALLOT, "votes"))).alias("results"),
     )
-    widespread = (
-        cells.groupBy(*_PEER_GROUP)
-        .agg(F.count("*").alias("present_in"), F.count_if("opens_section").alias("opened"))
-        .withColumn("sections", total_in("opened", *place))
+
+
+def _widespread_numbers(sections: DataFrame) -> DataFrame:
+    """The numbers with votes in at least half of a municipality's ``sections``.
+
+    Any other has a median and a deviation of 0, and so no outliers. Leaving those out means that
+    filling in the zero shares at most doubles the rows.
+    """
+    return (
+        sections.select(*_PLACE, F.posexplode(F.map_keys("results")).alias("index", BALLOT))
+        .groupBy(*_PEER_GROUP)
+        .agg(F.count("*").alias("present_in"), F.count_if(F.col("index") == 0).alias("first_in"))
+        .withColumn("sections", total_in("first_in", *_PLACE))
         .where(F.col("sections").between(MIN_SECTIONS, 2 * F.col("present_in")))
-        .select(*_PEER_GROUP)
-    )
-    sections = cells.groupBy(*RACE, *SECTION).agg(
-        F.map_from_entries(F.collect_list(F.struct(BALLOT, "share"))).alias("shares")
+        .select(*_PEER_GROUP, "sections")
     )
-    share = F.coalesce(F.col("shares")[F.col(BALLOT)], F.lit(0.0))
-    grid = join_on(sections, widespread, place, "inner")
+
+
+def _shares(sections: DataFrame, numbers: DataFrame) -> DataFrame:
+    share = F.zeroifnull(F.col("results")[F.col(BALLOT)]) / F.col("total")
+    grid = join_on(sections, numbers, _PLACE, "inner")
     return grid.select(*RACE, *SECTION, BALLOT, share.alias("share"))
 
 
+def _deviation() -> Column:
+    return F.col("share") - F.col("median_share")
+
+
+def _measure_in_tasks(shares: DataFrame) -> DataFrame:
+    peers = Window.partitionBy(MUNICIPALITY, BALLOT, *RACE)
+    centred = shares.withColumn("median_share", F.median("share").over(peers))
+    return centred.withColumn("mad", F.median(F.abs(_deviation())).over(peers))
+
+
+def _measure_across_tasks(shares: DataFrame) -> DataFrame:
+    medians = exact_median(shares, _PEER_GROUP, "share", "median_share")
+    centred = checkpoint(join_on(shares, medians, _PEER_GROUP))
+    distances = centred.withColumn("distance", F.abs(_deviation()))
+    return join_on(centred, exact_median(distances, _PEER_GROUP, "distance", "mad"), _PEER_GROUP)
+
+
 def last_digit_uniformity(votes: DataFrame) -> DataFrame:
     """Per election and state, a chi-square test of whether the counts' last digits are uniform.
 

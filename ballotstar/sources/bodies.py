@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ballotstar.functions.arrays import computed_once
 from ballotstar.functions.text import matches, null_if_token
 from ballotstar.sources.formats import MISSING_TOKENS
 
@@ -37,7 +38,10 @@ def split_records(bodies: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = F.array(*map(F.lit, columns)).cast("array<string>")
     positions = F.transform(names, lambda name: _position(F.col("header"), name))
     records = F.posexplode(_records(F.col("body"))).alias("record_no", "record")
-    picked = F.transform("positions", lambda position: F.get("fields", position))
+    picked = computed_once(
+        _raw_fields(F.col("record")),
+        lambda fields: F.transform("positions", lambda position: F.get(fields, position)),
+    )
     values = F.transform(
         F.transform(picked, _unquote), lambda value: null_if_token(value, MISSING_TOKENS)
     )
@@ -46,8 +50,7 @@ def split_records(bodies: DataFrame, columns: Sequence[str]) -> DataFrame:
         bodies.withColumn("header", header_names(F.col("body")))
         .withColumns({"width": F.size("header"), "positions": positions})
         .select(*kept, "width", "positions", records)
-        .withColumn("fields", _raw_fields(F.col("record")))
-        .withColumns({"fault": _fault(F.col("fields"), F.col("width")), "values": values})
+        .withColumns({"fault": _fault(F.col("record"), F.col("width")), "values": values})
         .select(*kept, "record_no", "record", "fault", *bound)
     )
 
@@ -55,11 +58,11 @@ def split_records(bodies: DataFrame, columns: Sequence[str]) -> DataFrame:
 def record_shapes(body: Column, width: Column) -> Column:
     """For each record after a header of ``width`` fields: its fault, ``short`` or ``complete``."""
 
-    def shape(fields: Column) -> Column:
-        length = F.when(F.size(fields) < width, "short").otherwise("complete")
-        return F.coalesce(_fault(fields, width), length)
+    def shape(record: Column) -> Column:
+        length = F.when(_field_count(record) < width, "short").otherwise("complete")
+        return F.coalesce(_fault(record, width), length)
 
-    return F.transform(F.transform(_records(body), _raw_fields), shape)
+    return F.transform(_records(body), shape)
 
 
 def _without_mark(body: Column) -> Column:
@@ -81,11 +84,15 @@ def _position(header: Column, name: Column) -> Column:
     return (F.array_position(header, name) - 1).cast("int")
 
 
-def _fault(fields: Column, width: Column) -> Column:
+def _field_count(record: Column) -> Column:
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return F.when(record.contains('"'), F.size(_raw_fields(record))).otherwise(commas + 1)
+
+
+def _fault(record: Column, width: Column) -> Column:
     # An unclosed quote runs to the end of the body, so only a record's last field can have one.
-    return F.when(matches(F.element_at(fields, -1), f'"{_INSIDE_QUOTES}'), "unclosed_quote").when(
-        F.size(fields) > width, "too_many_fields"
-    )
+    unclosed = record.contains('"') & matches(record, f'(?:{_FIELD},)*+"{_INSIDE_QUOTES}')
+    return F.when(unclosed, "unclosed_quote").when(_field_count(record) > width, "too_many_fields")
 
 
 def _unquote(field: Column) -> Column:

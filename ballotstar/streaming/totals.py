@@ -24,31 +24,24 @@ from ballotstar.model import (
     STATE,
     YEAR,
 )
+from ballotstar.operators.concurrency import run_concurrently
 from ballotstar.operators.joins import join_on
 from ballotstar.operators.relational import union_all
+from ballotstar.plans.corrections import BY_YEAR
 from ballotstar.plans.rollups import coalition_of_party
-from ballotstar.sources.scratch import stage
+from ballotstar.sources.scratch import checkpoint, stage
 from ballotstar.sources.store import Draft
 from ballotstar.streaming.job import CommittingJob
 from ballotstar.streaming.running import RunningTable
 
 
-class _StoredAggregation(CommittingJob):
-    """A streaming aggregation whose changed groups are stored after each batch."""
+class VoteTotals(CommittingJob):
+    """Rows, unreadable rows and votes per race and ballot number, from a stream of votes.
 
-    output_mode = "update"
-    table: RunningTable
-
-    def apply(self, draft: Draft, batch: DataFrame) -> None:
-        self.table.add(draft, batch)
-
-    def result(self) -> DataFrame:
-        return self.table.read(self.store.current())
-
-
-class VoteTotals(_StoredAggregation):
-    """Rows, unreadable rows and votes per race and ballot number, from a stream of votes."""
+    Spark keeps the sums as state, and after each batch those that changed are stored.
+    """
 
+    output_mode = "update"
     table = RunningTable.of_latest("vote_totals", RACE_BALLOT)
 
     def prepare(self, votes: DataFrame) -> DataFrame:
@@ -62,34 +55,50 @@ class VoteTotals(_StoredAggregation):
             )
         )
 
+    def apply(self, draft: Draft, batch: DataFrame) -> None:
+        self.table.add(draft, batch)
+
+    def result(self) -> DataFrame:
+        return self.table.read(self.store.current())
+
 
-class HourlyProgress(_StoredAggregation):
+class HourlyProgress(CommittingJob):
     """Rows, sections and votes per state and hour of their stamp, from a stream of votes.
 
-    A stream cannot count distinct values. So a section is passed on only the first time it is seen
-    in an hour, which keeps one small state entry per section and no set per hour.
+    Distinct sections do not add up over batches. So the sections already counted in each hour are
+    stored, and a batch adds only those that are not among them.
     """
 
     key = (YEAR, ROUND, STATE, "hour_start")
-    table = RunningTable.of_latest("hourly_progress", key)
+    table = RunningTable.of_sums("hourly_progress", key)
+    counted = RunningTable("counted_sections", lambda rows: rows, BY_YEAR)
 
     def prepare(self, votes: DataFrame) -> DataFrame:
         # Cutting the text keeps the session's time zone and its daylight saving out of it.
         hour_start = F.concat(F.substring(stamp().cast("string"), 1, 13), F.lit(":00:00"))
         timed = votes.withColumn("hour_start", hour_start)
-        counts = timed.select(*self.key, vote_count().alias(COUNT), F.lit(1).alias("row"))
-        sections = timed.where(present(*SECTION)).select(*self.key, *SECTION).dropDuplicates()
-        return (
-            union_all([counts, sections.select(*self.key, F.lit(1).alias("new_section"))])
-            .where(present("hour_start"))
+        return timed.select(*self.key, *SECTION, vote_count().alias(COUNT))
+
+    def apply(self, draft: Draft, batch: DataFrame) -> None:
+        section_hour = [*self.key, *SECTION]
+        sums = [F.count("*").alias("vote_rows"), sum_or_zero(COUNT).alias("votes")]
+        reports = checkpoint(batch.where(present("hour_start")).groupBy(*section_hour).agg(*sums))
+        fresh = reports.where(present(*SECTION)).select(*section_hour)
+        if self.counted.name in draft:
+            counted = self.counted.changes(draft, BY_YEAR.partitions_of(reports))
+            fresh = checkpoint(join_on(fresh, counted, section_hour, "anti", nulls_match=True))
+        gains = (
+            union_all([reports, fresh.withColumn("sections", F.lit(1))])
             .groupBy(*self.key)
-            .agg(
-                F.count("row").alias("vote_rows"),
-                F.count("new_section").alias("sections"),
-                sum_or_zero(COUNT).alias("votes"),
-            )
+            .agg(*(sum_or_zero(name).alias(name) for name in ("vote_rows", "sections", "votes")))
+        )
+        run_concurrently(
+            self.spark, lambda: self.table.add(draft, gains), lambda: self.counted.add(draft, fresh)
         )
 
+    def result(self) -> DataFrame:
+        return self.table.read(self.store.current())
+
 
 class CoalitionTotals(CommittingJob):
     """Valid votes per race, state and coalition, from a stream of votes and fixed tickets.
@@ -103,10 +112,9 @@ class CoalitionTotals(CommittingJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, coalitions: DataFrame):
         super().__init__(spark, output_dir)
-        self.coalitions = coalitions
+        self.tickets = stage(coalition_of_party(coalitions))
 
     def prepare(self, votes: DataFrame) -> DataFrame:
-        self.tickets = stage(coalition_of_party(self.coalitions))
         return votes.where(present(*RACE) & is_valid_ballot()).select(
             *RACE, STATE, BALLOT, F.greatest(vote_count(), F.lit(0)).alias("votes")
         )

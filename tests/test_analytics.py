@@ -12,11 +12,12 @@ from ballotstar.analytics.parties import swing_since_last_election
 from ballotstar.analytics.results import rank_candidates
 from ballotstar.analytics.seats import highest_averages
 from ballotstar.analytics.territory import coattails
+from ballotstar.definitions import definition
 from ballotstar.model import BALLOT, RACE_STATE, YEAR
 from ballotstar.quality.forensics import outlying_sections
 from ballotstar.sources.tables import CANDIDATES, COALITIONS, VOTES
 from tests.builders import candidate, frame, ticket, vote
-from tests.checks import defined_rows, rows_of
+from tests.checks import assert_same_table, defined_rows, rows_of, run_sql
 
 
 def test_tied_candidates_share_a_place_and_a_margin(spark):
@@ -78,6 +79,11 @@ def test_a_section_without_a_row_for_the_favourite_is_an_outlier(spark):
     assert rows_of(found, "num_secao", BALLOT, "share") == [("5", "11", 0.0), ("5", "12", 1.0)]
 
 
+def test_large_towns_get_the_same_outliers_by_the_distributed_route(spark, rough_dir):
+    found = outlying_sections(VOTES.read(spark, rough_dir), large_town=7)
+    assert_same_table(found, run_sql(rough_dir, definition("section_share_outliers")))
+
+
 def test_a_set_of_parties_needs_a_full_percent_of_the_alliances(spark):
     rosters = [(11, 12)] * 3 + [(13, 14)] * 2 + [(15, 16)] * 295 + [(17,)] * 50
     rows = [ticket(coalition=n, party=party) for n, roster in enumerate(rosters) for party in roster]

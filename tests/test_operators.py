@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ballotstar.operators import relational
 from ballotstar.operators.components import connected_components
 from ballotstar.operators.concurrency import map_concurrently
-from ballotstar.operators.joins import join_all_matches, join_on
+from ballotstar.operators.joins import join_on, split_left_join
 from ballotstar.operators.matrices import cross_products, to_vectors
 from ballotstar.operators.ordering import exact_median, number_rows, rank_in_groups
 from ballotstar.operators.profiling import convert_numeric_columns, numeric_profile
@@ -57,7 +57,7 @@ def test_greatest_values_are_chosen_apart_and_extreme_rows_whole(spark):
     assert rows_of(relational.first_per_key(rows, ["k"], ["b"])) == [(1, "ÁLVARO", "a")]
 
 
-@pytest.mark.parametrize("join", [join_on, join_all_matches])
+@pytest.mark.parametrize("join", [join_on, split_left_join])
 def test_joins_keep_one_copy_of_a_shared_column_even_if_it_is_null(spark, join):
     left = table_of(spark, "k string, shared string", [("a", None), ("b", "L"), (None, "N")])
     right = table_of(

@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ballotstar import Dimension, Star
+from ballotstar.model import RACE_BALLOT
 from ballotstar.operators.dimensions import derive_fact
-from ballotstar.operators.joins import join_all_matches
-from ballotstar.plans.enrichment import join_votes_candidates
-from ballotstar.plans.rollups import rollup_votes_by_region
+from ballotstar.operators.joins import join_on, left_join_for, split_left_join
+from ballotstar.plans.enrichment import votes_with_candidates
+from ballotstar.plans.rollups import votes_at_level, votes_at_levels
 from ballotstar.plans.scans import scan_votes
 from ballotstar.plans.totals import candidate_vote_totals
-from ballotstar.sources.tables import VOTES
+from ballotstar.sources.tables import CANDIDATES, VOTES
 from tests.builders import frame, vote
 from tests.checks import plan_of
 
@@ -42,7 +43,9 @@ def test_a_hot_natural_key_is_split_between_tasks(spark, hot_rows):
 
 def test_a_hot_key_on_the_optional_side_is_split_too(spark, hot_rows):
     keys = spark.range(1001).select(F.col("id").cast("string").alias("key"))
-    joined = join_all_matches(keys, hot_rows, ["key"])
+    assert left_join_for(keys, ["key"]) is join_on
+    assert left_join_for(hot_rows, ["key"]) is split_left_join
+    joined = split_left_join(keys, hot_rows, ["key"])
     assert len(joined.collect()) == 30_001
     assert "skew=true" in plan_of(joined)
 
@@ -60,8 +63,17 @@ def test_candidacy_totals_read_no_geography(spark, rough_dir):
     assert "cod_mun_tse" not in plan_of(candidate_vote_totals(spark, rough_dir))
 
 
-@pytest.mark.parametrize("query", [rollup_votes_by_region, join_votes_candidates])
-def test_plans_with_several_branches_scan_the_votes_once(spark, rough_dir, many_tasks, query):
-    result = query(spark, rough_dir)
+@pytest.mark.parametrize(
+    "query",
+    [
+        lambda votes, _: votes_at_levels(votes, [0, 1, 2, 4, 5, 6, 7, 8]),
+        lambda votes, listed: votes_with_candidates(votes, listed, 7),
+        lambda votes, listed: split_left_join(
+            votes_at_level(votes, 7), listed, RACE_BALLOT, nulls_match=True
+        ),
+    ],
+)
+def test_plans_with_several_branches_scan_the_votes_once(spark, rough_dir, query):
+    result = query(VOTES.read(spark, rough_dir), CANDIDATES.read(spark, rough_dir))
     result.collect()
     assert len(re.findall(r"FileScan parquet \[[^\]]*qtde_votos", plan_of(result))) == 1
