@@ -29,7 +29,7 @@ def rosters(coalitions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def party_pairs(rows: DataFrame, with_itself: bool = False) -> DataFrame:
-    """Each row once per pair of its sorted ``parties``, as ``party_a`` and the later ``party_b``."""
+    """Each row once per pair of its sorted ``parties``, as ``party_a`` before ``party_b``."""
     start = F.col("index") + (1 if with_itself else 2)
     return (
         rows.select("*", F.posexplode("parties").alias("index", "party_a"))

@@ -107,11 +107,11 @@ def evenness_of_support(votes: DataFrame) -> DataFrame:
     poll, party = [YEAR, OFFICE, MUNICIPALITY], [YEAR, OFFICE, "party"]
     opens_poll = F.col("party") == F.min("party").over(Window.partitionBy(*poll))
     shares = valid_votes(votes.where(in_first_round()), [*poll, "party"]).select(
-        *party, share_in("votes", *poll).alias("share"), opens_poll.alias("opens_poll")
+        *poll, "party", share_in("votes", *poll).alias("share"), opens_poll.alias("opens_poll")
     )
     municipalities = F.col("municipalities")
     return (
-        rank_in_groups(shares, party, [F.desc("share")])
+        rank_in_groups(shares, party, [F.desc("share"), MUNICIPALITY])
         .groupBy(*party)
         .agg(
             F.count("*").alias("present_in"),

@@ -7,7 +7,7 @@ from ballotstar.analytics.tallies import positive_votes
 from ballotstar.functions.conditions import present
 from ballotstar.functions.election import in_first_round, spending_cap
 from ballotstar.functions.numbers import whole_quotient
-from ballotstar.model import BALLOT, CONTEST, OFFICE, YEAR
+from ballotstar.model import BALLOT, CONTEST, OFFICE, UNIT, YEAR
 from ballotstar.operators.joins import join_on
 from ballotstar.operators.ordering import rank_in_groups
 from ballotstar.sources.tables import CANDIDATES, VOTES
@@ -38,7 +38,7 @@ def cost_per_vote(votes: DataFrame, candidates: DataFrame) -> DataFrame:
             "cents": whole_quotient((cap * 100).cast("bigint"), F.col("votes")),
         }
     )
-    ranked = rank_in_groups(costs, field, ["cents"])
+    ranked = rank_in_groups(costs, field, ["cents", UNIT, BALLOT])
     percentiles = ranked.groupBy(*field, "cents").agg(
         F.max(F.col("position") / F.col("group_size")).alias("cost_percentile")
     )

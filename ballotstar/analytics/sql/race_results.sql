@@ -17,6 +17,7 @@ SELECT
     (1 + len([x FOR x IN field IF x > votes]))::INTEGER AS place,
     votes - list_max([x FOR x IN field IF x < votes]) AS margin
 FROM (
-    SELECT *, list(votes) OVER (PARTITION BY ano_eleicao, num_turno, sigla_ue, codigo_cargo) AS field
+    SELECT
+        *, list(votes) OVER (PARTITION BY ano_eleicao, num_turno, sigla_ue, codigo_cargo) AS field
     FROM results
 )

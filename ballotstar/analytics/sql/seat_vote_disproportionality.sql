@@ -2,7 +2,8 @@
 WITH parties AS (
     SELECT ano_eleicao, num_turno, sigla_ue, codigo_cargo, party, sum(v) AS v, sum(s) AS s
     FROM (
-        SELECT ano_eleicao, num_turno, sigla_ue, codigo_cargo, party, n AS v, 0 AS s FROM valid_votes
+        SELECT ano_eleicao, num_turno, sigla_ue, codigo_cargo, party, n AS v, 0 AS s
+        FROM valid_votes
         UNION ALL
         SELECT * REPLACE (left(numero_candidato, 2) AS numero_candidato), 0, 1 FROM recorded_seats
     )

@@ -15,7 +15,7 @@ from ballotstar.queries import all_queries
 from ballotstar.session import build_session
 from ballotstar.sources.databases import CatalogDatabase, JdbcDatabase
 from ballotstar.sources.formats import GZIP_CSV, PARQUET
-from ballotstar.sources.store import Store
+from ballotstar.sources.store import Snapshot, Store
 from ballotstar.sources.tables import CANDIDATES, COALITIONS, EXTRACTS, STORED_PEOPLE, VOTES
 from ballotstar.streaming.job import StreamJob
 from ballotstar.streaming.landing import DistinctVotes, ExtractLanding, PersonDimension
@@ -68,19 +68,17 @@ def build_star(args: argparse.Namespace) -> None:
     """Build the election star and export it as gzip CSV."""
     spark = build_session()
     if args.resumable:
-        build = ResumableBuild(spark, args.input, args.output)
-        build.finish()
-        build.folder.export()
+        ResumableBuild(spark, args.input, args.output).finish()
     else:
         election_star(spark, args.input, args.output)
-    _print_tables(Store(spark, StarFolder(spark, args.output).export_dir))
+    _print_tables(StarFolder(spark, args.output).export())
 
 
 def add_year(args: argparse.Namespace) -> None:
     """Merge one general election into a stored star and export it again."""
     folder = StarFolder(build_session(), args.output)
     add_election_year(folder.store, args.input, args.year)
-    _print_tables(folder.export().store)
+    _print_tables(folder.export())
 
 
 def publish(args: argparse.Namespace) -> None:
@@ -110,7 +108,7 @@ def locate(args: argparse.Namespace) -> None:
     if args.superseded:
         print(*store.superseded(), sep="\n")
     else:
-        _print_tables(store)
+        _print_tables(store.current())
 
 
 def _make_job(spark: SparkSession, job_class: type, args: argparse.Namespace) -> StreamJob:
@@ -131,10 +129,9 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
         rows.show(truncate=40)
 
 
-def _print_tables(store: Store) -> None:
-    latest = store.current()
-    for table in sorted(latest.tables):
-        for path in latest.paths(table):
+def _print_tables(snapshot: Snapshot) -> None:
+    for table in sorted(snapshot.tables):
+        for path in snapshot.paths(table):
             print(f"{table}\t{path}")
 
 

@@ -4,7 +4,9 @@ WITH spellings AS (
     SELECT DISTINCT
         person,
         data_nascimento,
-        trim(regexp_replace(upper(strip_accents(nome_candidato)), '[ \t\r\n]+', ' ', 'g'), ' ') AS name
+        trim(
+            regexp_replace(upper(strip_accents(nome_candidato)), '[ \t\r\n]+', ' ', 'g'), ' '
+        ) AS name
     FROM identified_candidates
     WHERE name <> '' AND data_nascimento <> '01/01/1900'
 )

@@ -73,5 +73,5 @@ def forecast_shares(votes: DataFrame, year: int = 2014) -> DataFrame:
 
 
 def forecast_party_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parties' municipal shares of 2014 as the elections up to 2010 would have forecast them."""
+    """The parties' municipal shares of 2014 as forecast from the elections up to 2010."""
     return forecast_shares(VOTES.read(spark, data_dir))

@@ -1,7 +1,5 @@
 """Political types of municipalities, by k-means on their presidential votes over all elections."""
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -16,6 +14,8 @@ from ballotstar.operators.joins import join_on
 from ballotstar.sources.scratch import checkpoint
 from ballotstar.sources.tables import VOTES
 
+_MAX_STARTS = 20
+
 
 def voting_profiles(votes: DataFrame) -> DataFrame:
     """Each municipality's ``votes`` and ``profile``: its share for every year's every candidate."""
@@ -42,12 +42,13 @@ def _assign_clusters(profiles: DataFrame, types: int) -> DataFrame:
     """Add a ``cluster`` that takes ``types`` values, or one per profile if there are no more."""
     if profiles.select("profile").distinct().limit(types + 1).count() <= types:
         return profiles.withColumn("cluster", F.to_json("profile"))
-    # A start can leave a cluster empty, in which case another start is drawn.
-    for seed in count():
-        kmeans = KMeans(k=types, seed=seed, maxIter=1000, tol=1e-6, predictionCol="cluster")
-        model = kmeans.fit(profiles)
+    # A start can leave a cluster empty, in which case a more careful one is drawn.
+    for attempt in range(_MAX_STARTS):
+        kmeans = KMeans(k=types, seed=attempt, initSteps=2 + attempt, maxIter=1000, tol=1e-5)
+        model = kmeans.setPredictionCol("cluster").fit(profiles)
         if sum(size > 0 for size in model.summary.clusterSizes) == types:
             return model.transform(profiles)
+    raise RuntimeError(f"none of {_MAX_STARTS} starts of k-means found {types} clusters")
 
 
 def municipality_types(votes: DataFrame, types: int = 5) -> DataFrame:

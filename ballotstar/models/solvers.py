@@ -21,7 +21,7 @@ _MAX_STEPS = 200_000
 
 
 def first_component(moments: pd.DataFrame) -> pd.DataFrame:
-    """The leading eigenvector of the shares' covariance, signed so that its largest entry is > 0."""
+    """The leading eigenvector of the shares' covariance, with its largest entry positive."""
     group, sums = _square(moments)
     parties = sums.index.drop(CONSTANT)
     means = sums / sums.at[CONSTANT, CONSTANT]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotstar.operators.joins import join_on
-from ballotstar.sources.scratch import checkpoint
+from ballotstar.sources.scratch import checkpoint, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,17 +15,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns of one type. An edge with a null end only declares its other end.
 
-    In each pass every node moves to whichever of itself and its neighbours hashes lowest, and the
-    graph shrinks by a constant factor. So the number of passes is logarithmic even for one long
-    chain. A node's neighbours are only ever reduced by ``min``, never gathered, so a hub with a
-    third of all edges costs no more than any other node.
+    In each pass every node steps twice to whichever of itself and its neighbours hashes lowest,
+    and the graph shrinks by a constant factor. So the number of passes is logarithmic even for one
+    long chain. A node's neighbours are only ever reduced by ``min``, never gathered, so a hub with
+    a third of all edges does not hold up a task.
     """
     edges = checkpoint(edges.toDF("node", "other").distinct())
     links = edges.where(F.col("node") != F.col("other"))
     passes = []
     while not links.isEmpty():
-        moves = checkpoint(_lowest_neighbours(links, seed=len(passes)))
-        links = checkpoint(_contract(links, moves))
+        steps = _lowest_neighbours(links, seed=len(passes))
+        moves = checkpoint(_move(steps, "target", steps))
+        # A checkpoint would carry over the joins' size estimates, which multiply with every pass.
+        links = stage(_contract(links, moves))
         passes.append(moves)
 
     # The passes are composed from the last, smallest graph back to the first.
@@ -42,8 +44,9 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
         for end in ("node", "other")
     ]
     return (
-        links.select(F.least(*ends).alias("lower"), F.explode(F.array("node", "other")).alias("end"))
-        .groupBy(F.col("end").alias("node"))
+        links.withColumn("lower", F.least(*ends))
+        .withColumn("node", F.explode(F.array("node", "other")))
+        .groupBy("node")
         .agg(F.min("lower")["target"].alias("target"))
     )
 

@@ -35,6 +35,8 @@ class Dimension:
         nullable: the columns in which null is a value. A null elsewhere makes no member.
         consolidated: keep one member per key, with the greatest value of every other column,
             instead of one member per distinct combination of all columns.
+        is_grain: a promise that no two source rows have the same member, which saves the shuffle
+            that would find the distinct ones.
     """
 
     name: str
@@ -43,6 +45,7 @@ class Dimension:
     key: Sequence[str] | str = ()
     nullable: Sequence[str] = ()
     consolidated: bool = False
+    is_grain: bool = False
 
     def __post_init__(self):
         key = [self.key] if isinstance(self.key, str) else self.key or self.columns[:1]
@@ -94,7 +97,10 @@ class Star:
 
 def members_of(source: DataFrame, dimension: Dimension) -> DataFrame:
     """The dimension's members in ``source``, each once and not yet numbered."""
-    return _reduce_to_members(source.select(*dimension.columns), dimension)
+    rows = source.select(*dimension.columns)
+    if dimension.is_grain:
+        return drop_null_keys(rows, dimension.columns, dimension.nullable)
+    return _reduce_to_members(rows, dimension)
 
 
 def number_members(members: DataFrame, dimension: Dimension, start: int = 1) -> DataFrame:

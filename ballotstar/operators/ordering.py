@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotstar.operators.joins import join_on
+from ballotstar.operators.relational import other_columns
 from ballotstar.sources.scratch import checkpoint
 
 
@@ -23,19 +24,21 @@ def number_rows(
     A column that is already called ``name`` is replaced. Rows that tie are numbered in no
     particular order, so ``order`` must be total for the numbers to be reproducible.
     """
-    rows = rows.drop(name)
     ranges = _sorted_ranges(rows, order)
     sizes = dict(ranges.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
     range_starts = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
     number = F.get(range_starts, F.col("_range")) + F.col("_offset")
-    return ranges.select(number.alias(name), *rows.columns)
+    return ranges.select(number.alias(name), *other_columns(rows, [name]))
 
 
 def rank_in_groups(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    """Add each row's ``position`` in its group, from 1 by ``order``, and the ``group_size``."""
+    """Add each row's ``position`` in its group, from 1 by ``order``, and the ``group_size``.
+
+    Rows that tie fall into the same range, so ``order`` should end in something that varies.
+    """
     ranges = _sorted_ranges(rows, [*group, *order])
     # A piece is the part of one group in one range, so this window sees one row per task.
     pieces = ranges.groupBy(*group, "_range").agg(
@@ -56,7 +59,8 @@ def rank_in_groups(
 
 def exact_median(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
     """Each group's median non-null ``value``; the mean of the middle two for an even number."""
-    ranked = rank_in_groups(rows.select(*group, value).where(F.isnotnull(value)), group, [value])
+    values = rows.where(F.isnotnull(value)).select(*group, value, F.hash("*").alias("_tiebreak"))
+    ranked = rank_in_groups(values, group, [value, "_tiebreak"])
     from_middle = F.abs(2 * F.col("position") - F.col("group_size") - 1)
     return ranked.where(from_middle <= 1).groupBy(*group).agg(F.avg(value).alias(name))
 

@@ -29,7 +29,7 @@ from ballotstar.model import (
 )
 from ballotstar.operators.dimensions import ID, Dimension, Star, derive_dimension, follow
 from ballotstar.operators.relational import union_all
-from ballotstar.plans.exchange import export_tables, publish_star
+from ballotstar.plans.exchange import export_tables, open_export, publish_star
 from ballotstar.plans.totals import total_candidacies
 from ballotstar.plans.warehouse import read_star, refresh_dimensions, store_star
 from ballotstar.sources.databases import CatalogDatabase
@@ -48,6 +48,7 @@ CANDIDACIES = Dimension(
     foreign_key="id_dim_info_ano",
     key=CANDIDACY_KEY,
     nullable=[VOTER_ID],
+    is_grain=True,
 )
 PEOPLE = Dimension(
     name="dim_candidato",
@@ -85,11 +86,14 @@ class StarFolder:
         self.store = Store(spark, f"{output_dir}/tables")
         self.export_dir = f"{output_dir}/export"
 
-    def export(self, tables: Sequence[str] = ELECTION_STAR.tables) -> Snapshot:
-        """Export the latest commit of ``tables`` as gzip CSV."""
-        latest = self.store.current()
-        stored = {table: latest.read(table) for table in tables}
-        return export_tables(self.store.spark, stored, self.export_dir)
+    def export(self) -> Snapshot:
+        """Export all stored tables as gzip CSV, unless the export is up to date."""
+        spark, latest = self.store.spark, self.store.current()
+        exported = open_export(spark, self.export_dir).current()
+        if exported.notes.get("source_commit") == latest.number:
+            return exported
+        stored = {table: latest.read(table) for table in latest.tables}
+        return export_tables(spark, stored, self.export_dir, source_commit=latest.number)
 
 
 def star_source(
@@ -154,7 +158,7 @@ def publish_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     names = [dimension.name for dimension in ELECTION_STAR.dimensions]
     folder, database = StarFolder(spark), CatalogDatabase.scratch(spark)
     refresh_dimensions(folder.store, ELECTION_STAR.dimensions, stage(star_source(spark, data_dir)))
-    folder.export(names)
+    folder.export()
     for _ in range(2):
         publish_star(folder.export_dir, ELECTION_STAR, database)
     tables = union_all(database.read(name).withColumn("table_name", F.lit(name)) for name in names)

@@ -18,11 +18,12 @@ LOADER_TEXT = DelimitedText(line_end="\r\n", compression="none", missing=("",))
 
 
 def export_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str | None = None
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str | None = None, **notes
 ) -> Snapshot:
     """Export ``tables`` as headed UTF-8 gzip CSV, replacing their earlier exports all at once."""
     with open_export(spark, folder).commit() as draft:
         map_concurrently(spark, lambda name: draft.replace(name, tables[name]), tables)
+        draft.notes.update(notes)
     return draft
 
 

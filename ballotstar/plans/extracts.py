@@ -24,7 +24,7 @@ from ballotstar.model import (
 from ballotstar.operators.concurrency import run_concurrently
 from ballotstar.operators.joins import join_on
 from ballotstar.operators.relational import first_per_key, last_per_key, union_all
-from ballotstar.sources.bodies import header_names, record_shapes, split_records
+from ballotstar.sources.bodies import header_names, inspect_records, split_records
 from ballotstar.sources.scratch import checkpoint
 from ballotstar.sources.store import Draft, Layout, Snapshot, Store
 from ballotstar.sources.tables import EXTRACTS
@@ -86,13 +86,16 @@ def _is_usable() -> Column:
 
 def rejected_input(responses: DataFrame) -> DataFrame:
     """Every unusable body and faulty record, whole, with its ``extract_id`` and a ``reason``."""
-    responses = responses.select(EXTRACT_ID, "body")
-    bodies = responses.where(~_is_usable()).select(
-        EXTRACT_ID, F.lit(None), _body_fault(header_names(F.col("body"))), "body"
+    body = F.col("body")
+    whole_body = F.struct(
+        F.lit(None).cast("int").alias("record_no"),
+        _body_fault(header_names(body)).alias("fault"),
+        body.alias("record"),
+        F.lit(False).alias("short"),
     )
-    records = split_records(responses.where(_is_usable()), []).where(F.isnotnull("fault"))
-    rejected = bodies.union(records.select(EXTRACT_ID, "record_no", "fault", "record"))
-    return rejected.toDF(EXTRACT_ID, "record_no", "reason", "content").distinct()
+    parts = F.when(_is_usable(), inspect_records(body)).otherwise(F.array(whole_body))
+    rejected = responses.select(EXTRACT_ID, F.inline(parts)).where(F.isnotnull("fault"))
+    return rejected.drop("short").toDF(EXTRACT_ID, "record_no", "reason", "content").distinct()
 
 
 def ingest(store: Store, feed: Feed, extracts: DataFrame) -> Snapshot:
@@ -126,11 +129,12 @@ def apply_responses(draft: Draft, feed: Feed, extracts: DataFrame) -> None:
     current = checkpoint(last_per_key(offered, REQUEST, ARRIVAL))
     fresh = current.where(~F.col("stored"))
 
-    bodies = join_on(responses.select(*REQUEST, EXTRACT_ID, "body"), fresh, [EXTRACT_ID], "semi")
+    bodies = responses.select(EXTRACT_ID, *REQUEST, "body").join(fresh, EXTRACT_ID, "semi")
     records = feed.accepted_records(bodies.dropDuplicates([EXTRACT_ID]))
     years = BY_REQUESTED_YEAR.partitions_of(fresh)
     if feed.table in draft:
-        records = records.unionByName(join_on(draft.read(feed.table, years), fresh, REQUEST, "anti"))
+        unaffected = join_on(draft.read(feed.table, years), fresh, REQUEST, "anti")
+        records = records.unionByName(unaffected)
     run_concurrently(
         draft.store.spark,
         lambda: draft.replace(feed.table, records, BY_REQUESTED_YEAR, years),
@@ -148,8 +152,8 @@ def refresh(store: Store, feed: Feed, extracts: DataFrame) -> Snapshot:
 
 def summarize_vote_requests(landed: Snapshot) -> DataFrame:
     """Per request for votes: its current response, and that one's records, rejects and votes."""
-    records = landed.read(VOTE_FEED.table).select(EXTRACT_ID, COUNT, F.lit(True).alias("sound"))
-    rejects = landed.read(VOTE_FEED.quarantine_table).select(EXTRACT_ID, F.lit(False).alias("sound"))
+    records = landed.read(VOTE_FEED.table).withColumn("sound", F.lit(True))
+    rejects = landed.read(VOTE_FEED.quarantine_table).withColumn("sound", F.lit(False))
     tallies = (
         union_all([records, rejects])
         .groupBy(EXTRACT_ID)
@@ -169,14 +173,17 @@ def check_responses(extracts: DataFrame) -> DataFrame:
 
     Everything is worked out within the response's own row, so nothing is shuffled.
     """
-    header, shapes, declared = F.col("header"), F.col("shapes"), F.col("declared")
+    header, records, declared = F.col("header"), F.col("records"), F.col("declared")
     columns_by_source = F.create_map(
         *(F.lit(part) for feed in FEEDS for part in (feed.source_name, list(feed.columns)))
     )
     usable = F.isnull("fault")
-
-    def count_shapes(*kinds: str) -> Column:
-        return F.array_size(F.filter(shapes, lambda shape: shape.isin(*kinds))).cast("bigint")
+    status = F.coalesce("fault", F.when(F.size(records) == 0, "no_rows").otherwise("ok"))
+    tallied = {
+        "records": records,
+        "bad_records": F.array_compact(records["fault"]),
+        "short_records": F.filter(records, lambda each: each["short"] & each["fault"].isNull()),
+    }
 
     def listed(names: Column, without: Column) -> Column:
         remaining = F.array_except(names, F.concat(without, F.lit(list(STAMP))))
@@ -187,14 +194,12 @@ def check_responses(extracts: DataFrame) -> DataFrame:
         .withColumn("declared", columns_by_source[F.col("source_name")])
         .withColumn("header", header_names(F.col("body")))
         .withColumn("fault", _body_fault(header))
-        .withColumn("shapes", F.when(usable, record_shapes(F.col("body"), F.size(header))))
+        .withColumn("records", F.when(usable, inspect_records(F.col("body"))))
         .select(
             EXTRACT_ID,
             "source_name",
-            F.coalesce("fault", F.when(F.size(shapes) == 0, "no_rows"), F.lit("ok")).alias("status"),
-            F.array_size(shapes).cast("bigint").alias("records"),
-            count_shapes("unclosed_quote", "too_many_fields").alias("bad_records"),
-            count_shapes("short").alias("short_records"),
+            status.alias("status"),
+            *(F.array_size(found).cast("bigint").alias(name) for name, found in tallied.items()),
             listed(declared, without=header).alias("missing_columns"),
             listed(header, without=declared).alias("unknown_columns"),
         )

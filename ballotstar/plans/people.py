@@ -9,18 +9,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ballotstar.functions.election import (
-    for_offices,
-    has_plain_year,
-    padded_voter_id,
-    real_voter_id,
-)
+from ballotstar.functions.election import has_plain_year, padded_voter_id, real_voter_id
 from ballotstar.model import (
     BALLOT_NAME,
     FULL_NAME,
-    MUNICIPAL_OFFICES,
     OCCUPATION,
-    OFFICE,
     PARTY,
     RACE_BALLOT,
     SCHOOLING,
@@ -39,7 +32,7 @@ from ballotstar.plans.candidacy_star import PEOPLE
 from ballotstar.plans.exchange import LOADER_TEXT, export_tables, open_export, reload_table
 from ballotstar.plans.warehouse import refresh_dimension
 from ballotstar.sources.databases import CatalogDatabase
-from ballotstar.sources.scratch import checkpoint, new_folder
+from ballotstar.sources.scratch import new_folder
 from ballotstar.sources.store import Store
 from ballotstar.sources.tables import CANDIDATES, STORED_PEOPLE
 
@@ -47,6 +40,7 @@ from ballotstar.sources.tables import CANDIDATES, STORED_PEOPLE
 SPELLINGS = replace(PEOPLE, consolidated=False)
 KNOWN_PEOPLE = replace(PEOPLE, nullable=[FULL_NAME, BALLOT_NAME])
 
+PERSON_FACTS = "fact_people"
 HISTORY_TABLE = "dim_person_history"
 TRACKED_ATTRIBUTES = (PARTY, OCCUPATION, SCHOOLING, "codigo_estado_civil")
 
@@ -89,6 +83,22 @@ def _greatest_id(members: DataFrame) -> int:
     return members.agg(F.max(ID)).first()[0] or 0
 
 
+def append_person_facts(export_dir: str, candidates: DataFrame, people: DataFrame) -> None:
+    """Append one fact per candidacy, its year and person, to gzip CSV that is created on first use.
+
+    Appending never removes anything, so a batch that is delivered twice is stored twice.
+    """
+    keyed = attach_member(with_padded_voter_id(candidates), people, PEOPLE)
+    export = open_export(candidates.sparkSession, export_dir)
+    export.append(PERSON_FACTS, keyed.select(YEAR, PEOPLE.foreign_key))
+
+
+def count_person_facts(spark: SparkSession, export_dir: str) -> DataFrame:
+    """How many facts have been appended for each year and person."""
+    facts = open_export(spark, export_dir, missing=()).read(PERSON_FACTS)
+    return facts.groupBy(*facts.columns).agg(F.count("*").alias("facts"))
+
+
 def attribute_versions(candidates: DataFrame) -> DataFrame:
     """A type 2 history of each person's party, occupation, schooling and marital status.
 
@@ -156,7 +166,7 @@ def upsert_people_stable_ids(
 
 def renumbered_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored people with fresh ids from 1, in the order of voter id and names."""
-    return number_rows(STORED_PEOPLE.read(spark, data_dir), PEOPLE.order, ID)
+    return number_rows(STORED_PEOPLE.read(spark, data_dir), [*PEOPLE.order, ID], ID)
 
 
 def person_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,19 +205,3 @@ def reload_table_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         reload_table(database, PEOPLE.name, [path], people.schema, key=PEOPLE.key)
     return database.read(PEOPLE.name)
-
-
-def append_fact_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append general, municipal and again general facts to gzip CSV, and count what is stored.
-
-    Appending never removes anything, so a batch that is delivered twice is stored twice.
-    """
-    candidates = with_padded_voter_id(CANDIDATES.read(spark, data_dir))
-    ids = STORED_PEOPLE.read(spark, data_dir).select(ID, VOTER_ID)
-    columns = [YEAR, PEOPLE.foreign_key]
-    facts = checkpoint(attach_member(candidates, ids, PEOPLE).select(OFFICE, *columns))
-    municipal = for_offices(*MUNICIPAL_OFFICES)
-    export = open_export(spark, missing=())
-    for batch in (~municipal, municipal, ~municipal):
-        export.append("fact_people", facts.where(batch).select(*columns))
-    return export.read("fact_people").groupBy(*columns).agg(F.count("*").alias("facts"))

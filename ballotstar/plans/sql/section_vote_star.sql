@@ -1,6 +1,7 @@
 -- uses: counted_votes
 WITH places AS (
-    SELECT *, row_number() OVER (ORDER BY cod_mun_tse, num_zona, num_secao, uf, nome_municipio) AS id
+    SELECT
+        *, row_number() OVER (ORDER BY cod_mun_tse, num_zona, num_secao, uf, nome_municipio) AS id
     FROM (SELECT DISTINCT cod_mun_tse, num_zona, num_secao, uf, nome_municipio FROM votes)
     WHERE COLUMNS(*) IS NOT NULL
 ), races AS (

@@ -65,9 +65,10 @@ def account_for_votes(votes: DataFrame, candidates: DataFrame) -> DataFrame:
         "party_label": matches(BALLOT, "[0-9]{2}"),
         "unmatched": F.lit(True),
     }
+    first_that_applies = F.coalesce(*(F.when(test, name) for name, test in fates.items()))
     fate = F.col("fate")
     return (
-        ballots.withColumn("fate", F.coalesce(*(F.when(test, name) for name, test in fates.items())))
+        ballots.withColumn("fate", first_that_applies)
         .groupBy(*RACE)
         .agg(
             F.sum(COUNT).alias("total"),

@@ -6,7 +6,9 @@ WITH seen AS (
     GROUP BY ALL
 ), digits AS (
     SELECT *, unnest(range(10)) AS digit
-    FROM (SELECT * EXCLUDE (digit, times), sum(times)::BIGINT AS observations FROM seen GROUP BY ALL)
+    FROM (
+        SELECT * EXCLUDE (digit, times), sum(times)::BIGINT AS observations FROM seen GROUP BY ALL
+    )
 )
 SELECT
     ano_eleicao, num_turno, codigo_cargo, uf, observations,

@@ -11,12 +11,14 @@ WITH judged AS (
         END AS fate
     FROM counted_votes
     NATURAL LEFT JOIN (
-        SELECT ano_eleicao, num_turno, sigla_ue, codigo_cargo, numero_candidato, count(*) AS listings
+        SELECT
+            ano_eleicao, num_turno, sigla_ue, codigo_cargo, numero_candidato, count(*) AS listings
         FROM candidates
         GROUP BY ALL
     )
     NATURAL LEFT JOIN (
-        SELECT ano_eleicao, num_turno, sigla_ue, codigo_cargo, numero_candidato, count(*) AS complete
+        SELECT
+            ano_eleicao, num_turno, sigla_ue, codigo_cargo, numero_candidato, count(*) AS complete
         FROM complete_candidacies
         GROUP BY ALL
     )

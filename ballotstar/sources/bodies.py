@@ -23,8 +23,7 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 def header_names(body: Column) -> Column:
     """The lower-cased names in the first record, or null if the body holds no record."""
-    header = F.regexp_substr(_without_mark(body), F.lit(_RECORD))
-    return F.transform(_raw_fields(header), lambda field: F.lower(_unquote(field)))
+    return F.transform(_raw_fields(_header(body)), lambda field: F.lower(_unquote(field)))
 
 
 def split_records(bodies: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -55,14 +54,25 @@ def split_records(bodies: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def record_shapes(body: Column, width: Column) -> Column:
-    """For each record after a header of ``width`` fields: its fault, ``short`` or ``complete``."""
+def inspect_records(body: Column) -> Column:
+    """An array of the records after the header: ``record_no``, ``fault``, ``record``, ``short``."""
 
-    def shape(record: Column) -> Column:
-        length = F.when(_field_count(record) < width, "short").otherwise("complete")
-        return F.coalesce(_fault(record, width), length)
+    def against(width: Column) -> Column:
+        return F.transform(
+            _records(body),
+            lambda record, index: F.struct(
+                index.alias("record_no"),
+                _fault(record, width).alias("fault"),
+                record.alias("record"),
+                (_field_count(record) < width).alias("short"),
+            ),
+        )
 
-    return F.transform(_records(body), shape)
+    return computed_once(_field_count(_header(body)), against)
+
+
+def _header(body: Column) -> Column:
+    return F.regexp_substr(_without_mark(body), F.lit(_RECORD))
 
 
 def _without_mark(body: Column) -> Column:

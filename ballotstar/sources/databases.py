@@ -48,7 +48,8 @@ class CatalogDatabase:
         if unknown := sorted(given.difference(defined)):
             raise ValueError(f"{name} has no columns {unknown}")
         aligned = [column if column in given else F.lit(None).alias(column) for column in defined]
-        rows.select(*aligned).write.insertInto(name, overwrite=True)
+        writer = rows.select(*aligned).write.option("partitionOverwriteMode", "static")
+        writer.insertInto(name, overwrite=True)
 
     def read(self, table: str) -> DataFrame:
         """The rows of ``table``."""

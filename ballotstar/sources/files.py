@@ -16,12 +16,14 @@ class Folder:
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of that name exists."""
+        return self._fs.exists(self._resolve(name))
+
     def names(self, subfolder: str) -> list[str]:
         """The sorted names in ``subfolder``; none if it does not exist."""
-        path = self._resolve(subfolder)
-        if not self._fs.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(path))
+        entries = self._fs.listStatus(self._resolve(subfolder)) if self.has(subfolder) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

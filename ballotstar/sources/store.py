@@ -145,13 +145,18 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, path or new_folder(spark, "store"))
         self.file_format = file_format
+        commits = [name for name in self.folder.names(_COMMITS) if name.endswith(".json")]
+        self._last_seen = int(commits[-1].removesuffix(".json")) if commits else 0
 
     def current(self) -> Snapshot:
         """The latest commit; empty if there is none."""
-        commits = [name for name in self.folder.names(_COMMITS) if name.endswith(".json")]
-        if not commits:
+        number = self._last_seen
+        while self.folder.has(_commit_file(number + 1)):
+            number += 1
+        self._last_seen = number
+        if number == 0:
             return Snapshot(self, 0, {}, {})
-        return Snapshot(self, **json.loads(self.folder.read_text(f"{_COMMITS}/{commits[-1]}")))
+        return Snapshot(self, **json.loads(self.folder.read_text(_commit_file(number))))
 
     def read(self, table: str) -> DataFrame:
         """The rows of ``table`` as of the latest commit."""
@@ -164,7 +169,7 @@ class Store:
         draft = Draft(self, base.number + 1, base.tables, base.notes)
         yield draft
         content = {"number": draft.number, "tables": draft.tables, "notes": draft.notes}
-        self.folder.create_text(f"{_COMMITS}/{draft.number:08d}.json", json.dumps(content))
+        self.folder.create_text(_commit_file(draft.number), json.dumps(content))
 
     def replace(self, table: str, rows: DataFrame, layout: Layout = UNDIVIDED) -> DataFrame:
         """Replace one table in a commit of its own, and return it as stored."""
@@ -189,3 +194,7 @@ class Store:
             for write in self.folder.names(table)
             if write not in entry["writes"] and write < f"{latest.number + 1:08d}"
         ]
+
+
+def _commit_file(number: int) -> str:
+    return f"{_COMMITS}/{number:08d}.json"

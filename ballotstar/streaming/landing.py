@@ -21,8 +21,8 @@ class DistinctVotes(StreamJob):
     """
 
     def writer(self, votes: DataFrame) -> DataStreamWriter:
-        first_seen = votes.withColumn("digest", row_digest(votes.columns)).dropDuplicates(["digest"])
-        rows = first_seen.drop("digest").withColumns(BY_SLICE.labels())
+        digested = votes.withColumn("digest", row_digest(votes.columns))
+        rows = digested.dropDuplicates(["digest"]).drop("digest").withColumns(BY_SLICE.labels())
         writer = rows.writeStream.format("parquet").partitionBy(*BY_SLICE.levels)
         return writer.option("path", f"{self.output_dir}/{VOTES.name}.parquet")
 

@@ -14,7 +14,7 @@ _COMMIT = "commit_number"
 
 @dataclass(frozen=True)
 class RunningTable:
-    """A table to which changes are only appended, and which is folded to one row per key on reading.
+    """A table whose changes are only appended, and folded to one row per key when it is read.
 
     Attributes:
         fold: reduces the rows of each key to one. Folding in stages must give the same result.

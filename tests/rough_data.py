@@ -50,7 +50,8 @@ def _spoil(row: dict, rows: list[dict], chance: random.Random) -> dict:
     spoiled = dict(row)
     for column in chance.sample(sorted(set(row) - {"id"}), chance.randint(0, 2)):
         borrowed = [chance.choice(rows)[column]]
-        value = chance.choice(chance.choice([ODD_TEXTS, borrowed, ODD_VALUES.get(column, borrowed)]))
+        pool = chance.choice([ODD_TEXTS, borrowed, ODD_VALUES.get(column, borrowed)])
+        value = chance.choice(pool)
         if value is not None or column not in NEVER_NULL:
             spoiled[column] = value
     return spoiled

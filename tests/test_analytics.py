@@ -86,7 +86,7 @@ def test_large_towns_get_the_same_outliers_by_the_distributed_route(spark, rough
 
 def test_a_set_of_parties_needs_a_full_percent_of_the_alliances(spark):
     rosters = [(11, 12)] * 3 + [(13, 14)] * 2 + [(15, 16)] * 295 + [(17,)] * 50
-    rows = [ticket(coalition=n, party=party) for n, roster in enumerate(rosters) for party in roster]
+    rows = [ticket(coalition=n, party=each) for n, roster in enumerate(rosters) for each in roster]
     found = alliances.recurring_alliances(frame(spark, COALITIONS, rows))
     assert rows_of(found) == [("11,12", 2, 3, 0.01), ("15,16", 2, 295, 295 / 300)]
 

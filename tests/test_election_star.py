@@ -153,6 +153,8 @@ def test_a_crashed_build_resumes_without_redoing_slices(spark, data_dir, tmp_pat
     assert_is_the_worked_star(build().finish())
     assert totalled == [piece for piece in GENERAL_SLICES if piece.office != "1"]
 
+    command = ["build-star", "--resumable", "--input", data_dir, "--output", str(tmp_path)]
+    main(command)
     finished = files_under(tmp_path)
-    build().finish()
+    main(command)
     assert files_under(tmp_path) == finished

@@ -56,7 +56,8 @@ def test_counts_agree_with_exact_arithmetic(spark, texts):
         value = Fraction(text)
         return int(value) if value.denominator == 1 and -(2**63) <= value < 2**63 else None
 
-    assert evaluate(spark, to_whole_number(F.col("text")), texts) == {text: exact(text) for text in texts}
+    found = evaluate(spark, to_whole_number(F.col("text")), texts)
+    assert found == {text: exact(text) for text in texts}
 
 
 def test_only_decimal_notation_is_a_number(spark):

@@ -128,8 +128,9 @@ def test_a_refetch_replaces_only_its_own_request(spark):
 def test_the_latest_recount_wins_whenever_it_arrives(spark, order):
     batches = [
         [vote(ballot=1, count=9), vote(ballot=2, count="x"), vote(ballot=3, count=9, date=None)],
-        [vote(ballot=1, time="19:00:00"), vote(ballot=2, count=-1), vote(ballot=3), vote(zone=None)],
+        [vote(ballot=1, time="19:00:00"), vote(ballot=2, count=-1), vote(ballot=3)],
     ]
+    batches[1].append(vote(zone=None))
     store = Store(spark)
     for index in order:
         merge_corrections(store, frame(spark, VOTES, batches[index]))

@@ -154,4 +154,4 @@ def test_sections_with_equal_shares_have_no_axis(spark):
         for party, weight in ((11, 1), (12, 2))
     ]
     found = ecology.main_axis(frame(spark, VOTES, cast))
-    assert rows_of(found, "party", "loading", "explained") == [("11", None, None), ("12", None, None)]
+    assert rows_of(found.drop(YEAR, "mean_share")) == [("11", None, None), ("12", None, None)]

@@ -80,7 +80,7 @@ def test_a_null_key_does_not_match_an_empty_one(spark):
 
 
 def test_row_numbers_follow_code_points_and_replace_old_ones(spark):
-    rows = table_of(spark, "key string, id int", [("9", 7), ("10", 7), ("Á", 7), ("Z", 7), (None, 7)])
+    rows = table_of(spark, "key string, id int", [(key, 7) for key in ("9", "10", "Á", "Z", None)])
     numbered = number_rows(rows, ["key"], "id", start=2**40)
     assert numbered.dtypes == [("id", "bigint"), ("key", "string")]
     assert rows_of(numbered) == list(enumerate([None, "10", "9", "Z", "Á"], 2**40))

@@ -157,9 +157,11 @@ def test_a_reload_replaces_all_rows_and_skips_duplicate_keys(spark, tmp_path, da
     assert rows_of(database.read("people")) == [(1, "NA"), (2, "x\r\ny\nz"), (3, None)]
 
 
-def test_a_catalog_table_keeps_its_own_columns(spark):
+def test_a_catalog_table_keeps_its_definition_but_none_of_its_rows(spark, configure):
+    configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     database = CatalogDatabase.scratch(spark)
-    database.replace_rows("t", table_of(spark, "name string, note string, id bigint", []))
+    earlier = table_of(spark, "name string, note string, id bigint", [("b", "gone", 2)])
+    earlier.write.partitionBy("id").saveAsTable(f"{database.name}.t")
     database.replace_rows("t", table_of(spark, PAIR, [(1, "a")]))
     assert rows_of(database.read("t")) == [("a", None, 1)]
     with pytest.raises(ValueError):

@@ -127,7 +127,8 @@ def test_a_person_appears_once_both_names_have_arrived(spark, feed, output_dir):
         job.start_from(frame(spark, STORED_PEOPLE, [person(7, "BIA", "B", "000000000002")]))
         return rows_of(feed(job, (CANDIDATES, list(rows))))
 
-    assert people(candidate(voter=1, name="ANA", nickname=None)) == [(1, "BIA", "B", "000000000002")]
+    half_known = candidate(voter=1, name="ANA", nickname=None)
+    assert people(half_known) == [(1, "BIA", "B", "000000000002")]
     assert people(candidate(voter="01", name=None, nickname="A"), candidate(voter=2, name="C")) == [
         (1, "ANA", "A", "000000000001"),
         (2, "C", "B", "000000000002"),
