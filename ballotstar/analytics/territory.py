@@ -21,6 +21,7 @@ from ballotstar.model import (
     Office,
 )
 from ballotstar.operators.matrices import cross_products, to_vectors
+from ballotstar.operators.relational import first_per_key
 from ballotstar.sources.scratch import checkpoint
 from ballotstar.sources.tables import VOTES
 
@@ -146,22 +147,22 @@ def closest_running_partners(votes: DataFrame) -> DataFrame:
 
     sections = to_vectors(cells, unit, SECTION, "candidate", federal="federal", state="state")
     cosine = F.col("product") / F.sqrt(F.col("own_squares") * F.col("squares"))
-    match = F.struct(
-        (-F.round(cosine, 9)).alias("distance"),
-        "partner_office",
-        "partner_number",
-        cosine.alias("cosine"),
-        F.col("overlap").alias("shared_sections"),
-    )
-    return (
+    pairs = (
         cross_products(sections, unit, "federal", "state")
         .join(partners, [*unit, "right_feature"])
         .join(federal, [*unit, "left_feature"])
-        .groupBy(*unit, BALLOT)
-        .agg(F.min(match).alias("best"))
-        .select(*unit, BALLOT, "best.*")
-        .drop("distance")
+        .select(
+            *unit,
+            BALLOT,
+            # Cosines that agree to nine decimals are a tie, whatever rounding made of the rest.
+            (-F.rint(cosine * 1e9)).alias("rank"),
+            "partner_office",
+            "partner_number",
+            cosine.alias("cosine"),
+            F.col("overlap").alias("shared_sections"),
+        )
     )
+    return first_per_key(pairs, [*unit, BALLOT]).drop("rank")
 
 
 def candidate_vote_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,30 +1,40 @@
 """Connected components of a graph of any size, by randomized contraction.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
+The method follows Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 """
 
+import sys
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotstar.operators.joins import join_on
 from ballotstar.sources.scratch import checkpoint, stage
 
+# The block functions travel with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, batches_per_block: int = 50) -> DataFrame:
     """Every ``node`` with a ``component`` label that exactly the nodes connected to it share.
 
     ``edges`` has two columns of one type. An edge with a null end only declares its other end.
 
-    In each pass every node steps twice to whichever of itself and its neighbours hashes lowest,
-    and the graph shrinks by a constant factor. So the number of passes is logarithmic even for one
-    long chain. A node's neighbours are only ever reduced by ``min``, never gathered, so a hub with
-    a third of all edges does not hold up a task.
+    In each pass the nodes are ranked by a new hash, and every node moves twice to the lowest one
+    that some block of edges connects it to. That shrinks the graph by a constant factor or more,
+    so the number of passes is logarithmic even for one long chain. A block is a fixed number of
+    Arrow batches, and a node's edges are never gathered, so a hub does not hold up a task.
     """
     edges = checkpoint(edges.toDF("node", "other").distinct())
     links = edges.where(F.col("node") != F.col("other"))
     passes = []
     while not links.isEmpty():
-        steps = _lowest_neighbours(links, seed=len(passes))
+        steps = _lowest_reachable(links, len(passes), batches_per_block)
         moves = checkpoint(_move(steps, "target", steps))
         # A checkpoint would carry over the joins' size estimates, which multiply with every pass.
         links = stage(_contract(links, moves))
@@ -38,16 +48,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.select("node", F.col("target").alias("component"))
 
 
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("target"))
-        for end in ("node", "other")
-    ]
+def _lowest_reachable(links: DataFrame, seed: int, batches_per_block: int) -> DataFrame:
+    def label_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while block := list(islice(batches, batches_per_block)):
+            yield _lowest_in_block(pa.concat_batches(block))
+
+    ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("node", "other")}
+    node_type = dict(links.dtypes)["node"]
     return (
-        links.withColumn("lower", F.least(*ends))
-        .withColumn("node", F.explode(F.array("node", "other")))
+        links.withColumns(ranks)
+        .mapInArrow(label_blocks, f"node {node_type}, rank bigint, target {node_type}")
         .groupBy("node")
-        .agg(F.min("lower")["target"].alias("target"))
+        .agg(F.min(F.struct("rank", "target"))["target"].alias("target"))
+        # Both sides of the self-join then have this filter, and can share one shuffle.
+        .where(F.isnotnull("node"))
+    )
+
+
+def _lowest_in_block(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Each node of ``edges`` with the lowest-ranked node that these edges connect it to."""
+    ranks = np.concatenate([edges["node_rank"], edges["other_rank"]])
+    by_rank = np.argsort(ranks)
+    # Nodes are numbered in the order of their ranks, so a lower number is a lower rank.
+    nodes = pa.concat_arrays([edges["node"], edges["other"]]).take(by_rank).dictionary_encode()
+    ends = np.empty_like(by_rank)
+    ends[by_rank] = nodes.indices
+    rank, lowest = np.empty(len(nodes.dictionary), np.int64), np.arange(len(nodes.dictionary))
+    rank[ends] = ranks
+    while np.not_equal(*(roots := lowest[ends].reshape(2, -1))).any():
+        np.minimum.at(lowest, roots.max(axis=0), roots.min(axis=0))
+        while (lowest != (further := lowest[lowest])).any():
+            lowest = further
+    return pa.record_batch(
+        {"node": nodes.dictionary, "rank": rank[lowest], "target": nodes.dictionary.take(lowest)}
     )
 
 

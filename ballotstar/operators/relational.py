@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ballotstar.functions.conditions import all_of, present
@@ -87,16 +87,20 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ())
     return _extreme_row(rows, key, order, F.max)
 
 
-def _extreme_row(rows: DataFrame, key: Sequence[str], order: Sequence[str], extreme) -> DataFrame:
-    """An aggregate, which unlike a window reduces a hot key to one row per task before shuffling.
+def group_by_hashed(rows: DataFrame, key: Sequence[str]) -> GroupedData:
+    """``groupBy`` for aggregates of text or structs, which Spark runs by sorting on the keys.
 
-    Spark runs it by sorting on the keys. With their hash in front, one integer comparison mostly
-    decides the order.
+    With the keys' ``_hash`` in front, one integer comparison mostly decides the order.
     """
+    return rows.groupBy(F.hash(*key).alias("_hash"), *key)
+
+
+def _extreme_row(rows: DataFrame, key: Sequence[str], order: Sequence[str], extreme) -> DataFrame:
+    # An aggregate, unlike a window, reduces a hot key to one row per task before the shuffle.
     compared = [*order, *other_columns(rows, [*key, *order])]
     if not compared:
         return rows.distinct()
-    chosen = rows.groupBy(F.hash(*key), *key).agg(extreme(F.struct(*compared)).alias("_row"))
+    chosen = group_by_hashed(rows, key).agg(extreme(F.struct(*compared)).alias("_row"))
     return chosen.select(*key, "_row.*").select(*rows.columns)
 
 

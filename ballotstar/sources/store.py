@@ -108,9 +108,12 @@ class Draft(Snapshot):
                 kept[write] = [partition for partition in held if partition not in partitions]
         self._write(table, rows, layout, kept)
 
-    def append(self, table: str, rows: DataFrame, layout: Layout = UNDIVIDED) -> None:
-        """Add ``rows`` to ``table``, creating it on first use."""
+    def append(self, table: str, rows: DataFrame, layout: Layout = UNDIVIDED) -> DataFrame:
+        """Add ``rows`` to ``table``, creating it on first use, and return them as stored."""
+        earlier = set(self.paths(table)) if table in self else set()
         self.replace(table, rows, layout, partitions=())
+        added = [path for path in self.paths(table) if path not in earlier]
+        return self.store.file_format.read(self.store.spark, added, rows.schema)
 
     def _write(self, table: str, rows: DataFrame, layout: Layout, kept: dict) -> None:
         if any(kept.values()):

@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from ballotstar.functions.election import is_valid_ballot
 from ballotstar.model import BALLOT, COUNT, RACE, RACE_BALLOT, SECTION
-from ballotstar.operators.concurrency import run_concurrently
 from ballotstar.operators.joins import join_on
-from ballotstar.plans.corrections import BY_YEAR, STAMPED_AT, latest_counts, reported_counts
-from ballotstar.sources.scratch import checkpoint
+from ballotstar.operators.relational import group_by_hashed, union_all
+from ballotstar.plans.corrections import (
+    BY_YEAR,
+    COUNT_KEY,
+    STAMPED_AT,
+    latest_counts,
+    reported_counts,
+)
 from ballotstar.sources.store import Draft
 from ballotstar.streaming.job import CommittingJob
 from ballotstar.streaming.running import RunningTable
@@ -24,7 +29,7 @@ class RaceLeaders(CommittingJob):
     """
 
     counts = RunningTable("section_counts", latest_counts, BY_YEAR)
-    totals = RunningTable.of_sums("ballot_totals", RACE_BALLOT)
+    totals = RunningTable.of_sums("race_totals", RACE_BALLOT)
     leaders = RunningTable.of_latest("race_leaders", RACE)
 
     def prepare(self, votes: DataFrame) -> DataFrame:
@@ -32,53 +37,40 @@ class RaceLeaders(CommittingJob):
         return reports.withColumn(COUNT, F.greatest(COUNT, F.lit(0)))
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
-        reports = checkpoint(latest_counts(batch))
+        before = self.store.current()
+        reports = self.counts.add(draft, batch)
         history = reports.withColumn("stored", F.lit(False))
-        if self.counts.name in draft:
-            stored = self.counts.changes(draft, BY_YEAR.partitions_of(reports))
+        if self.counts.name in before:
+            stored = self.counts.changes(before, BY_YEAR.partitions_of(reports))
             sections = reports.select(*_RACE_SECTION).distinct()
             stored = join_on(stored, sections, _RACE_SECTION, "semi")
             history = history.unionByName(stored.withColumn("stored", F.lit(True)))
-
-        def update_standings() -> None:
-            gains = checkpoint(_gains(history))
-            self.totals.add(draft, gains)
-            touched = join_on(self.totals.read(draft), gains.select(*RACE).distinct(), RACE, "semi")
-            self.leaders.add(draft, _top_two(touched))
-
-        run_concurrently(self.spark, update_standings, lambda: self.counts.add(draft, reports))
+        races = self.totals.add(draft, _gains(history)).select(*RACE).distinct()
+        self.leaders.add(draft, _top_two(join_on(self.totals.read(draft), races, RACE, "semi")))
 
     def result(self) -> DataFrame:
         return self.leaders.read(self.store.current())
 
 
 def _gains(history: DataFrame) -> DataFrame:
-    """By how much the reports that are not yet stored change each number's votes and sections."""
+    """By how much the reports that are not yet stored change each number's votes.
+
+    A race's newly reporting ``sections`` are counted in a row of their own, without a number.
+    """
     report = F.struct(STAMPED_AT, COUNT)
-    section = Window.partitionBy(*_RACE_SECTION)
-    # A section that reports for the first time is credited to one of its numbers.
-    opens_section = (F.count("before").over(section) == 0) & (
-        F.col(BALLOT) == F.min(BALLOT).over(section)
-    )
+    now, earlier = F.max(report)[COUNT], F.max(F.when(F.col("stored"), report))[COUNT]
+    votes = group_by_hashed(history, COUNT_KEY).agg((now - F.zeroifnull(earlier)).alias("votes"))
+    sections = history.groupBy(*_RACE_SECTION).agg((~F.bool_or("stored")).alias("is_new"))
     return (
-        history.repartition(*_RACE_SECTION)
-        .groupBy(*_RACE_SECTION, BALLOT)
-        .agg(
-            F.max(report)[COUNT].alias("now"),
-            F.max(F.when(F.col("stored"), report))[COUNT].alias("before"),
-        )
-        .withColumn("opens_section", opens_section)
+        union_all([votes.select(*RACE_BALLOT, "votes"), sections.select(*RACE, "is_new")])
         .groupBy(*RACE_BALLOT)
-        .agg(
-            F.sum(F.col("now") - F.zeroifnull("before")).alias("votes"),
-            F.count_if("opens_section").alias("sections"),
-        )
+        .agg(F.sum("votes").alias("votes"), F.count_if("is_new").alias("sections"))
     )
 
 
 def _top_two(totals: DataFrame) -> DataFrame:
     race = Window.partitionBy(*RACE)
-    standing = race.orderBy(F.desc("votes"), BALLOT)
+    standing = race.orderBy(F.desc_nulls_last("votes"), BALLOT)
     return (
         totals.select(
             *RACE,

@@ -41,14 +41,13 @@ class RunningTable:
         """A table whose changes replace the earlier row of their key."""
         return cls(name, lambda rows: last_per_key(rows, key, [_COMMIT]))
 
-    def add(self, draft: Draft, changes: DataFrame) -> None:
-        """Record one batch's ``changes``."""
-        changes = changes.withColumn(_COMMIT, F.lit(draft.number).cast("bigint"))
-        if draft.write_count(self.name) < self.max_writes:
-            draft.append(self.name, changes, self.layout)
-        else:
-            folded = self.fold(changes.unionByName(draft.read(self.name)))
-            draft.replace(self.name, folded.select(*changes.columns), self.layout)
+    def add(self, draft: Draft, changes: DataFrame) -> DataFrame:
+        """Record one batch's ``changes``, and return them as stored, to be read again cheaply."""
+        if draft.write_count(self.name) >= self.max_writes:
+            recorded = draft.read(self.name)
+            draft.replace(self.name, self.fold(recorded).select(*recorded.columns), self.layout)
+        numbered = changes.withColumn(_COMMIT, F.lit(draft.number).cast("bigint"))
+        return draft.append(self.name, numbered, self.layout).drop(_COMMIT)
 
     def changes(self, snapshot: Snapshot, partitions: set[str] | None = None) -> DataFrame:
         """The recorded rows as they are, for a reader that does not need them folded."""

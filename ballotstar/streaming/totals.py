@@ -24,7 +24,6 @@ from ballotstar.model import (
     STATE,
     YEAR,
 )
-from ballotstar.operators.concurrency import run_concurrently
 from ballotstar.operators.joins import join_on
 from ballotstar.operators.relational import union_all
 from ballotstar.plans.corrections import BY_YEAR
@@ -86,15 +85,14 @@ class HourlyProgress(CommittingJob):
         fresh = reports.where(present(*SECTION)).select(*section_hour)
         if self.counted.name in draft:
             counted = self.counted.changes(draft, BY_YEAR.partitions_of(reports))
-            fresh = checkpoint(join_on(fresh, counted, section_hour, "anti", nulls_match=True))
+            fresh = join_on(fresh, counted, section_hour, "anti", nulls_match=True)
+        fresh = self.counted.add(draft, fresh)
         gains = (
             union_all([reports, fresh.withColumn("sections", F.lit(1))])
             .groupBy(*self.key)
             .agg(*(sum_or_zero(name).alias(name) for name in ("vote_rows", "sections", "votes")))
         )
-        run_concurrently(
-            self.spark, lambda: self.table.add(draft, gains), lambda: self.counted.add(draft, fresh)
-        )
+        self.table.add(draft, gains)
 
     def result(self) -> DataFrame:
         return self.table.read(self.store.current())

@@ -110,7 +110,9 @@ def test_ranks_and_medians_hold_for_a_group_that_spans_tasks(spark, many_tasks):
     assert medians == {name: statistics.median(values) for name, values in groups.items()}
 
 
-def test_components_of_a_chain_a_hub_and_random_edges(spark, many_tasks):
+@pytest.mark.parametrize("edges_per_block", [2, 10_000])
+def test_components_of_a_chain_a_hub_and_random_edges(spark, configure, edges_per_block):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_block)})
     chance = random.Random(2)
     edges = [(i, i + 1) for i in range(400)] + [(1000, 1001 + i) for i in range(300)]
     edges += [(chance.randrange(2000, 2600), chance.randrange(2000, 2600)) for _ in range(300)]
@@ -121,8 +123,8 @@ def test_components_of_a_chain_a_hub_and_random_edges(spark, many_tasks):
         if None not in (a, b):
             expected |= dict.fromkeys(merged := expected[a] | expected[b], merged)
 
-    found = defaultdict(list)
-    for node, component in connected_components(table_of(spark, "a int, b int", edges)).collect():
+    found, graph = defaultdict(list), table_of(spark, "a int, b int", edges)
+    for node, component in connected_components(graph, batches_per_block=1).collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, set(expected.values())))
 
