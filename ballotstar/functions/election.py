@@ -80,7 +80,7 @@ def has_plain_year() -> Column:
 
 def next_term_year() -> Column:
     """The four-digit year in which a row's office is filled again."""
-    return zero_pad((F.col(YEAR).try_cast("int") + 4).cast("string"), 4)
+    return zero_pad((F.col(YEAR).try_cast("int") + model.TERM_YEARS).cast("string"), 4)
 
 
 def padded_voter_id() -> Column:

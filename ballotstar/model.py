@@ -156,6 +156,7 @@ PROPORTIONAL_OFFICES = (*DEPUTY_OFFICES, Office.COUNCILLOR)
 MAJORITY_OFFICES = (Office.PRESIDENT, Office.GOVERNOR, Office.SENATOR, Office.MAYOR)
 
 # The calendar: which offices are filled in which years.
+TERM_YEARS = 4
 GENERAL_OFFICES = (Office.PRESIDENT, Office.GOVERNOR, Office.SENATOR, *DEPUTY_OFFICES)
 GENERAL_YEARS = ("1998", "2002", "2006", "2010", "2014")
 MUNICIPAL_OFFICES = (Office.MAYOR, Office.COUNCILLOR)

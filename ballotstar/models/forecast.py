@@ -12,7 +12,7 @@ from ballotstar.functions.election import (
     in_first_round,
     next_term_year,
 )
-from ballotstar.model import MUNICIPALITY, YEAR, Office
+from ballotstar.model import MUNICIPALITY, TERM_YEARS, YEAR, Office
 from ballotstar.operators.joins import join_on
 from ballotstar.sources.scratch import checkpoint
 from ballotstar.sources.tables import VOTES
@@ -29,11 +29,12 @@ def share_transitions(votes: DataFrame) -> DataFrame:
     """
     chosen = votes.where(for_offices(Office.FEDERAL_DEPUTY) & in_first_round() & has_plain_year())
     share = F.col("previous_share")
-    over_time = Window.partitionBy(MUNICIPALITY, "party").orderBy(YEAR)
+    over_time = Window.partitionBy(MUNICIPALITY, "party").orderBy(F.col(YEAR).cast("int"))
     polled_years = F.collect_set(YEAR).over(Window.partitionBy(MUNICIPALITY))
-    next_share = F.when(
-        F.lead(YEAR).over(over_time) == next_term_year(), F.lead(share).over(over_time)
-    ).when(F.array_contains(polled_years, next_term_year()), 0.0)
+    next_share = F.coalesce(
+        F.max(share).over(over_time.rangeBetween(TERM_YEARS, TERM_YEARS)),
+        F.when(F.array_contains(polled_years, next_term_year()), 0.0),
+    )
     shares = checkpoint(
         valid_votes(chosen, [MUNICIPALITY, "party", YEAR])
         .repartition(MUNICIPALITY)
@@ -52,7 +53,7 @@ def forecast_shares(votes: DataFrame, year: int = 2014) -> DataFrame:
     A ridge regression learns from all earlier pairs of elections how far a share falls back to its
     means. It predicts the change, so with nothing to learn from it predicts none.
     """
-    base_year = f"{year - 4:04d}"
+    base_year = f"{year - TERM_YEARS:04d}"
     assembler = VectorAssembler(inputCols=list(PREDICTORS), outputCol="features")
     rows = assembler.transform(share_transitions(votes).where(F.isnotnull("actual_share")))
     change = F.col("actual_share") - F.col("previous_share")

@@ -61,8 +61,7 @@ def cross_products(
 
     Returns the group's columns, which must not be null, ``left_feature``, ``right_feature``, their
     ``product`` and their ``overlap``: the number of observations that have both. Pairs that never
-    meet are absent. No matrix in a task has more than ``block_cells`` entries, unless a single
-    observation needs more.
+    meet are absent. No matrix in a task has more than ``block_cells`` entries.
     """
     group = list(group)
     rows = vectors.select(*group, F.col(left).alias("left"), F.col(right).alias("right"))
@@ -101,17 +100,21 @@ def _block_products(
         yield from _block_products(block[height // 2 :], group, block_cells)
         return
     x, y = _dense(block["left"], left), _dense(block["right"], right)
-    overlap = (x != 0).astype(np.float32).T @ (y != 0).astype(np.float32)
-    i, j = np.nonzero(overlap)
-    yield pa.record_batch(
-        {
-            **{column: pa.repeat(block[column][0], len(i)) for column in group},
-            "left_feature": left.dictionary.take(i),
-            "right_feature": right.dictionary.take(j),
-            "product": (x.T @ y)[i, j],
-            "overlap": overlap[i, j].astype(np.int64),
-        }
-    )
+    # Even a single observation can have too many pairs for one matrix.
+    step = max(1, block_cells // max(1, widths[1]))
+    for start in range(0, widths[0], step):
+        strip = x[:, start : start + step]
+        overlap = (strip != 0).astype(np.float32).T @ (y != 0).astype(np.float32)
+        i, j = np.nonzero(overlap)
+        yield pa.record_batch(
+            {
+                **{column: pa.repeat(block[column][0], len(i)) for column in group},
+                "left_feature": left.dictionary.take(start + i),
+                "right_feature": right.dictionary.take(j),
+                "product": (strip.T @ y)[i, j],
+                "overlap": overlap[i, j].astype(np.int64),
+            }
+        )
 
 
 def _dense(vectors: pa.ListArray, features: pa.DictionaryArray) -> np.ndarray:

@@ -7,36 +7,46 @@ compared. This is the partition filter of Li, Deng, Wang and Feng, "Pass-Join" (
 pieces than edits so that a common first name alone does not bring two texts together.
 """
 
-from collections.abc import Sequence
-from itertools import combinations
+import json
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import combinations, product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ballotstar.functions.conditions import present
 from ballotstar.operators.joins import join_on
 
+# Into how many pieces texts are cut, from which size of their block on. More pieces mean more
+# signatures per text, but longer ones, which fewer texts share by chance.
+PIECES_BY_BLOCK_SIZE = {2: 2, 16: 4, 20_000: 8}
+
 
 def within_two_edits(
-    rows: DataFrame, block: Sequence[str], text: str, pieces: int = 4
+    rows: DataFrame,
+    block: Sequence[str],
+    text: str,
+    pieces_by_block_size: Mapping[int, int] = PIECES_BY_BLOCK_SIZE,
 ) -> DataFrame:
     """Every pair of different texts in one ``block`` that are at most two edits apart, once.
 
-    Returns the block's columns, ``text_a``, ``text_b`` and their Levenshtein ``distance``. More
-    ``pieces`` mean more signatures per text but fewer needless comparisons; no pair is missed
-    with any number from two up.
+    Returns the block's columns, ``text_a``, ``text_b`` and their Levenshtein ``distance``. The
+    number of pieces only affects the speed; no pair is missed with any number from two up.
     """
-    texts = rows.select(*block, F.col(text).alias("text")).dropna().distinct()
-    spoiled = list(combinations(range(pieces), 2))
-    as_shorter = [(0, first, second, 0) for first, second in spoiled]
-    as_longer = [
-        (extra, first, second, shift)
-        for extra in (0, 1, 2)
-        for first, second in spoiled
-        # The first edit shifts what lies between the two, and the second makes up the length.
-        for shift in (range(extra - 1, 2) if second > first + 1 else (0,))
-    ]
-    shorter = _signatures(texts, as_shorter, pieces).withColumnRenamed("text", "text_a")
-    longer = _signatures(texts, as_longer, pieces).withColumnRenamed("text", "text_b")
+    texts = rows.select(*block, F.col(text).alias("text")).where(present(*block, "text")).distinct()
+    pieces = F.lit(None)
+    for size, count in sorted(pieces_by_block_size.items()):
+        pieces = F.when(F.count("*") >= size, count).otherwise(pieces)
+    texts = join_on(texts, texts.groupBy(*block).agg(pieces.alias("pieces")), block)
+
+    recipes = {count: list(_recipes(count)) for count in pieces_by_block_size.values()}
+    unshifted = {
+        count: [each for each in found if each.extra == each.shift == 0]
+        for count, found in recipes.items()
+    }
+    shorter = _signatures(texts, unshifted).withColumnRenamed("text", "text_a")
+    longer = _signatures(texts, recipes).withColumnRenamed("text", "text_b")
     a, b = F.col("text_a"), F.col("text_b")
     return (
         # Spark cannot tell how much the signatures outgrow the texts, and might broadcast them.
@@ -72,25 +82,40 @@ def similar_owners(rows: DataFrame, block: Sequence[str], text: str, owner: str)
     )
 
 
-def _signatures(texts: DataFrame, recipes: Sequence[tuple[int, ...]], pieces: int) -> DataFrame:
-    """One hash per text and recipe: what is left of it without two pieces.
+class _Recipe(NamedTuple):
+    """How to find the pieces of a shorter text in one that is ``extra`` characters longer.
 
-    A recipe says by how much the text is longer than the one whose pieces count, which two pieces
-    are left out, and how far the part between them is shifted.
+    The pieces ``first`` and ``second`` are left out, and what lies between is moved by ``shift``.
     """
+
+    extra: int
+    first: int
+    second: int
+    shift: int
+
+
+def _recipes(pieces: int) -> Iterator[_Recipe]:
+    for extra, (first, second) in product((0, 1, 2), combinations(range(pieces), 2)):
+        # The first edit causes the shift, and the second must make up the rest of the length.
+        for shift in range(extra - 1, 2) if second > first + 1 else (0,):
+            yield _Recipe(extra, first, second, shift)
+
+
+def _signatures(texts: DataFrame, recipes: Mapping[int, Sequence[_Recipe]]) -> DataFrame:
+    """One hash per text and recipe for its number of ``pieces``: what is left without two."""
     extra, first, second, shift = (F.col("recipe")[index] for index in range(4))
     text, length = F.col("text"), F.col("size") - extra
 
     def cut(piece: Column) -> Column:
-        return F.floor(length * piece / pieces).cast("int")
+        return F.floor(length * piece / F.col("pieces")).cast("int")
 
     before = F.left(text, cut(first))
     between = F.substr(text, cut(first + 1) + shift + 1, cut(second) - cut(first + 1))
     after = F.right(text, length - cut(second + 1))
-    signature = F.xxhash64(length, first, second, before, between, after)
-    all_recipes = F.array(*(F.lit(list(recipe)) for recipe in recipes))
+    by_pieces = F.from_json(F.lit(json.dumps(recipes)), "map<string, array<array<int>>>")
     return (
         texts.withColumn("size", F.length(text))
-        .withColumn("recipe", F.explode(all_recipes))
-        .select(*texts.columns, signature.alias("signature"))
+        .withColumn("recipe", F.explode(by_pieces[F.col("pieces").cast("string")]))
+        .withColumn("signature", F.xxhash64(length, first, second, before, between, after))
+        .drop("size", "recipe", "pieces")
     )

@@ -48,8 +48,10 @@ class CatalogDatabase:
         if unknown := sorted(given.difference(defined)):
             raise ValueError(f"{name} has no columns {unknown}")
         aligned = [column if column in given else F.lit(None).alias(column) for column in defined]
-        writer = rows.select(*aligned).write.option("partitionOverwriteMode", "static")
-        writer.insertInto(name, overwrite=True)
+        if self.spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "dynamic":
+            # In this mode an overwrite would spare the partitions that get no new rows.
+            self.spark.sql("TRUNCATE TABLE IDENTIFIER(:name)", {"name": name})
+        rows.select(*aligned).write.insertInto(name, overwrite=True)
 
     def read(self, table: str) -> DataFrame:
         """The rows of ``table``."""

@@ -33,7 +33,7 @@ MISSING_TOKENS = (
     "null",
 )
 
-# Spark's reader always takes one text for null. Unicode reserves this one for private sentinels.
+# Stands in where a CSV option cannot be turned off. Unicode reserves it for such private use.
 _NO_TEXT = "\ufdd0"
 
 
@@ -113,6 +113,7 @@ class DelimitedText:
             "sep": self.separator,
             "quote": self.quote,
             "escape": self.quote,
+            "charToEscapeQuoteEscaping": _NO_TEXT,
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
         }

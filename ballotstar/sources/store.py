@@ -8,6 +8,7 @@ never read. Nothing is deleted here, and a store has one writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -86,9 +87,10 @@ class Snapshot:
         schema = StructType.fromJson(self.tables[table]["schema"])
         return self.store.file_format.read(self.store.spark, paths, schema)
 
-    def write_count(self, table: str) -> int:
-        """How many separate writes ``table`` now consists of."""
-        return len(self.tables[table]["writes"]) if table in self else 0
+    def writes_per_partition(self, table: str) -> Counter[str]:
+        """How many separate writes each partition of ``table`` now consists of."""
+        writes = self.tables[table]["writes"].values() if table in self else ()
+        return Counter(partition for held in writes for partition in held)
 
 
 class Draft(Snapshot):

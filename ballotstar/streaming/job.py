@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from ballotstar.sources.store import Draft, Store
 
@@ -20,39 +20,16 @@ STATE_SETTINGS = {
 
 
 class StreamJob(ABC):
-    """A stream whose output and progress live in one folder; started there again, it resumes."""
+    """A stream whose tables and progress live in one folder; started there again, it resumes.
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        self.spark = spark
-        self.output_dir = output_dir
-
-    @abstractmethod
-    def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        """The job's work on ``streams``, up to its sink."""
-
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """The job's output as of the last finished batch."""
-
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` interval, such as ``"30 seconds"``, or else until caught up."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(*streams).trigger(**trigger)
-        with _state_settings(self.spark):
-            return writer.start(checkpointLocation=f"{self.output_dir}/_progress")
-
-
-class CommittingJob(StreamJob):
-    """A job that makes one commit to a store per batch.
-
-    The batch's number is part of that commit. When Spark repeats a batch after a crash, the job
-    can therefore tell whether all of its tables have that batch or none of them.
+    Each batch is one commit, which includes the batch's number. When Spark repeats a batch after a
+    crash, the job can therefore tell whether all of its tables have that batch or none of them.
     """
 
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, output_dir)
+        self.spark = spark
         self.store = Store(spark, output_dir)
 
     @abstractmethod
@@ -63,9 +40,17 @@ class CommittingJob(StreamJob):
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         """Write the effect of one batch."""
 
-    def writer(self, *streams: DataFrame) -> DataStreamWriter:
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's output as of the last finished batch."""
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Run a batch ``every`` interval, such as ``"30 seconds"``, or else until caught up."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
-        return writer.foreachBatch(self.commit_batch)
+        writer = writer.foreachBatch(self.commit_batch).trigger(**trigger)
+        with _state_settings(self.spark):
+            return writer.start(checkpointLocation=f"{self.store.folder.path}/_progress")
 
     def commit_batch(self, batch: DataFrame, number: int) -> None:
         """Apply batch ``number``, unless the store has it already."""

@@ -1,36 +1,50 @@
 """Landing what arrives in stored tables: vote rows, raw responses and people."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
-from ballotstar.functions.text import row_digest
+from ballotstar.model import OFFICE, SECTION, STAMP, YEAR
 from ballotstar.operators.dimensions import members_of, number_members
-from ballotstar.operators.relational import drop_null_keys
+from ballotstar.operators.joins import join_on
+from ballotstar.operators.relational import drop_null_keys, greatest_per_key
 from ballotstar.plans.candidacy_star import PEOPLE
 from ballotstar.plans.extracts import BY_SLICE, VOTE_FEED, Feed, apply_responses
 from ballotstar.plans.people import KNOWN_PEOPLE, with_padded_voter_id
+from ballotstar.sources.scratch import checkpoint
 from ballotstar.sources.store import Draft
-from ballotstar.sources.tables import VOTES
-from ballotstar.streaming.job import CommittingJob, StreamJob
+from ballotstar.streaming.job import StreamJob
+from ballotstar.streaming.running import RunningTable
 
 
 class DistinctVotes(StreamJob):
     """Appends each vote row, the first time it is seen, to a table divided by year and office.
 
-    The state holds a digest of every row instead of its 23 columns.
+    Spark's own deduplication would keep all rows a second time as state, and send all copies of
+    one row to the same task. Here the table is its own memory: a batch meets only the stored rows
+    with the same section and stamp, and copies merge before they are shuffled.
     """
 
-    def writer(self, votes: DataFrame) -> DataStreamWriter:
-        digested = votes.withColumn("digest", row_digest(votes.columns))
-        rows = digested.dropDuplicates(["digest"]).drop("digest").withColumns(BY_SLICE.labels())
-        writer = rows.writeStream.format("parquet").partitionBy(*BY_SLICE.levels)
-        return writer.option("path", f"{self.output_dir}/{VOTES.name}.parquet")
+    table = RunningTable("votes", layout=BY_SLICE)
+
+    def prepare(self, votes: DataFrame) -> DataFrame:
+        return votes
+
+    def apply(self, draft: Draft, batch: DataFrame) -> None:
+        rows = batch.withColumn("stored", F.lit(False))
+        if self.table.name in draft:
+            report = [*SECTION, YEAR, OFFICE, *STAMP]
+            reports = checkpoint(batch.select(*report).distinct())
+            stored = self.table.changes(draft, BY_SLICE.partitions_of(reports))
+            stored = join_on(stored, reports, report, "semi", nulls_match=True)
+            rows = rows.unionByName(stored.withColumn("stored", F.lit(True)))
+        fresh = greatest_per_key(rows, batch.columns).where(~F.col("stored"))
+        self.table.add(draft, fresh.drop("stored"))
 
     def result(self) -> DataFrame:
-        return VOTES.read(self.spark, self.output_dir)
+        return self.table.read(self.store.current())
 
 
-class ExtractLanding(CommittingJob):
+class ExtractLanding(StreamJob):
     """Keeps the records of each request's latest usable response, from a stream of responses."""
 
     def __init__(self, spark: SparkSession, output_dir: str, feed: Feed = VOTE_FEED):
@@ -47,7 +61,7 @@ class ExtractLanding(CommittingJob):
         return self.store.read(self.feed.table)
 
 
-class PersonDimension(CommittingJob):
+class PersonDimension(StreamJob):
     """Keeps the consolidated person dimension complete and numbered, from a stream of candidates.
 
     A person's two names can arrive in different batches. So all names seen are kept in a table of

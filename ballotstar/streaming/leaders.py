@@ -15,13 +15,13 @@ from ballotstar.plans.corrections import (
     reported_counts,
 )
 from ballotstar.sources.store import Draft
-from ballotstar.streaming.job import CommittingJob
+from ballotstar.streaming.job import StreamJob
 from ballotstar.streaming.running import RunningTable
 
 _RACE_SECTION = (*SECTION, *RACE)
 
 
-class RaceLeaders(CommittingJob):
+class RaceLeaders(StreamJob):
     """Keeps the standings from a stream of votes.
 
     A batch is compared with the stored counts of just its own sections. The differences are added

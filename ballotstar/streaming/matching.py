@@ -11,13 +11,13 @@ from ballotstar.operators.joins import join_on
 from ballotstar.operators.relational import union_all
 from ballotstar.sources.scratch import checkpoint
 from ballotstar.sources.store import Draft
-from ballotstar.streaming.job import CommittingJob
+from ballotstar.streaming.job import StreamJob
 from ballotstar.streaming.running import RunningTable
 
 MATCH_KEY = (*RACE_BALLOT, STATE, TAXPAYER_ID)
 
 
-class VoteCandidateMatches(CommittingJob):
+class VoteCandidateMatches(StreamJob):
     """Counts every pair of a vote row and a listing of its ballot number once, with its votes.
 
     Spark's join of two streams would keep every row for ever, a presidential candidate's all in

@@ -17,12 +17,13 @@ class RunningTable:
     """A table whose changes are only appended, and folded to one row per key when it is read.
 
     Attributes:
-        fold: reduces the rows of each key to one. Folding in stages must give the same result.
-        max_writes: after so many appends, the table is replaced by its folded rows.
+        fold: reduces the rows of each key to one, and must give the same result in stages. It is
+            not needed if no key is ever added twice.
+        max_writes: after so many appends to a partition, it is replaced by its folded rows.
     """
 
     name: str
-    fold: Callable[[DataFrame], DataFrame]
+    fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
     layout: Layout = UNDIVIDED
     max_writes: int = 32
 
@@ -43,9 +44,11 @@ class RunningTable:
 
     def add(self, draft: Draft, changes: DataFrame) -> DataFrame:
         """Record one batch's ``changes``, and return them as stored, to be read again cheaply."""
-        if draft.write_count(self.name) >= self.max_writes:
-            recorded = draft.read(self.name)
-            draft.replace(self.name, self.fold(recorded).select(*recorded.columns), self.layout)
+        writes = draft.writes_per_partition(self.name)
+        if crowded := {partition for partition in writes if writes[partition] >= self.max_writes}:
+            recorded = draft.read(self.name, crowded)
+            folded = self.fold(recorded).select(*recorded.columns)
+            draft.replace(self.name, folded, self.layout, crowded)
         numbered = changes.withColumn(_COMMIT, F.lit(draft.number).cast("bigint"))
         return draft.append(self.name, numbered, self.layout).drop(_COMMIT)
 

@@ -30,11 +30,11 @@ from ballotstar.plans.corrections import BY_YEAR
 from ballotstar.plans.rollups import coalition_of_party
 from ballotstar.sources.scratch import checkpoint, stage
 from ballotstar.sources.store import Draft
-from ballotstar.streaming.job import CommittingJob
+from ballotstar.streaming.job import StreamJob
 from ballotstar.streaming.running import RunningTable
 
 
-class VoteTotals(CommittingJob):
+class VoteTotals(StreamJob):
     """Rows, unreadable rows and votes per race and ballot number, from a stream of votes.
 
     Spark keeps the sums as state, and after each batch those that changed are stored.
@@ -61,7 +61,7 @@ class VoteTotals(CommittingJob):
         return self.table.read(self.store.current())
 
 
-class HourlyProgress(CommittingJob):
+class HourlyProgress(StreamJob):
     """Rows, sections and votes per state and hour of their stamp, from a stream of votes.
 
     Distinct sections do not add up over batches. So the sections already counted in each hour are
@@ -70,7 +70,7 @@ class HourlyProgress(CommittingJob):
 
     key = (YEAR, ROUND, STATE, "hour_start")
     table = RunningTable.of_sums("hourly_progress", key)
-    counted = RunningTable("counted_sections", lambda rows: rows, BY_YEAR)
+    counted = RunningTable("counted_sections", layout=BY_YEAR)
 
     def prepare(self, votes: DataFrame) -> DataFrame:
         # Cutting the text keeps the session's time zone and its daylight saving out of it.
@@ -98,7 +98,7 @@ class HourlyProgress(CommittingJob):
         return self.table.read(self.store.current())
 
 
-class CoalitionTotals(CommittingJob):
+class CoalitionTotals(StreamJob):
     """Valid votes per race, state and coalition, from a stream of votes and fixed tickets.
 
     A batch is summed per party before it meets the tickets. A join on the stream itself would

@@ -1,6 +1,7 @@
 """Every query that SQL can state returns exactly what its statement does, odd rows included."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,17 +16,31 @@ STATED = [name for name in QUERIES if name in definition_files()]
 UNSCALABLE_NODES = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_returns_what_its_statement_says(spark, rough_dir, name):
-    result = QUERIES[name](spark, rough_dir)
+def compare_with_statement(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
     plan = plan_of(result)
     assert not UNSCALABLE_NODES.search(plan)
     assert "Exchange SinglePartition" not in plan
-    expected = run_sql(rough_dir, definition(name))
+    expected = run_sql(data_dir, definition(name))
     assert expected.num_rows > 0
     assert_same_table(result, expected)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, rough_dir):
+    """The selected comparisons, run side by side, since each mostly waits for Spark to plan."""
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(compare_with_statement, spark, rough_dir, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_returns_what_its_statement_says(comparisons, name):
+    comparisons[name].result()
+
+
 def test_a_statement_is_preceded_by_all_that_it_uses():
     tables = re.findall(r"^(?:WITH )?(\w+) AS \($", definition("valid_votes"), re.MULTILINE)
     assert tables == ["counted_votes", "valid_votes"]

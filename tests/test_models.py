@@ -61,6 +61,13 @@ def test_the_forecast_beats_repeating_the_last_result(spark, data_root):
     assert errors["predicted_share"] < 0.9 * errors["previous_share"]
 
 
+def test_a_by_election_does_not_hide_the_next_regular_result(spark):
+    results = [(2010, 11, 1), (2010, 12, 1), (2011, 11, 1), (2014, 11, 3), (2014, 13, 1)]
+    cast = [vote(office=6, year=year, ballot=party, count=n) for year, party, n in results]
+    found = forecast.forecast_shares(frame(spark, VOTES, cast)).drop(MUNICIPALITY)
+    assert rows_of(found) == [("11", 0.5, 0.75, 0.5), ("12", 0.5, 0.0, 0.5)]
+
+
 def test_the_year_to_be_forecast_does_not_affect_the_forecast(spark, rough_dir):
     votes = VOTES.read(spark, rough_dir)
     levelled = F.when((F.col(YEAR) >= "2014") & F.col(COUNT).rlike(r"\A[1-9]\d*\z"), "1")

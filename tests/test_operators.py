@@ -139,7 +139,7 @@ def edit_distance(a: str, b: str) -> int:
     return above[-1]
 
 
-@pytest.mark.parametrize("pieces", [2, 4, 6])
+@pytest.mark.parametrize("pieces", [2, 3, 4, 8])
 def test_no_pair_within_two_edits_is_missed(spark, pieces):
     chance = random.Random(pieces)
     texts = set()
@@ -155,7 +155,7 @@ def test_no_pair_within_two_edits_is_missed(spark, pieces):
     distances = {frozenset(pair): edit_distance(*pair) for pair in combinations(texts, 2)}
     rows = table_of(spark, "block int, text string", [(1, text) for text in texts] + [(2, "a")])
 
-    found = within_two_edits(rows, ["block"], "text", pieces).collect()
+    found = within_two_edits(rows, ["block"], "text", {1: 5, 10: pieces, 10_000: 6}).collect()
     expected = {pair: distance for pair, distance in distances.items() if distance <= 2}
     assert len(found) == len(expected)
     assert {frozenset((a, b)): distance for _, a, b, distance in found} == expected

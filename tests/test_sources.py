@@ -98,7 +98,7 @@ def test_appending_keeps_repeats_and_earlier_files_and_checks_columns(spark, tmp
 )
 def test_any_text_survives_a_round_trip(spark, tmp_path, text):
     chance = random.Random(4)
-    pieces = ['"', "'", ",", ";", "\n", "\r", "\r\n", " ", "\t", "\\", "#", "NA", "É", "\ufeff"]
+    pieces = [*"\"',;\n\r \t\\#É\ufeff\0", "\r\n", "NA"]
 
     def value():
         return chance.choice([None, *("".join(chance.choices(pieces, k=n)) for n in range(5))])

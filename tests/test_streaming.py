@@ -152,7 +152,7 @@ def test_folding_a_running_table_on_the_way_keeps_its_content(spark, kind, expec
     for value in (4, 3, 2, 1):
         with store.commit() as draft:
             table.add(draft, table_of(spark, "n bigint, key int", [(value, None), (value, value)]))
-    assert store.current().write_count("t") == 2
+    assert len(store.current().paths("t")) == 2
     current = rows_of(table.read(store.current()), "key", "n")
     assert current == [(None, expected), (1, 1), (2, 2), (3, 3), (4, 4)]
 
