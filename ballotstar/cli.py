@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ballotstar.model import RegionalLevel
 from ballotstar.plans.candidacy_star import ELECTION_STAR, StarFolder, election_star
 from ballotstar.plans.exchange import publish_star
+from ballotstar.plans.extracts import refresh
 from ballotstar.plans.incremental import ResumableBuild, add_election_year
 from ballotstar.plans.scans import request_listings, request_votes
 from ballotstar.queries import all_queries
@@ -64,6 +65,12 @@ def request(args: argparse.Namespace) -> None:
         _deliver(request_listings(rows, args.year, args.office, **wanted), args)
 
 
+def load(args: argparse.Namespace) -> None:
+    """Load raw CSV responses into a store that the other commands take as their input."""
+    spark = build_session()
+    _print_tables(refresh(Store(spark, args.output), EXTRACTS.read(spark, args.input)))
+
+
 def build_star(args: argparse.Namespace) -> None:
     """Build the election star and export it as gzip CSV."""
     spark = build_session()
@@ -172,6 +179,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--filter", type=_column_and_value, action="append", default=[])
     options.add_argument("--columns", nargs="+")
 
+    command("load", load, tables, output)
+
     options = command("build-star", build_star, tables, output)
     options.add_argument("--resumable", action="store_true", help="continue where a run stopped")
 

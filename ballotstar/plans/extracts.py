@@ -5,6 +5,7 @@ cut short, or order its columns differently. Whatever cannot be trusted goes to
 under its ``extract_id``, in the same commit as the accepted records.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,11 +22,11 @@ from ballotstar.model import (
     VOTE_COLUMNS,
     YEAR,
 )
-from ballotstar.operators.concurrency import run_concurrently
+from ballotstar.operators.concurrency import map_concurrently, run_concurrently
 from ballotstar.operators.joins import join_on
 from ballotstar.operators.relational import first_per_key, last_per_key, union_all
 from ballotstar.sources.bodies import header_names, inspect_records, split_records
-from ballotstar.sources.scratch import checkpoint
+from ballotstar.sources.scratch import checkpoint, stage
 from ballotstar.sources.store import Draft, Layout, Snapshot, Store
 from ballotstar.sources.tables import EXTRACTS
 
@@ -143,10 +144,10 @@ def apply_responses(draft: Draft, feed: Feed, extracts: DataFrame) -> None:
     )
 
 
-def refresh(store: Store, feed: Feed, extracts: DataFrame) -> Snapshot:
-    """``apply_responses`` in a commit of its own."""
+def refresh(store: Store, extracts: DataFrame, feeds: Sequence[Feed] = FEEDS) -> Snapshot:
+    """``apply_responses`` for ``feeds`` in one commit. The store can then be other jobs' input."""
     with store.commit() as draft:
-        apply_responses(draft, feed, extracts)
+        map_concurrently(store.spark, lambda feed: apply_responses(draft, feed, extracts), feeds)
     return draft
 
 
@@ -233,8 +234,9 @@ def refresh_coalition_extracts(
     """Store each coalition request's first response, then let the refetches replace them."""
     responses = COALITION_FEED.responses(EXTRACTS.read(spark, data_dir))
     firsts = first_per_key(responses.select(*REQUEST, *ARRIVAL), REQUEST, ARRIVAL)
-    firsts = checkpoint(firsts.select(EXTRACT_ID))
+    firsts = firsts.select(EXTRACT_ID, F.lit(True).alias("first"))
+    responses = stage(responses.join(firsts, EXTRACT_ID, "left"))
     store = Store(spark, output_dir)
-    refresh(store, COALITION_FEED, responses.join(firsts, EXTRACT_ID, "semi"))
-    refresh(store, COALITION_FEED, responses.join(firsts, EXTRACT_ID, "anti"))
+    for batch in (F.isnotnull("first"), F.isnull("first")):
+        refresh(store, responses.where(batch), [COALITION_FEED])
     return store.read(COALITION_FEED.table).drop(*REQUEST)

@@ -3,9 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from ballotstar import model
+from ballotstar.sources.files import Folder
+from ballotstar.sources.formats import GZIP_CSV, PARQUET
+from ballotstar.sources.store import Store
 
 
 def text_fields(*columns: str) -> list[StructField]:
@@ -15,7 +19,7 @@ def text_fields(*columns: str) -> list[StructField]:
 
 @dataclass(frozen=True)
 class SourceTable:
-    """A Parquet table with a declared schema.
+    """An input table with a declared schema.
 
     Declaring it saves the job that would infer it, keeps partition columns such as the year as
     text, and lets a source without the stamp columns be read like one that has them.
@@ -25,9 +29,31 @@ class SourceTable:
     schema: StructType
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The file or folder ``<name>.parquet`` in ``data_dir``."""
-        rows = spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
-        return rows.select(*self.schema.names)
+        """The table in ``data_dir``, with exactly the declared columns.
+
+        It is looked for as a file or folder ``<name>.parquet``, then ``<name>.csv`` or
+        ``<name>.csv.gz``, and last as a table that a job has loaded into a store there.
+        """
+        folder = Folder(spark, data_dir)
+        if folder.has(f"{self.name}.parquet"):
+            path = f"{folder.path}/{self.name}.parquet"
+            return self._as_declared(PARQUET.read(spark, [path], self.schema))
+        for file_name in (f"{self.name}.csv", f"{self.name}.csv.gz"):
+            if folder.has(file_name):
+                return self._as_declared(GZIP_CSV.read(spark, [f"{folder.path}/{file_name}"]))
+        stored = Store(spark, data_dir).current()
+        if self.name not in stored:
+            raise FileNotFoundError(f"{folder.path} holds no table {self.name!r}")
+        return self._as_declared(stored.read(self.name))
+
+    def _as_declared(self, rows: DataFrame) -> DataFrame:
+        if rows.schema == self.schema:
+            return rows
+        absent = set(self.schema.names).difference(column.lower() for column in rows.columns)
+        if required := sorted(absent.difference(model.STAMP)):
+            raise ValueError(f"{self.name} lacks the columns {required}")
+        rows = rows.select("*", *(F.lit(None).alias(name) for name in absent))
+        return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema))
 
     def stream(
         self, spark: SparkSession, landing_dir: str, files_per_batch: int | None = None

@@ -6,10 +6,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from ballotstar.model import BALLOT, COUNT, YEAR
+from ballotstar.cli import main
+from ballotstar.model import BALLOT, COUNT, TOTAL, VOTER_ID, YEAR
 from ballotstar.plans.corrections import CURRENT_COUNTS, UNKEYED_VOTES, merge_corrections
 from ballotstar.plans.extracts import VOTE_FEED, check_responses, ingest, refresh
 from ballotstar.plans.people import consolidate_stored_people, upsert_people_stable_ids
+from ballotstar.plans.totals import candidate_vote_totals
 from ballotstar.quality.intake import QUARANTINED_VOTES, SOUND_VOTES, screen_votes
 from ballotstar.sources.bodies import split_records
 from ballotstar.sources.formats import MISSING_TOKENS
@@ -107,7 +109,7 @@ def test_a_refetch_replaces_only_its_own_request(spark):
     store = Store(spark)
 
     def load(*extracts):
-        stored = refresh(store, VOTE_FEED, frame(spark, EXTRACTS, list(extracts)))
+        stored = refresh(store, frame(spark, EXTRACTS, list(extracts)), [VOTE_FEED])
         return rows_of(stored.read(VOTE_FEED.table), "extract_id", COUNT)
 
     first = response(1, HEADER + "2014,1\n2014,1\n1,2,3", minute=5)
@@ -124,6 +126,21 @@ def test_a_refetch_replaces_only_its_own_request(spark):
     assert rows_of(store.read(VOTE_FEED.quarantine_table), "extract_id") == [(1,), (5,)]
 
 
+def test_loaded_responses_are_the_input_of_other_jobs(spark, tmp_path):
+    def as_csv(*rows):
+        return "\n".join([",".join(rows[0]).upper(), *(",".join(row.values()) for row in rows)])
+
+    extracts = [
+        response(1, as_csv(vote(count=1))),
+        response(2, as_csv(vote(count=30), vote(count="12.0")), minute=1),
+        response(3, as_csv(candidate(voter=7)), source="candidatos"),
+    ]
+    raw_dir, loaded_dir = write_tables(tmp_path, (EXTRACTS, extracts)), f"{tmp_path}/loaded"
+    main(["load", "--input", raw_dir, "--output", loaded_dir])
+    totals = candidate_vote_totals(spark, loaded_dir)
+    assert rows_of(totals, VOTER_ID, TOTAL) == [("000000000007", 42)]
+
+
 @pytest.mark.parametrize("order", [(0, 1, 1), (1, 0)])
 def test_the_latest_recount_wins_whenever_it_arrives(spark, order):
     batches = [

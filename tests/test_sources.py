@@ -30,6 +30,19 @@ def test_a_source_may_be_partitioned_and_lack_its_stamp(spark, tmp_path):
     assert read.first().asDict() == vote(office="03", date=None, time=None)
 
 
+def test_a_source_may_be_csv_with_its_columns_in_any_case_and_order(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        VOTES.read(spark, str(tmp_path))
+    names, values = zip(*sorted(vote(town="00100", uf="NA").items()))
+    text = f"{','.join(names).upper()}\r\n{','.join(values)}\r\n"
+    (tmp_path / "votes.csv.gz").write_bytes(gzip.compress(text.encode()))
+    assert VOTES.read(spark, str(tmp_path)).first().asDict() == vote(town="00100", uf=None)
+
+    (tmp_path / "votes.csv").write_text("ano_eleicao\n2014\n")
+    with pytest.raises(ValueError, match="qtde_votos"):
+        VOTES.read(spark, str(tmp_path))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
