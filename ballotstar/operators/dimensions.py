@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotstar.operators.joins import join_on
+from ballotstar.operators.joins import join_on, look_up
 from ballotstar.operators.ordering import number_rows
 from ballotstar.operators.relational import (
     drop_null_keys,
@@ -165,7 +165,7 @@ def attach_member(rows: DataFrame, table: DataFrame, dimension: Dimension) -> Da
     rows = rows.drop(dimension.foreign_key)
     table = rename(table, {ID: dimension.foreign_key})
     added = table.select(*dimension.key, *other_columns(table, rows.columns))
-    return join_on(rows, key_lookup(added, dimension), dimension.key, nulls_match=True)
+    return look_up(rows, key_lookup(added, dimension), dimension.key)
 
 
 def derive_fact(source: DataFrame, star: Star, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -179,7 +179,7 @@ def derive_fact(source: DataFrame, star: Star, tables: Mapping[str, DataFrame])
         ids_by_key[dimension.key].append(drop_null_keys(ids, dimension.key, dimension.nullable))
     facts = source.select(*star.fact_inputs)
     for key, ids in ids_by_key.items():
-        facts = join_on(facts, greatest_per_key(union_all(ids), key), key, nulls_match=True)
+        facts = look_up(facts, greatest_per_key(union_all(ids), key), key, keys_of=source)
     found = [f"_id_{index}" for index in range(len(star.dimensions))]
     return facts.select(*found, *star.measures).toDF(*star.fact_columns)
 

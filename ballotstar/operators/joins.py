@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from ballotstar.functions.conditions import all_of, present
 from ballotstar.operators.relational import other_columns
 
+# A key with this share of the rows is salted, which bounds the number of such keys by 200.
+HOT_SHARE = 0.005
+SALTS = 256
+
 
 def join_on(
     left: DataFrame,
@@ -46,6 +50,35 @@ def join_on(
     return joined.drop(*right_keys.values())
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], keys_of: DataFrame | None = None
+) -> DataFrame:
+    """Left-join raw ``rows`` to a ``table`` with one row per key, null being a key like any other.
+
+    A table within Spark's broadcast threshold is simply joined. Beyond it, the frequent keys are
+    found first and salted: their rows are dealt over many tasks, each with a copy of the match.
+    Adaptive execution goes by compressed bytes, and can overlook a hot key whose rows are alike.
+
+    Args:
+        keys_of: a table with the same keys as ``rows`` that is cheaper to scan.
+    """
+    if _will_be_broadcast(table):
+        return join_on(rows, table, keys, nulls_match=True)
+    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    hashes = (rows if keys_of is None else keys_of).select(key_hash.alias("key"))
+    is_hot = key_hash.isin(hashes.freqItems(["key"], HOT_SHARE).first()[0])
+    # Unlike a random salt, the task's number stays the same when a lost task is run again.
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0))
+    all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
+    copies = table.withColumn("_salt", all_salts)
+    return join_on(salted, copies, [*keys, "_salt"], nulls_match=True).drop("_salt")
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def split_left_join(
     left: DataFrame,
     right: DataFrame,

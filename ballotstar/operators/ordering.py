@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ballotstar.operators.joins import join_on
 from ballotstar.operators.relational import other_columns
-from ballotstar.sources.scratch import checkpoint
+from ballotstar.sources.scratch import checkpoint, stage
 
 
 def number_rows(
@@ -52,7 +52,8 @@ def rank_in_groups(
         (earlier - F.col("first") + 1).alias("_shift"),
         F.sum("size").over(whole_group).alias("group_size"),
     )
-    return join_on(ranges, shifts, [*group, "_range"], nulls_match=True).select(
+    # Once the shifts are written Spark knows their size, and spares the rows a shuffle if it can.
+    return join_on(ranges, stage(shifts), [*group, "_range"], nulls_match=True).select(
         *rows.columns, (F.col("_offset") + F.col("_shift")).alias("position"), "group_size"
     )
 

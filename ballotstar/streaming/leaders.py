@@ -14,6 +14,7 @@ from ballotstar.plans.corrections import (
     latest_counts,
     reported_counts,
 )
+from ballotstar.sources.scratch import checkpoint
 from ballotstar.sources.store import Draft
 from ballotstar.streaming.job import StreamJob
 from ballotstar.streaming.running import RunningTable
@@ -43,7 +44,7 @@ class RaceLeaders(StreamJob):
         if self.counts.name in before:
             stored = self.counts.changes(before, BY_YEAR.partitions_of(reports))
             sections = reports.select(*_RACE_SECTION).distinct()
-            stored = join_on(stored, sections, _RACE_SECTION, "semi")
+            stored = checkpoint(join_on(stored, sections, _RACE_SECTION, "semi"))
             history = history.unionByName(stored.withColumn("stored", F.lit(True)))
         races = self.totals.add(draft, _gains(history)).select(*RACE).distinct()
         self.leaders.add(draft, _top_two(join_on(self.totals.read(draft), races, RACE, "semi")))

@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether they hold up on a cluster."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,12 +34,25 @@ def hot_rows(spark, many_tasks, configure):
     return spark.range(30_000).select(key.alias("key"), F.xxhash64("id").alias("amount"))
 
 
-def test_a_hot_natural_key_is_split_between_tasks(spark, hot_rows):
-    star = Star("facts", [Dimension("things", ["key"], "thing_id")], measures=["amount"])
+@pytest.mark.parametrize("hot_key", ["7", None])
+def test_a_hot_natural_key_is_salted_over_several_tasks(spark, configure, many_tasks, hot_key):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise((F.col("id") % 1000).cast("string"))
+    source = spark.range(30_000, numPartitions=16).select(key.alias("key"))
     things = spark.range(1000).withColumn("key", F.col("id").cast("string"))
-    facts = derive_fact(hot_rows, star, {"things": things})
-    assert len(facts.collect()) == 30_000
-    assert "skew=true" in plan_of(facts)
+    star = Star("facts", [Dimension("things", ["key"], "thing_id")], measures=["key"])
+
+    facts = derive_fact(source, star, {"things": things}).select("*", F.spark_partition_id())
+    rows = facts.collect()
+    assert len(rows) == 30_000
+    assert all(thing_id == (key and int(key)) for thing_id, key, _ in rows)
+    assert max(Counter(task for *_, task in rows).values()) < 5_000
+
+
+def test_a_hot_key_is_split_even_against_a_grouped_side(hot_rows):
+    joined = join_on(hot_rows, hot_rows.groupBy("key").count(), ["key"])
+    assert len(joined.collect()) == 30_000
+    assert "skew=true" in plan_of(joined)
 
 
 def test_a_hot_key_on_the_optional_side_is_split_too(spark, hot_rows):
