@@ -21,6 +21,7 @@ from ballotstar.model import (
     Office,
 )
 from ballotstar.operators.ordering import rank_in_groups
+from ballotstar.operators.relational import group_by_hashed
 from ballotstar.sources.store import Store
 from ballotstar.sources.tables import CANDIDATES, VOTES
 
@@ -112,9 +113,9 @@ def quick_count(votes: DataFrame, one_in: int = 10) -> DataFrame:
     The sample is the sections whose code has the least SHA-256, so anyone can draw it again.
     """
     election, stratum = [YEAR, ROUND], [YEAR, ROUND, STATE]
+    cells = valid_votes(votes.where(for_offices(Office.PRESIDENT)), [*stratum, *SECTION, BALLOT])
     sections = (
-        valid_votes(votes.where(for_offices(Office.PRESIDENT)), [*stratum, *SECTION, BALLOT])
-        .groupBy(*stratum, *SECTION)
+        group_by_hashed(cells, [*stratum, *SECTION])
         .agg(F.collect_list(F.struct(BALLOT, "votes")).alias("results"))
         .withColumn("lot", F.sha2(F.concat_ws("|", *SECTION), 256))
     )

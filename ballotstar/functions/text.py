@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,9 +43,9 @@ def fold_name(name: Column | str) -> Column:
     """A name without accents, case or stray white space, for comparing spellings."""
 
     # Unicode normalization is the one step that Spark has no expression for.
-    @F.pandas_udf("string")
-    def decompose(names):
-        return names.astype("string").str.normalize("NFD")
+    @F.arrow_udf("string")
+    def decompose(names: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(names, "NFD")
 
     unaccented = F.regexp_replace(decompose(name), r"\p{M}+", "")
     return F.trim(F.regexp_replace(F.upper(unaccented), r"[ \t\r\n]+", " "))

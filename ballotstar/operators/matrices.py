@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotstar.functions.arrays import array_sum, computed_once
+from ballotstar.operators.relational import group_by_hashed
 
 # The block functions travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,12 +33,13 @@ def to_vectors(
     A vector is an array of the non-zero ``(feature, value)`` entries. The rows are spread
     by range, so that a small group stays in one task while a large one spans many.
     """
-    vectors = [
-        F.collect_list(F.when(F.col(value) != 0, entry(F.col(feature), F.col(value))))
-        for value in values.values()
-    ]
+    entries = {
+        name: F.when(F.col(value) != 0, entry(F.col(feature), F.col(value)))
+        for name, value in values.items()
+    }
+    vectors = [F.collect_list(non_zero).alias(name) for name, non_zero in entries.items()]
     keys = [*group, *observation]
-    return cells.repartitionByRange(*keys).groupBy(*keys).agg(*vectors).toDF(*keys, *values)
+    return group_by_hashed(cells.repartitionByRange(*keys), keys).agg(*vectors).drop("_hash")
 
 
 def entry(feature: Column, value: Column) -> Column:

@@ -88,7 +88,7 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ())
 
 
 def group_by_hashed(rows: DataFrame, key: Sequence[str]) -> GroupedData:
-    """``groupBy`` for aggregates of text or structs, which Spark runs by sorting on the keys.
+    """``groupBy`` for aggregates of text, structs or lists, which Spark runs by sorting on keys.
 
     With the keys' ``_hash`` in front, one integer comparison mostly decides the order.
     """

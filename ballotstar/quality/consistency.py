@@ -19,6 +19,7 @@ from ballotstar.model import (
     YEAR,
 )
 from ballotstar.operators.joins import join_on
+from ballotstar.operators.relational import group_by_hashed
 from ballotstar.plans.rollups import sum_votes
 from ballotstar.sources.tables import CANDIDATES, COALITIONS, VOTES
 
@@ -101,8 +102,7 @@ def unequal_turnouts(votes: DataFrame) -> DataFrame:
     turnouts = sum_votes(votes.where(present(*poll)), [*poll, OFFICE])
     turnout = F.col(COUNT)
     return (
-        # The aggregate sorts by its keys, which is quickest with the most varied one first.
-        turnouts.groupBy(*SECTION, YEAR, ROUND)
+        group_by_hashed(turnouts, poll)
         .agg(
             F.count("*").alias("offices"),
             F.min(F.struct(turnout, OFFICE))[OFFICE].alias("low_office"),

@@ -19,6 +19,7 @@ from ballotstar.model import (
 )
 from ballotstar.operators.joins import join_on
 from ballotstar.operators.ordering import exact_median
+from ballotstar.operators.relational import group_by_hashed
 from ballotstar.sources.scratch import checkpoint
 from ballotstar.sources.tables import VOTES
 
@@ -61,7 +62,7 @@ def outlying_sections(votes: DataFrame, large_town: int = 2_000) -> DataFrame:
 
 def _section_results(votes: DataFrame) -> DataFrame:
     cells = valid_votes(votes.where(for_offices(*MAJORITY_OFFICES)), [*RACE, *SECTION, BALLOT])
-    return cells.groupBy(*SECTION, *RACE).agg(
+    return group_by_hashed(cells, [*RACE, *SECTION]).agg(
         F.sum("votes").alias("total"),
         F.map_from_entries(F.collect_list(F.struct(BALLOT, "votes"))).alias("results"),
     )
