@@ -12,6 +12,7 @@ from ballotstar.plans.exchange import publish_star
 from ballotstar.plans.extracts import refresh
 from ballotstar.plans.incremental import ResumableBuild, add_election_year
 from ballotstar.plans.scans import request_listings, request_votes
+from ballotstar.plans.warehouse import audit_star
 from ballotstar.queries import all_queries
 from ballotstar.session import build_session
 from ballotstar.sources.databases import CatalogDatabase, JdbcDatabase
@@ -88,6 +89,15 @@ def add_year(args: argparse.Namespace) -> None:
     _print_tables(folder.export())
 
 
+def audit(args: argparse.Namespace) -> None:
+    """Check a stored star's ids and foreign keys, and fail if they are not sound."""
+    stored = StarFolder(build_session(), args.star).store.current()
+    findings = audit_star(stored, ELECTION_STAR).orderBy("dimension").toPandas()
+    print(findings.to_string(index=False))
+    if findings["orphan_facts"].any() or not findings["dense"].all():
+        raise SystemExit(f"the star in {args.star} is damaged")
+
+
 def publish(args: argparse.Namespace) -> None:
     """Load a star's existing export into a database, replacing what its tables hold."""
     spark = build_session()
@@ -186,6 +196,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command("add-year", add_year, tables, output).add_argument("year")
 
+    command("audit", audit).add_argument("star", help="the output folder of build-star")
+
     options = command("publish", publish)
     options.add_argument("star", help="the output folder of build-star")
     options.add_argument("--with-fact", action="store_true", help="publish the fact table too")

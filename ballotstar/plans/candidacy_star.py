@@ -1,7 +1,6 @@
 """The election star: one fact per candidacy and round, with its attributes, person and total.
 
-Each job here takes an ``output_dir``; without one, it works in the cluster's shared folder. The
-Parquet tables go to ``<output_dir>/tables`` and the CSV export to ``<output_dir>/export``.
+A job that is given no ``output_dir`` works in the cluster's shared folder.
 """
 
 from collections.abc import Sequence
@@ -31,7 +30,7 @@ from ballotstar.operators.dimensions import ID, Dimension, Star, derive_dimensio
 from ballotstar.operators.relational import union_all
 from ballotstar.plans.exchange import export_tables, open_export, publish_star
 from ballotstar.plans.totals import total_candidacies
-from ballotstar.plans.warehouse import read_star, refresh_dimensions, store_star
+from ballotstar.plans.warehouse import audit_star, read_star, refresh_dimensions, store_star
 from ballotstar.sources.databases import CatalogDatabase
 from ballotstar.sources.scratch import new_folder, stage
 from ballotstar.sources.store import Snapshot, Store
@@ -79,7 +78,7 @@ LOSSLESS_STAR = Star(
 
 
 class StarFolder:
-    """Where one star lives: its Parquet tables and their CSV export."""
+    """Where one star lives: its Parquet tables in ``tables``, and their CSV in ``export``."""
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         output_dir = output_dir or new_folder(spark, "star")
@@ -108,10 +107,14 @@ def star_source(
     return total_candidacies(votes.where(wanted), candidates.where(wanted), keep_nulls)
 
 
+def _build(store: Store, data_dir: str) -> Snapshot:
+    return store_star(store, ELECTION_STAR, stage(star_source(store.spark, data_dir)))
+
+
 def election_star(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build, store and export the star of all general elections, and return its facts."""
     folder = StarFolder(spark, output_dir)
-    built = store_star(folder.store, ELECTION_STAR, stage(star_source(spark, data_dir)))
+    built = _build(folder.store, data_dir)
     folder.export()
     return built.read(ELECTION_STAR.fact)
 
@@ -193,5 +196,9 @@ def votes_per_person(star: Snapshot) -> DataFrame:
 
 def star_votes_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star and ask it for each person's votes over all general elections."""
-    source = stage(star_source(spark, data_dir))
-    return votes_per_person(store_star(Store(spark), ELECTION_STAR, source))
+    return votes_per_person(_build(Store(spark), data_dir))
+
+
+def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star and check that its ids are dense and that every fact finds its members."""
+    return audit_star(_build(Store(spark), data_dir), ELECTION_STAR)

@@ -16,7 +16,7 @@ from ballotstar.plans.candidacy_star import (
     StarFolder,
     star_source,
 )
-from ballotstar.plans.warehouse import KEY_MOVES, merge_into_star, store_star
+from ballotstar.plans.warehouse import KEY_MOVES, key_uses, merge_into_star, store_star
 from ballotstar.sources.scratch import new_folder, stage
 from ballotstar.sources.store import Snapshot, Store
 
@@ -35,13 +35,7 @@ def add_election_year(store: Store, data_dir: str, year: int | str) -> Snapshot:
 
 def report_key_moves(merged: Snapshot, star: Star) -> DataFrame:
     """Every member's id after and before the last merge, and how many facts now point to it."""
-    foreign_keys = [F.col(each.foreign_key).alias(each.name) for each in star.dimensions]
-    uses = (
-        merged.read(star.fact)
-        .unpivot([], foreign_keys, "dimension", ID)
-        .groupBy("dimension", ID)
-        .agg(F.count("*").alias("facts"))
-    )
+    uses = key_uses(merged, star).groupBy("dimension", ID).agg(F.count("*").alias("facts"))
     moves = merged.read(KEY_MOVES).join(uses, ["dimension", ID], "left")
     return moves.select("dimension", ID, PREVIOUS_ID, F.zeroifnull("facts").alias("facts"))
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ballotstar.functions.numbers import sum_where
 from ballotstar.operators.concurrency import map_concurrently
 from ballotstar.operators.dimensions import (
     ID,
@@ -39,6 +40,7 @@ def store_star(store: Store, star: Star, source: DataFrame) -> Snapshot:
     with store.commit() as draft:
         _write_dimensions(draft, star.dimensions, source, overwrite=True)
         _write_fact(draft, star, source)
+        draft.drop(KEY_MOVES)
     return draft
 
 
@@ -93,6 +95,42 @@ def merge_into_star(
     return draft
 
 
+def key_uses(snapshot: Snapshot, star: Star) -> DataFrame:
+    """The ``dimension`` and ``id`` of every foreign key of every stored fact."""
+    foreign_keys = [F.col(each.foreign_key).alias(each.name) for each in star.dimensions]
+    return snapshot.read(star.fact).unpivot([], foreign_keys, "dimension", ID)
+
+
+def audit_star(snapshot: Snapshot, star: Star) -> DataFrame:
+    """Per dimension of a stored star: whether its ids are 1 to N, and how the facts use them.
+
+    In a sound star the ids are ``dense`` and there are no ``orphan_facts``. A member is unused if
+    another with the same natural key has a greater id, and a fact is unkeyed if it has no member.
+    """
+    ids = [
+        snapshot.read(each.name).select(F.lit(each.name).alias("dimension"), ID)
+        for each in star.dimensions
+    ]
+    members, facts = F.col("members"), F.col("facts")
+    own_id = F.when(members > 0, F.col(ID))
+    dense = F.every((members == 0) | ((members == 1) & (F.zeroifnull(ID) > 0))) & (
+        F.zeroifnull(F.max(own_id)) == F.sum(members)
+    )
+    return (
+        union_all([key_uses(snapshot, star).withColumn("is_fact", F.lit(True)), *ids])
+        .groupBy("dimension", ID)
+        .agg(F.count_if(F.isnull("is_fact")).alias("members"), F.count("is_fact").alias("facts"))
+        .groupBy("dimension")
+        .agg(
+            dense.alias("dense"),
+            F.sum(members).alias("members"),
+            sum_where(facts == 0, "members").alias("unused_members"),
+            sum_where(F.isnull(ID), "facts").alias("unkeyed_facts"),
+            sum_where(F.isnotnull(ID) & (members == 0), "facts").alias("orphan_facts"),
+        )
+    )
+
+
 def _write_dimensions(
     draft: Draft, dimensions: Sequence[Dimension], source: DataFrame, overwrite: bool
 ) -> dict[str, DataFrame]:

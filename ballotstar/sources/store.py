@@ -117,6 +117,10 @@ class Draft(Snapshot):
         added = [path for path in self.paths(table) if path not in earlier]
         return self.store.file_format.read(self.store.spark, added, rows.schema)
 
+    def drop(self, table: str) -> None:
+        """Leave ``table`` out of this commit, if there is one. Its files stay."""
+        self.tables.pop(table, None)
+
     def _write(self, table: str, rows: DataFrame, layout: Layout, kept: dict) -> None:
         if any(kept.values()):
             stored = StructType.fromJson(self.tables[table]["schema"]).simpleString()

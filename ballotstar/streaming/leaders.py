@@ -30,7 +30,7 @@ class RaceLeaders(StreamJob):
     """
 
     counts = RunningTable("section_counts", latest_counts, BY_YEAR)
-    totals = RunningTable.of_sums("race_totals", RACE_BALLOT)
+    totals = RunningTable.of_sums("race_totals", RACE_BALLOT, BY_YEAR)
     leaders = RunningTable.of_latest("race_leaders", RACE)
 
     def prepare(self, votes: DataFrame) -> DataFrame:
@@ -40,14 +40,16 @@ class RaceLeaders(StreamJob):
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         before = self.store.current()
         reports = self.counts.add(draft, batch)
+        years = BY_YEAR.partitions_of(reports)
         history = reports.withColumn("stored", F.lit(False))
         if self.counts.name in before:
-            stored = self.counts.changes(before, BY_YEAR.partitions_of(reports))
+            stored = self.counts.changes(before, years)
             sections = reports.select(*_RACE_SECTION).distinct()
             stored = checkpoint(join_on(stored, sections, _RACE_SECTION, "semi"))
             history = history.unionByName(stored.withColumn("stored", F.lit(True)))
         races = self.totals.add(draft, _gains(history)).select(*RACE).distinct()
-        self.leaders.add(draft, _top_two(join_on(self.totals.read(draft), races, RACE, "semi")))
+        touched = join_on(self.totals.read(draft, years), races, RACE, "semi")
+        self.leaders.add(draft, _top_two(touched))
 
     def result(self) -> DataFrame:
         return self.leaders.read(self.store.current())

@@ -9,6 +9,7 @@ from ballotstar.model import COUNT, RACE_BALLOT, STATE, TAXPAYER_ID
 from ballotstar.operators.concurrency import run_concurrently
 from ballotstar.operators.joins import join_on
 from ballotstar.operators.relational import union_all
+from ballotstar.plans.corrections import BY_YEAR
 from ballotstar.sources.scratch import checkpoint
 from ballotstar.sources.store import Draft
 from ballotstar.streaming.job import StreamJob
@@ -25,8 +26,8 @@ class VoteCandidateMatches(StreamJob):
     A batch adds its votes times all listings so far, and the earlier votes times its listings.
     """
 
-    votes = RunningTable.of_sums("votes_seen", (*RACE_BALLOT, STATE))
-    listings = RunningTable.of_sums("listings_seen", (*RACE_BALLOT, TAXPAYER_ID))
+    votes = RunningTable.of_sums("votes_seen", (*RACE_BALLOT, STATE), BY_YEAR)
+    listings = RunningTable.of_sums("listings_seen", (*RACE_BALLOT, TAXPAYER_ID), BY_YEAR)
     matches = RunningTable.of_sums("matches", MATCH_KEY)
 
     def prepare(self, votes: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -44,9 +45,10 @@ class VoteCandidateMatches(StreamJob):
             *RACE_BALLOT, TAXPAYER_ID, F.col("rows").alias("listings")
         )
         if self.matches.name in draft:
-            all_listings = new_listings.unionByName(self.listings.changes(draft))
+            years = BY_YEAR.partitions_of(sums)
+            all_listings = new_listings.unionByName(self.listings.changes(draft, years))
             found = _pairs(new_votes, all_listings)
-            found = found.unionByName(_pairs(self.votes.changes(draft), new_listings))
+            found = found.unionByName(_pairs(self.votes.changes(draft, years), new_listings))
         else:
             found = _pairs(new_votes, new_listings)
         run_concurrently(

@@ -28,14 +28,14 @@ class RunningTable:
     max_writes: int = 32
 
     @classmethod
-    def of_sums(cls, name: str, key: Sequence[str]) -> "RunningTable":
+    def of_sums(cls, name: str, key: Sequence[str], layout: Layout = UNDIVIDED) -> "RunningTable":
         """A table whose changes are increments to all its other columns."""
 
         def add_up(rows: DataFrame) -> DataFrame:
             sums = [F.sum(column).alias(column) for column in other_columns(rows, [*key, _COMMIT])]
             return rows.groupBy(*key).agg(*sums, F.max(_COMMIT).alias(_COMMIT))
 
-        return cls(name, add_up)
+        return cls(name, add_up, layout)
 
     @classmethod
     def of_latest(cls, name: str, key: Sequence[str]) -> "RunningTable":
@@ -56,6 +56,6 @@ class RunningTable:
         """The recorded rows as they are, for a reader that does not need them folded."""
         return snapshot.read(self.name, partitions).drop(_COMMIT)
 
-    def read(self, snapshot: Snapshot) -> DataFrame:
-        """The current row of every key."""
-        return self.fold(snapshot.read(self.name)).drop(_COMMIT)
+    def read(self, snapshot: Snapshot, partitions: set[str] | None = None) -> DataFrame:
+        """The current row of every key, or of the keys in the given ``partitions``."""
+        return self.fold(snapshot.read(self.name, partitions)).drop(_COMMIT)

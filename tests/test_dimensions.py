@@ -15,7 +15,7 @@ from ballotstar.operators.dimensions import (
     merge_members,
     upsert_members,
 )
-from ballotstar.plans.warehouse import KEY_MOVES, read_star, refresh_dimension
+from ballotstar.plans.warehouse import KEY_MOVES, audit_star, read_star, refresh_dimension
 from tests.builders import table_of
 from tests.checks import rows_of
 
@@ -132,3 +132,19 @@ def test_merging_into_a_star_equals_building_it_whole(spark):
     for name, table in whole.items():
         assert rows_of(merged.read(name)) == rows_of(table)
     assert rows_of(merged.read(KEY_MOVES).dropna()) == [("days", 2, 1), ("things", 2, 1)]
+    assert KEY_MOVES not in store_star(store, star, old)
+
+
+@pytest.mark.parametrize(
+    ("ids", "findings"),
+    [
+        ([1, 2, 3], (True, 3, 1, 1, 0)),
+        ([1, 3], (False, 2, 1, 1, 2)),
+        ([1, 1, 3], (False, 3, 1, 1, 2)),
+    ],
+)
+def test_an_audit_finds_gaps_repeats_and_orphans(spark, ids, findings):
+    with Store(spark).commit() as draft:
+        draft.replace("things", table_of(spark, STORED, [(n, "k", "x") for n in ids]))
+        draft.replace("facts", table_of(spark, "thing_id bigint", [(1,), (2,), (2,), (None,)]))
+    assert rows_of(audit_star(draft, Star("facts", [THINGS]))) == [("things", *findings)]

@@ -104,6 +104,7 @@ def test_a_rebuilt_star_is_stored_exported_and_published_alike(spark, data_dir,
     assert_is_the_worked_star(folder.store)
     assert_is_the_worked_star(open_export(spark, folder.export_dir))
 
+    main(["audit", str(tmp_path)])
     main(["publish", str(tmp_path), "--database", "worked"])
     assert len(spark.catalog.listTables("worked")) == 3
     main(["publish", str(tmp_path), "--database", "worked", "--with-fact"])
