@@ -32,7 +32,7 @@ def utf8(texts: pa.Array) -> list[bytes]:
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` has words ``bounds[t]:bounds[t + 1]``."""
+    """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` begins with word ``bounds[t]``."""
 
     data: np.ndarray
     starts: np.ndarray
@@ -54,16 +54,19 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
+    def read(self, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """So many bytes of ``data``, but eight at most, from each of ``firsts`` as one number."""
+        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
+        return eights[firsts] & _LOW_BYTES[np.minimum(lengths, 8)]
+
     def fingerprints(self) -> np.ndarray:
         """A hash of all bytes of each word, read eight at a time."""
-        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         lengths = self.ends - self.starts
-        hashes = mix(eights[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+        hashes = mix(self.read(self.starts, lengths))
         long = np.flatnonzero(lengths > 8)
         owner, step = spread((lengths[long] - 1) // 8)
         word, skipped = long[owner], 8 * (step + 1)
-        rest = eights[self.starts[word] + skipped]
-        rest &= _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
+        rest = self.read(self.starts[word] + skipped, lengths[word] - skipped)
         np.add.at(hashes, word, mix(mix(rest) + skipped.view(np.uint64)))
         return mix(hashes + lengths.view(np.uint64) * GOLDEN)
 

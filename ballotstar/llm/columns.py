@@ -1,7 +1,5 @@
 """Column expressions that the corpus operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,15 +32,7 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once per row.
-
-    Catalyst would otherwise inline it into every array function that uses it, and compute it again
-    for each element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def positions(count: Column) -> Column:
     """The numbers from 0 up to, but without, ``count``; none if ``count`` is not positive."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+    none = F.array().cast("array<int>")
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(none)

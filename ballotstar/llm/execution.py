@@ -67,7 +67,7 @@ def group_count(spark: SparkSession, items: int, per_group: int) -> int:
 
 
 def pack(groups: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    """Fixed-width ``records`` as one ``PACKED`` row per group, which spares them a row's overhead."""
+    """Fixed-width ``records`` as one ``PACKED`` row per group, to spare each a row's overhead."""
     order = np.argsort(groups, kind="stable")
     groups, records = groups[order].astype(np.int64), records.take(order)
     firsts = run_starts(groups)

@@ -11,7 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotstar.llm.columns import bind, positions, text_or_empty
+from ballotstar.functions.arrays import computed_once
+from ballotstar.llm.columns import positions, text_or_empty
 from ballotstar.llm.licence_notices import COMMON_NOTICES
 
 # The templates are part of every task's plan, so their size is checked.
@@ -44,7 +45,7 @@ def scan_licences(
         raise ValueError("min_percent must be above 0 and at most 100")
     templates = _templates(docs.sparkSession, notices)
     normalised = docs.select("doc_id", _normalised(text_or_empty()).alias("text"))
-    found = bind(F.col("text"), lambda text: _matches(text, templates, min_percent))
+    found = computed_once(F.col("text"), lambda text: _matches(text, templates, min_percent))
     # Behind a generator, the matches are computed once however often a later step names them.
     scanned = normalised.select("doc_id", F.explode(F.array(found)).alias("matches"))
     best = F.get("matches", 0)
@@ -63,9 +64,10 @@ def _terms(text: Column) -> Column:
 
 def _bigrams(terms: Column) -> Column:
     def pairs(words: Column) -> Column:
-        return F.transform(positions(F.size(words) - 1), lambda i: F.xxhash64(words[i], words[i + 1]))
+        starts = positions(F.size(words) - 1)
+        return F.transform(starts, lambda i: F.xxhash64(words[i], words[i + 1]))
 
-    return bind(terms, pairs)
+    return computed_once(terms, pairs)
 
 
 def _templates(spark: SparkSession, notices: Mapping[str, Sequence[str]]) -> Column:
@@ -90,24 +92,23 @@ def _can_reach(smaller: Column, larger: Column, min_percent: int) -> Column:
 def _matches(text: Column, templates: Column, min_percent: int) -> Column:
     def candidates(held: Column) -> Column:
         def reachable(template: Column) -> Column:
-            wanted = template["bigrams"]
-            common = F.size(F.array_intersect(wanted, held))
-            return _can_reach(F.size(held), F.size(wanted), min_percent) & _can_reach(
-                common, F.size(wanted), min_percent
-            )
+            def enough(bigrams: Column) -> Column:
+                return _can_reach(F.size(bigrams), F.size(template["bigrams"]), min_percent)
+
+            return enough(held) & enough(F.array_intersect(template["bigrams"], held))
 
         return F.filter(templates, reachable)
 
     def search(chosen: Column) -> Column:
+        def in_lines(lines: Column) -> Column:
+            return F.flatten(F.transform(chosen, lambda each: _passages(lines, each, min_percent)))
+
         lines = F.transform(F.split(text, "\n"), _terms)
-        return bind(
-            F.when(F.size(chosen) > 0, lines),
-            lambda terms: F.flatten(F.transform(chosen, lambda t: _passages(terms, t, min_percent))),
-        )
+        return computed_once(F.when(F.size(chosen) > 0, lines), in_lines)
 
     known = F.array_distinct(F.flatten(templates["bigrams"]))
-    chosen = bind(F.array_intersect(known, _bigrams(_terms(text))), candidates)
-    return bind(F.sort_array(bind(chosen, search)), _best_per_line)
+    chosen = computed_once(F.array_intersect(known, _bigrams(_terms(text))), candidates)
+    return computed_once(F.sort_array(computed_once(chosen, search)), _best_per_line)
 
 
 def _passages(lines: Column, template: Column, min_percent: int) -> Column:
@@ -115,14 +116,17 @@ def _passages(lines: Column, template: Column, min_percent: int) -> Column:
     wanted, size = template["bigrams"], F.size(template["bigrams"])
     most_terms = (size * (200 - min_percent) / min_percent).cast("int") + 1
 
-    def scored(first: Column, last: Column) -> Column:
-        def dice(terms: Column) -> Column:
-            own = F.array_distinct(_bigrams(terms))
-            score = bind(own, lambda o: 2 * F.size(F.array_intersect(o, wanted)) / (F.size(o) + size))
-            return F.when(_can_reach(F.size(terms) - 1, size, min_percent), score)
+    def dice(own: Column) -> Column:
+        return 2 * F.size(F.array_intersect(own, wanted)) / (F.size(own) + size)
 
+    def dice_if_long_enough(terms: Column) -> Column:
+        score = computed_once(F.array_distinct(_bigrams(terms)), dice)
+        return F.when(_can_reach(F.size(terms) - 1, size, min_percent), score)
+
+    def scored(first: Column, last: Column) -> Column:
+        terms = F.flatten(F.slice(lines, first + 1, last - first + 1))
         return F.struct(
-            (-bind(F.flatten(F.slice(lines, first + 1, last - first + 1)), dice)).alias("rank"),
+            (-computed_once(terms, dice_if_long_enough)).alias("rank"),
             first.alias("first_line"),
             last.alias("last_line"),
             template["licence"].alias("licence"),
@@ -132,20 +136,24 @@ def _passages(lines: Column, template: Column, min_percent: int) -> Column:
         """As many of the ``following`` line numbers as keep a passage short enough."""
 
         def extend(run: Column, line: Column) -> Column:
-            terms = run[1] + F.size(lines[line])
-            return F.array(run[0] + (terms <= most_terms).cast("int"), terms)
+            terms = run["terms"] + F.size(lines[line])
+            fitting = run["fitting"] + (terms <= most_terms).cast("int")
+            return F.struct(fitting.alias("fitting"), terms.alias("terms"))
 
-        return F.slice(following, 1, F.aggregate(following, F.lit([0, 0]).cast("array<int>"), extend)[0])
+        empty_run = F.struct(F.lit(0).alias("fitting"), F.lit(0).alias("terms"))
+        return F.slice(following, 1, F.aggregate(following, empty_run, extend)["fitting"])
 
     def all_passages(worded: Column) -> Column:
         def starting_at(first: Column, i: Column) -> Column:
-            lasts = bind(F.slice(worded, i + 1, most_terms), within_bound)
+            lasts = computed_once(F.slice(worded, i + 1, most_terms), within_bound)
             return F.transform(lasts, lambda last: scored(first, last))
 
         return F.flatten(F.transform(worded, starting_at))
 
     worded = F.filter(positions(F.size(lines)), lambda line: F.size(lines[line]) > 0)
-    return F.filter(bind(worded, all_passages), lambda found: -found["rank"] >= min_percent / 100)
+    return F.filter(
+        computed_once(worded, all_passages), lambda found: -found["rank"] >= min_percent / 100
+    )
 
 
 def _best_per_line(ranked: Column) -> Column:
@@ -167,5 +175,5 @@ def _best_per_line(ranked: Column) -> Column:
             match["last_line"].alias("last_line"),
         )
 
-    beaten = bind(F.sort_array(F.flatten(F.transform(ranked, claims))), outranked)["place"]
+    beaten = computed_once(F.sort_array(F.flatten(F.transform(ranked, claims))), outranked)["place"]
     return F.transform(F.array_except(positions(F.size(ranked)), beaten), reported)

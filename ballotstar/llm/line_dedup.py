@@ -8,7 +8,8 @@ to meet the positions that they lose.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballotstar.llm.columns import WORD, bind, positions, row_key, whole_row
+from ballotstar.functions.arrays import computed_once
+from ballotstar.llm.columns import WORD, positions, row_key, whole_row
 from ballotstar.llm.execution import stage
 from ballotstar.operators.joins import join_on
 
@@ -37,7 +38,8 @@ def drop_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     """``docs`` with the texts of ``deduplicate_lines``, less the rows that lost all their words."""
     cleaned = _cleaned(docs, window, whole_row())
     remaining = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(WORD))
-    return remaining.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    row = F.col("row").withField("text", F.col("text"))
+    return remaining.select(row.alias("row")).select("row.*")
 
 
 def _cleaned(docs: DataFrame, window: int, *carried: Column) -> DataFrame:
@@ -60,7 +62,7 @@ def _cleaned(docs: DataFrame, window: int, *carried: Column) -> DataFrame:
         {
             "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
             "n_removed": F.coalesce(F.array_size(covered), F.lit(0)).cast("long"),
-            "text": F.when(starts.isNull(), text).otherwise(bind(lines, uncovered)),
+            "text": F.when(starts.isNull(), text).otherwise(computed_once(lines, uncovered)),
         }
     )
 
@@ -80,7 +82,7 @@ def _later_windows(docs: DataFrame, window: int) -> DataFrame:
         return F.transform(positions(F.size(lines) - window + 1), entry)
 
     keyed = docs.select(F.col("doc_id").alias("doc_id"), row_key(), "text")
-    entries = F.inline(bind(F.split("text", "\n"), hashed))
+    entries = F.inline(computed_once(F.split("text", "\n"), hashed))
     windows = stage(keyed.select(*_DOCUMENT, entries).where("worded").drop("worded"))
 
     place = F.struct(F.isnull("doc_id").alias("nameless"), *_DOCUMENT, "start")

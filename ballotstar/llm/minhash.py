@@ -70,10 +70,11 @@ class MinHashIndex:
         sizes = np.array([len(shingles) for shingles in sets])
         firsts = (np.cumsum(sizes) - sizes)[sizes > 0]
         values = np.concatenate(sets).astype(np.uint32)
-        factors = mix(np.arange(1, self.symbols + 1, dtype=np.uint64) * GOLDEN).astype(np.uint32) | 1
-        least = np.stack([np.minimum.reduceat(values * factor, firsts) for factor in factors], axis=1)
+        # Multiplying by an odd number permutes the 32-bit values.
+        factors = mix(np.arange(1, self.symbols + 1, dtype=np.uint64) * GOLDEN).astype(np.uint32)
+        least = [np.minimum.reduceat(values * factor, firsts) for factor in factors | 1]
         signatures = np.zeros((len(sets), self.symbols), np.uint16)
-        signatures[sizes > 0] = least
+        signatures[sizes > 0] = np.stack(least, axis=1)
         return signatures
 
     def keys(self, signatures: np.ndarray) -> np.ndarray:
@@ -86,7 +87,7 @@ class MinHashIndex:
     def join_labels(
         self, labels: np.ndarray, sets: list[np.ndarray], signatures: np.ndarray, probes: int
     ) -> np.ndarray:
-        """Compare each of the first ``probes`` texts with all after it, and merge linked ``labels``.
+        """Compare the first ``probes`` texts with all after them, and merge linked ``labels``.
 
         A pair is linked if its signatures are within the radius and its full sets confirm it. Pairs
         that already share a label are skipped, so a group of near copies costs about one pass.

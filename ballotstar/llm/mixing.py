@@ -18,7 +18,7 @@ _DRAW_BITS, _DIGIT_BITS, _DIGITS = 62, 10, 2
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Each ``source`` with its ``weight``: the ``cycle`` repeated in code point order, null last."""
+    """Each ``source`` with its ``weight``: ``cycle`` repeated in code point order, null last."""
     sources = docs.select(F.col("source").alias("source")).distinct()
     ranked = number_rows(sources, [F.asc_nulls_last("source")], "rank", start=0)
     weight = F.get(F.lit(list(map(float, cycle))), (F.col("rank") % len(cycle)).cast("int"))
@@ -28,7 +28,7 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 def plan_mixture(
     docs: DataFrame, weights: DataFrame, max_epochs: int = 3, share: float = 1.0, seed: int = 0
 ) -> DataFrame:
-    """Each ``source`` with its ``source_size`` and ``target`` in words, and the rule for its copies.
+    """Each ``source`` with its ``source_size`` and ``target`` in words, and its rule for copies.
 
     The sources divide ``share`` of all words by their ``weight``. No target exceeds ``max_epochs``
     times its source's size; if all reach that cap, the mix is smaller than was asked for. Every
@@ -82,7 +82,7 @@ def count_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Every row, unchanged, as often as ``plan`` takes it, in a seeded order that parts the copies."""
+    """Every row as often as ``plan`` takes it, in a seeded order that parts the copies."""
     copy = F.explode(F.sequence(F.lit(1), "copies"))
     taken = _with_copies(docs, plan, whole_row()).where("copies > 0").withColumn("copy", copy)
     placed = taken.select("row", F.xxhash64("draw", "copy").alias("place"))
@@ -118,7 +118,8 @@ def _last_epoch(sized: DataFrame, wanted: DataFrame) -> DataFrame:
     running = F.sum("size").over(Window.partitionBy("source").orderBy("cell"))
     shift = _DRAW_BITS
     for _ in range(_DIGITS):
-        inside = look_up(sized, state, ["source"]).where(F.shiftright("draw", shift) == F.col("cell"))
+        in_cell = F.shiftright("draw", shift) == F.col("cell")
+        inside = look_up(sized, state, ["source"]).where(in_cell)
         shift -= _DIGIT_BITS
         state = stage(
             inside.groupBy("source", "missing", F.shiftright("draw", shift).alias("cell"))

@@ -4,8 +4,8 @@
 2. The keys of all signatures are shuffled to find those that two documents share.
 3. The documents of a key are filed under the least of them, its pivot. A *canopy* is all documents
    of one pivot. Two documents that share a hundred keys thus meet in a few canopies only.
-4. A canopy is cut into blocks of bounded size. A task takes a *tile* of two blocks, checks signature
-   distances, confirms on the full sets, and emits just enough links to connect what it found.
+4. A canopy is cut into blocks of bounded size. A task takes a *tile* of two blocks, checks the
+   signatures' distances, confirms on the full sets, and emits just enough links to connect them.
    Neighbouring blocks are compared first, which joins the bulk of a large group in linear work.
 5. In canopies of more than two blocks, whatever could still join two components is compared too.
 
@@ -117,7 +117,7 @@ def _sketch(batches: Batches, index: MinHashIndex) -> Batches:
 
 
 def _canopies(originals: DataFrame, index: MinHashIndex) -> DataFrame:
-    """Rows of ``pivot`` and ``doc_id`` such that documents with a common key have a common pivot."""
+    """Rows of ``pivot`` and ``doc_id`` such that documents that share a key share a pivot."""
     keys = originals.count() * index.chunks * len(index.kept_symbols)
     groups = group_count(originals.sparkSession, keys, KEYS_PER_GROUP)
     deal = partial(_deal_keys, index=index, groups=np.uint64(groups))
@@ -196,7 +196,9 @@ def _linkable(
         )
     )
     held = sets.select(
-        "doc_id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+        "doc_id", "component", F.size(
+            "shingles"
+        ).alias("size"), F.explode("shingles").alias("shingle")
     )
     contested = (
         held.groupBy("shingle")

@@ -55,7 +55,9 @@ def pack_documents(
     return _cut(placed, sequence_length)
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0
+) -> DataFrame:
     """Join the pieces of ``pack_documents`` into the rows that a trainer reads.
 
     Returns:

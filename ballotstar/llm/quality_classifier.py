@@ -33,9 +33,9 @@ def fit_quality_model(
 ) -> TextModel:
     """Fit a model for ``score_documents`` on a sample of the ``labels`` (``doc_id``, ``label``).
 
-    ``max_examples`` and ``max_bytes`` bound the sample, and with it the model. Odd labels are treated
-    as ``labelled_sample`` says. If the sample lacks a label, all scores are the other label, or 0.5
-    if it is empty. An empty text resembles the shortest examples.
+    ``max_examples`` and ``max_bytes`` bound the sample, and with it the model. Odd labels are
+    treated as ``labelled_sample`` says. If the sample lacks a label, all scores are the other
+    label, or 0.5 if it is empty. An empty text resembles the shortest examples.
     """
     texts, marks = labelled_sample(docs, labels, max_examples, max_bytes)
     if len(set(marks)) < 2:
@@ -45,7 +45,7 @@ def fit_quality_model(
 
 @dataclass(frozen=True)
 class NeighbourVote:
-    """The ``projection`` from terms to the latent space, and the labelled unit ``vectors`` in it."""
+    """The ``projection`` from terms to the latent space, and the labelled ``vectors`` in it."""
 
     projection: np.ndarray
     vectors: np.ndarray

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ballotstar.functions.arrays import computed_once
 from ballotstar.llm import quantiles
-from ballotstar.llm.columns import WORD, bind, positions, text_or_empty, whole_row, words
+from ballotstar.llm.columns import WORD, positions, text_or_empty, whole_row, words
 from ballotstar.llm.execution import stage
 from ballotstar.operators.joins import join_on, look_up
 
@@ -76,7 +77,7 @@ def keep_sound_documents(docs: DataFrame, rules: QualityRules = QualityRules())
 
 
 def adaptive_thresholds(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The ``low`` and ``high`` fence of every ``lang``, ``source`` and ``signal``, for inspection."""
+    """The ``low`` and ``high`` fence of every ``lang``, ``source`` and ``signal``."""
     fences = _fences(_measured(docs, F.col("doc_id")), rules)
     group = F.col("group")
     return fences.select(group[0].alias("lang"), group[1].alias("source"), F.inline("fences"))
@@ -98,7 +99,9 @@ def measures(text: Column) -> Column:
         return F.struct(*(count.cast("long").alias(name) for name, count in named.items()))
 
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return bind(words(text), lambda tokens: bind(worded_lines, lambda lines: counts(tokens, lines)))
+    return computed_once(
+        words(text), lambda tokens: computed_once(worded_lines, lambda lines: counts(tokens, lines))
+    )
 
 
 def _repeat_words(tokens: Column, width: int = 3) -> Column:
@@ -129,12 +132,12 @@ def _repeated(entries: Column, key: Callable[[Column], Column]) -> Column:
     """The entries whose ``key`` another one has too. They must sort by that key first."""
 
     def with_equal_neighbour(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda entry, i: key(entry).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))),
-        )
+        def is_repeated(entry: Column, i: Column) -> Column:
+            return key(entry).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, is_repeated)
 
-    return bind(F.sort_array(entries), with_equal_neighbour)
+    return computed_once(F.sort_array(entries), with_equal_neighbour)
 
 
 def _measured(docs: DataFrame, carried: Column) -> DataFrame:

@@ -51,7 +51,9 @@ def standard_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where every token of every document lies once all are packed."""
     return standard_pieces(read_table(spark, data_dir), tokenizer_dir).drop("ids")
 
@@ -111,7 +113,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten highest inner products among all embeddings, for each whose id is divisible by 100."""
+    """The ten highest inner products among all embeddings, for every id divisible by 100."""
     embeddings = read_table(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", quantize(F.col("embedding")).alias("vector"))
     return top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0))

@@ -1,8 +1,8 @@
 """Exact top-k search by inner product, with a ball tree for each shard.
 
 A task searches one shard for one block of queries, so neither side is broadcast. The shards are
-searched in waves of growing size. After each wave, every query's kth score is shared with the shards
-still to come, which prune by it from their root on and send back only what reaches it.
+searched in waves of growing size. After each wave, every query's kth score is shared with the
+shards still to come, which prune by it from their root on and send back only what reaches it.
 """
 
 import math
@@ -109,7 +109,8 @@ def _search_shard(vectors: pa.Table, queries: pa.Table, *, k: int) -> pa.Table:
     if len(vectors) == 0 or len(queries) == 0:
         return pa.table([np.empty(0, np.int64)] * len(names), names)
     matrix = _matrix(pa.chunked_array(queries["vector"].chunks + vectors["vector"].chunks))
-    query_ids, floors = queries["vec_id"].to_numpy(), queries["floor"].fill_null(NO_SCORE).to_numpy()
+    query_ids = queries["vec_id"].to_numpy()
+    floors = queries["floor"].fill_null(NO_SCORE).to_numpy()
     search = Search(matrix[: len(queries)], query_ids, floors, k)
     search.run(matrix[len(queries) :], vectors["vec_id"].to_numpy())
     row, place = np.nonzero(search.scores != NO_SCORE)

@@ -23,7 +23,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 35, cell_suffixes: int = 50
     """Cut all occurrences of each sequence of ``min_words`` words that starts in two places.
 
     Words are compared exactly, whatever white space lies between them, and the two places may be in
-    one document. ``cell_suffixes`` sizes the subtrees for an executor's memory and changes no result.
+    one document. ``cell_suffixes`` sizes the subtrees for an executor's memory and changes no
+    result.
 
     Returns:
         Each row's ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` as word positions
@@ -147,7 +148,8 @@ def _cut(batches: Batches) -> Batches:
 def _merged(spans: pa.ListArray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, start and end of the union of each row's ``spans``, up to that row's limit."""
     row, flat = spans.value_parent_indices().to_numpy(), spans.flatten()
-    start, end = flat.field("start").to_numpy(), np.minimum(flat.field("end").to_numpy(), limits[row])
+    start = flat.field("start").to_numpy()
+    end = np.minimum(flat.field("end").to_numpy(), limits[row])
     # With the row in the upper bits, the spans of all rows are merged at once.
     start, end = (np.sort((row << 32 | side)[start < end]) for side in (start, end))
     gaps = np.flatnonzero(start[1:] > end[:-1])

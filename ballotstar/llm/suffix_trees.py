@@ -1,8 +1,8 @@
 """Finding repeated word sequences with a suffix tree that is split by prefixes.
 
 The split follows Mansour et al., "ERA" (2011): prefixes are counted, those with too many suffixes
-are lengthened, and the subtrees below the rest are packed into groups that fit in memory. Each group
-is then built top-down in one task.
+are lengthened, and the subtrees below the rest are packed into groups that fit in memory. Each
+group is then built top-down in one task.
 
 The tree is cut off at the depth of the shortest repeat, since all suffixes below a node of that
 depth repeat each other. It branches at a few fixed depths, and an edge carries a fingerprint of its
@@ -46,7 +46,7 @@ def repeated_runs(passages: DataFrame, min_words: int, cell_suffixes: int) -> Da
     """
     spark, texts = passages.sparkSession, passages.select("passage", "text")
     suffixes = passages.agg(F.sum("suffixes")).first()[0] or 0
-    tree = _SplitTree(min_words, group_count(spark, 2 * suffixes, cell_suffixes))
+    tree = SplitTree(min_words, group_count(spark, 2 * suffixes, cell_suffixes))
     overfull = spark.sparkContext.broadcast(overfull_cells(texts, tree, cell_suffixes))
     return (
         map_batches(texts, partial(tree.deal, overfull=overfull), PACKED)
@@ -57,7 +57,7 @@ def repeated_runs(passages: DataFrame, min_words: int, cell_suffixes: int) -> Da
     )
 
 
-def overfull_cells(texts: DataFrame, tree: "_SplitTree", cell_suffixes: int) -> np.ndarray:
+def overfull_cells(texts: DataFrame, tree: "SplitTree", cell_suffixes: int) -> np.ndarray:
     """The cells whose prefixes have more than ``cell_suffixes`` suffixes and must be lengthened."""
     loads = map_batches(texts, tree.count, "cell long, load long").groupBy("cell").sum("load")
     overfull = loads.where(F.col("sum(load)") > cell_suffixes).orderBy(F.desc("sum(load)"))
@@ -85,7 +85,7 @@ def deep_nodes(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 @dataclass(frozen=True)
-class _SplitTree:
+class SplitTree:
     """The steps that tasks take. A cell is the prefixes of one length that hash to one group."""
 
     min_words: int
@@ -129,20 +129,21 @@ class _SplitTree:
         return (mix(leaves["passage"].astype(np.uint64)) % np.uint64(self.groups)).astype(np.int64)
 
     def _suffixes(self, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per batch: one suffix of each path, their cells by prefix length, and the repeated leaves.
+        """Per batch: one suffix of each path, its cells by prefix length, and repeated leaves.
 
         No prefix can part equal windows, so each batch settles its own in a local tree. However
         often a window occurs, its group gets it once per batch.
         """
+        depths = np.minimum([*PREFIX_WORDS, self.min_words], self.min_words)
         for batch in by_size(batches, 4 << 20):
             words = Words.of(utf8(batch["text"]))
             text, first = words.windows(self.min_words)
             suffixes = np.empty(len(first), _SUFFIX)
             suffixes["leaf"]["passage"] = batch["passage"].to_numpy()[text]
             suffixes["leaf"]["offset"] = first - words.bounds[text]
-            cells = np.empty((len(PREFIX_WORDS) + 1, len(first)), np.int64)
+            cells = np.empty((len(depths), len(first)), np.int64)
             hashes, known = words.fingerprints(), 1
-            for level, depth in enumerate(np.minimum([*PREFIX_WORDS, self.min_words], self.min_words)):
+            for level, depth in enumerate(depths):
                 hashes, known = widen(hashes, depth, known), depth
                 prefixes = hashes[first]
                 suffixes["path"][:, level] = prefixes >> np.uint64(32)

@@ -39,18 +39,18 @@ class ConstantModel:
 
 
 def held_out(doc_id: Column) -> Column:
-    """Whether a document is in the third of all that is kept for evaluation; false for a null id."""
+    """Whether a document is in the third that is kept for evaluation; false for a null id."""
     return (F.crc32(doc_id.cast("string").cast("binary")) % 3).eqNullSafe(1)
 
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int
 ) -> tuple[list[bytes], np.ndarray]:
-    """Whole texts and their labels: for each label, half of ``max_examples`` and ``max_bytes`` at most.
+    """Whole texts and their labels. Each label gets half of ``max_examples`` and ``max_bytes``.
 
     ``labels`` has a ``doc_id`` and a ``label``. Only 0 and 1 count, and an id that has both is left
-    out. The choice goes by a hash of the id, so it is the same in every run. Of the texts that share
-    an id, the greatest is taken.
+    out. The choice goes by a hash of the id, so it is the same in every run. Of the texts that
+    share an id, the greatest is taken.
     """
     agreed = (
         labels.where(F.col("label").cast("double").isin(0, 1))
@@ -59,7 +59,9 @@ def labelled_sample(
         .join(docs.select("doc_id"), "doc_id", "semi")
     )
     in_turn = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = agreed.where(F.col("label").isin(0, 1)).withColumn("turn", F.row_number().over(in_turn))
+    chosen = agreed.where(F.col("label").isin(0, 1)).withColumn(
+        "turn", F.row_number().over(in_turn)
+    )
     chosen = chosen.where(F.col("turn") <= max_examples // 2)
     size = F.octet_length("text")
     sample = (

@@ -1,23 +1,28 @@
 """A toxicity score from a bidirectional gated recurrent network with attention pooling.
 
-Each word enters as its own embedding beside one made of its character trigrams, so that new
-spellings of a known insult are recognized. A text is read in overlapping windows, all of which are
-scored, and it is as toxic as its worst window. Labels only mark whole documents, so training takes
-each document's worst window too: the likeliest insult of a toxic one, the hardest case of a clean one.
+Each word, in lower case and without punctuation, enters as its own embedding beside one made of its
+character n-grams, so that new forms of a known insult are recognized. A text is read in overlapping
+windows, all of which are scored, and it is as toxic as its worst window. Labels only mark whole
+documents, so training takes each document's worst window too: the likeliest insult of a toxic one,
+and the hardest case of a clean one.
 """
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from ballotstar.llm.batches import Words, distinct, run_starts, spread
+from ballotstar.llm.batches import Words, distinct, mix, run_starts, spread
 from ballotstar.llm.recurrent import Pass, Weights, initial_weights, sigmoid
 from ballotstar.llm.supervision import ConstantModel, TextModel, labelled_sample
 
-WINDOW, STRIDE = 32, 24
-WORD_BITS, TRIGRAM_BITS, EMBEDDING, HIDDEN = 18, 16, 8, 8
-BLOCK_WINDOWS, STEP_TEXTS, STEP_WINDOWS, LEARNING_RATE = 512, 32, 24, 0.02
+WINDOW, STRIDE = 128, 96
+GRAM_BYTES = (4, 8)
+ROW_BITS, EMBEDDING, HIDDEN = 20, 4, 8
+BLOCK_WINDOWS, STEP_TEXTS, STEP_WINDOWS, LEARNING_RATE = 512, 32, 8, 0.03
+
+_WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
 def fit_toxicity_model(
@@ -25,18 +30,18 @@ def fit_toxicity_model(
     labels: DataFrame,
     max_examples: int = 4000,
     max_bytes: int = 16 << 20,
-    steps: int = 250,
+    steps: int = 150,
     seed: int = 0,
 ) -> TextModel:
     """Fit a model for ``score_documents`` on a sample of the ``labels`` (``doc_id``, ``label``).
 
-    ``max_examples`` and ``max_bytes`` bound the sample; the model always takes 10 MB. Odd labels are
-    treated as ``labelled_sample`` says, and examples without words are left out. If the sample then
-    lacks a label, all scores are the other label, or 0.5 if it is empty. Otherwise a text without
-    words scores 0.
+    ``max_examples`` and ``max_bytes`` bound the sample; the model always takes 34 MB. Odd labels
+    are treated as ``labelled_sample`` says, and examples without words are left out. If the sample
+    then lacks a label, all scores are the other label, or 0.5 if it is empty. Otherwise a text
+    without words scores 0.
     """
     texts, marks = labelled_sample(docs, labels, max_examples, max_bytes)
-    worded = [i for i, text in enumerate(texts) if text.strip()]
+    worded = [i for i, text in enumerate(texts) if _plain(text).strip()]
     if len(set(marks[worded])) < 2:
         return ConstantModel.of(marks[worded])
     return ToxicityNetwork.fit([texts[i] for i in worded], marks[worded], steps, seed)
@@ -44,35 +49,37 @@ def fit_toxicity_model(
 
 @dataclass(frozen=True)
 class Spellings:
-    """The embedding rows of some words: one of ``word_rows`` each, and ``lengths`` trigram rows."""
+    """The embedding rows of some words: one of ``word_rows`` each, and ``lengths`` n-gram rows."""
 
     word_rows: np.ndarray
-    trigram_rows: np.ndarray
+    gram_rows: np.ndarray
     lengths: np.ndarray
 
     @classmethod
     def of(cls, words: Words, hashes: np.ndarray, chosen: np.ndarray) -> "Spellings":
-        """Each byte of a ``chosen`` word is the middle of a trigram; all white space is a space."""
+        """Each byte of a ``chosen`` word ends one n-gram of each length, or as long as fits."""
         lengths = words.ends[chosen] - words.starts[chosen]
         word, place = spread(lengths)
-        middle, trigrams = words.starts[chosen][word] + place, np.zeros(len(word), np.uint32)
-        for shift in (-1, 0, 1):
-            trigrams = trigrams << 8 | np.maximum(words.data[middle + shift], 0x20)
-        trigram_rows = trigrams * np.uint32(0x9E3779B1) >> 32 - TRIGRAM_BITS
-        return cls((hashes[chosen] >> 64 - WORD_BITS).astype(np.int64), trigram_rows, lengths)
+        end = words.starts[chosen][word] + place + 1
+        sizes = np.minimum(place[:, None] + 1, GRAM_BYTES)
+        grams = words.read(end[:, None] - sizes, sizes).ravel()
+        rows = ((values >> 64 - ROW_BITS).view(np.int64) for values in (hashes[chosen], mix(grams)))
+        return cls(*rows, lengths * len(GRAM_BYTES))
 
     def embed(self, weights: Weights) -> np.ndarray:
         """One input vector for each word."""
         firsts = np.cumsum(self.lengths) - self.lengths
-        characters = np.add.reduceat(weights["trigrams"].take(self.trigram_rows, axis=0), firsts)
-        return np.hstack([weights["words"].take(self.word_rows, axis=0), characters * self._damping])
+        characters = np.add.reduceat(weights["grams"].take(self.gram_rows, axis=0), firsts)
+        return np.hstack(
+            [weights["words"].take(self.word_rows, axis=0), characters * self._damping]
+        )
 
     def gradients(self, of_vectors: np.ndarray) -> dict[str, tuple[np.ndarray, np.ndarray]]:
         """For both embeddings, the rows in use and their gradients."""
-        of_trigrams = np.repeat(of_vectors[:, EMBEDDING:] * self._damping, self.lengths, axis=0)
+        of_grams = np.repeat(of_vectors[:, EMBEDDING:] * self._damping, self.lengths, axis=0)
         return {
             "words": _sum_by_row(self.word_rows, of_vectors[:, :EMBEDDING]),
-            "trigrams": _sum_by_row(self.trigram_rows, of_trigrams),
+            "grams": _sum_by_row(self.gram_rows, of_grams),
         }
 
     @property
@@ -87,7 +94,9 @@ class ToxicityNetwork:
     weights: Weights
 
     @classmethod
-    def fit(cls, texts: list[bytes], labels: np.ndarray, steps: int, seed: int) -> "ToxicityNetwork":
+    def fit(
+        cls, texts: list[bytes], labels: np.ndarray, steps: int, seed: int
+    ) -> "ToxicityNetwork":
         """Minimize cross-entropy with Adam, on batches that show both labels equally often."""
         random = np.random.default_rng(seed)
         network = cls(initial_weights(2 * EMBEDDING, HIDDEN, random) | _embeddings(texts, labels))
@@ -101,7 +110,7 @@ class ToxicityNetwork:
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         """The probability that each text's worst window is toxic."""
-        words = Words.of(texts)
+        words = _plain_words(texts)
         text, positions = windows(words)
         logits = self._logits(words, words.fingerprints(), positions)
         scores = np.zeros(len(texts))
@@ -118,12 +127,15 @@ class ToxicityNetwork:
             logits[block] = Pass.run(self.weights, inputs, positions[block].T >= 0).logits
         return logits
 
-    def _gradients(self, texts: list[bytes], labels: np.ndarray, random: np.random.Generator) -> dict:
+    def _gradients(
+        self, texts: list[bytes], labels: np.ndarray, random: np.random.Generator
+    ) -> dict:
         """For each array of weights, the rows that the worst windows touch and their gradients.
 
-        A long text shows other windows each time it is drawn, so that all steps cost about the same.
+        A long text shows other windows each time it is drawn, so that all steps cost about the
+        same.
         """
-        words = Words.of(texts)
+        words = _plain_words(texts)
         hashes, (text, positions) = words.fingerprints(), windows(words)
         shuffled = np.lexsort((random.random(len(text)), text))
         shown = shuffled[spread(np.bincount(text))[1] < STEP_WINDOWS]
@@ -150,19 +162,27 @@ def windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return text, np.where(places < counts[text, None], words.bounds[text, None] + places, -1)
 
 
+def _plain(text: bytes) -> bytes:
+    return text.decode(errors="replace").lower().encode().translate(_WITHOUT_PUNCTUATION)
+
+
+def _plain_words(texts: list[bytes]) -> Words:
+    return Words.of([_plain(text) for text in texts])
+
+
 def _embeddings(texts: list[bytes], labels: np.ndarray) -> Weights:
     """Start each row at how much more often toxic texts hold it than chance would explain."""
-    seen = {"words": np.zeros((2, 1 << WORD_BITS)), "trigrams": np.zeros((2, 1 << TRIGRAM_BITS))}
+    seen = {name: np.zeros((2, 1 << ROW_BITS), np.float32) for name in ("words", "grams")}
     for text, label in zip(texts, labels):
-        words = Words.of([text])
+        words = _plain_words([text])
         spellings = Spellings.of(words, words.fingerprints(), np.arange(len(words.starts)))
         seen["words"][label, spellings.word_rows] += 1
-        seen["trigrams"][label, spellings.trigram_rows] += 1
+        seen["grams"][label, spellings.gram_rows] += 1
     tables = {}
     for name, (clean, toxic) in seen.items():
-        expected = clean * toxic.sum() / clean.sum()
+        excess = (toxic - 2 * np.sqrt(toxic)) / ((clean + 1) * toxic.sum() / clean.sum())
         tables[name] = np.zeros((len(clean), EMBEDDING), np.float32)
-        tables[name][:, 0] = np.log(np.maximum((toxic - np.sqrt(toxic)) / (expected + 1), 1))
+        tables[name][:, 0] = np.log(np.maximum(excess / 2, 1))
     return tables
 
 
