@@ -62,10 +62,10 @@ class QualityRules:
 def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Each row's ``doc_id``, measures, ``base_failed``, ``kept`` and the ``outliers`` by name.
 
-    A null or empty text has no words and fails the base rule. Texts of any length are measured
-    whole. A null language or source is a group like any other, a value on a fence is inside it,
-    and rows that are repeated or have a null id are each counted and judged. Other columns are
-    ignored, and an empty table gives no rows.
+    Only a document that meets the base rule is held against the fences. A null or empty text has no
+    words and fails it. Texts of any length are measured whole. A null language or source is a group
+    like any other, a value on a fence is inside it, and rows that are repeated or have a null id
+    are each counted and judged. Other columns are ignored, and an empty table gives no rows.
     """
     judged = _judged(docs, F.col("doc_id").alias("doc_id"), rules)
     return judged.select("doc_id", "measures.*", "base_failed", "kept", "outliers")
@@ -152,7 +152,7 @@ def _judged(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
     crossed = F.filter(
         "fences", lambda fence: ~values[fence["signal"]].between(fence["low"], fence["high"])
     )
-    outliers = F.coalesce(crossed["signal"], F.array().cast("array<string>"))
+    outliers = F.coalesce(F.when(~_fails_base(rules), crossed["signal"]), F.array())
     return (
         look_up(measured, stage(_fences(measured, rules)), ["group"])
         .withColumns({"base_failed": _fails_base(rules), "outliers": outliers})
