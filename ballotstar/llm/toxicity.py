@@ -20,7 +20,10 @@ from ballotstar.llm.supervision import ConstantModel, TextModel, labelled_sample
 WINDOW, STRIDE = 128, 96
 GRAM_BYTES = (4, 8)
 ROW_BITS, EMBEDDING, HIDDEN = 20, 4, 8
-BLOCK_WINDOWS, STEP_TEXTS, STEP_WINDOWS, LEARNING_RATE = 512, 32, 8, 0.03
+BLOCK_WINDOWS = 512
+# A training step takes so many clean and toxic texts, and up to so many windows of each.
+STEP_TEXTS, STEP_WINDOWS = (32, 8), 8
+LEARNING_RATE, LABEL_NOISE, HEAD_START = 0.03, 0.03, 3.0
 
 _WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -97,13 +100,13 @@ class ToxicityNetwork:
     def fit(
         cls, texts: list[bytes], labels: np.ndarray, steps: int, seed: int
     ) -> "ToxicityNetwork":
-        """Minimize cross-entropy with Adam, on batches that show both labels equally often."""
+        """Minimize cross-entropy with Adam, on batches with a fixed share of each label."""
         random = np.random.default_rng(seed)
-        network = cls(initial_weights(2 * EMBEDDING, HIDDEN, random) | _embeddings(texts, labels))
+        network = cls(_layer(random) | _embeddings(texts, labels))
         optimizer = _Adam(network.weights)
         classes = [np.flatnonzero(labels == label) for label in (0, 1)]
         for step in range(steps):
-            batch = np.concatenate([random.choice(members, STEP_TEXTS // 2) for members in classes])
+            batch = np.concatenate(list(map(random.choice, classes, STEP_TEXTS)))
             gradients = network._gradients([texts[i] for i in batch], labels[batch], random)
             optimizer.step(gradients, LEARNING_RATE * (1 - step / steps))
         return network
@@ -142,11 +145,17 @@ class ToxicityNetwork:
         text, positions = text[shown], positions[shown]
         by_score = np.lexsort((-self._logits(words, hashes, positions), text))
         worst = positions[by_score[run_starts(text)]].T
+        # Any part of a clean text is clean. Cutting some short shows that brevity is no insult.
+        for column in np.flatnonzero(labels == 0)[::4]:
+            worst[int(WINDOW ** random.random()) :, column] = -1
 
         spellings = Spellings.of(words, hashes, worst.ravel())
         inputs = spellings.embed(self.weights).reshape(*worst.shape, -1)
         forward = Pass.run(self.weights, inputs, worst >= 0, learn=True)
-        errors = (sigmoid(forward.logits) - labels).astype(np.float32)
+        toxic = sigmoid(forward.logits)
+        agreement = np.where(labels, toxic, 1 - toxic)
+        # Some labels are wrong, so one that the network flatly contradicts counts for less.
+        errors = ((toxic - labels) * agreement / (agreement + LABEL_NOISE)).astype(np.float32)
         of_weights, of_inputs = forward.gradients(errors / len(labels))
         of_layer = {name: (slice(None), gradient) for name, gradient in of_weights.items()}
         return of_layer | spellings.gradients(of_inputs.reshape(worst.size, -1))
@@ -170,6 +179,19 @@ def _plain_words(texts: list[bytes]) -> Words:
     return Words.of([_plain(text) for text in texts])
 
 
+def _layer(random: np.random.Generator) -> Weights:
+    """Random weights, but one unit of each direction starts out attending to the first feature.
+
+    That is where the embeddings start with their evidence. Without this head start, the worst
+    window of a toxic text would at first be any window.
+    """
+    weights = initial_weights(2 * EMBEDDING, HIDDEN, random)
+    weights["input"][:, ::HIDDEN, ::EMBEDDING] = 1
+    weights["attention"][::HIDDEN] = weights["output"][::HIDDEN] = HEAD_START
+    weights["output_bias"] -= HEAD_START
+    return weights
+
+
 def _embeddings(texts: list[bytes], labels: np.ndarray) -> Weights:
     """Start each row at how much more often toxic texts hold it than chance would explain."""
     seen = {name: np.zeros((2, 1 << ROW_BITS), np.float32) for name in ("words", "grams")}
