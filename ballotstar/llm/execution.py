@@ -48,6 +48,15 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
+def beside_texts(per_document: DataFrame) -> DataFrame:
+    """Mark a table of a small row per document for a hash join with the texts.
+
+    It grows with the corpus, so it is not broadcast, not even while it is small. Its share of a
+    partition is far less than that of the texts, which then stream past it and need no sorting.
+    """
+    return per_document.hint("shuffle_hash")
+
+
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size along with its class, which executors may lack."""
     return spark.sparkContext.broadcast(_WithClass(value))

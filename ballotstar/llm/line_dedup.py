@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ballotstar.functions.arrays import computed_once
 from ballotstar.llm.columns import WORD, positions, row_key, whole_row
-from ballotstar.llm.execution import stage
+from ballotstar.llm.execution import beside_texts, stage
 from ballotstar.operators.joins import join_on
 
 _DOCUMENT = ["doc_id", "row_key"]
@@ -58,7 +58,8 @@ def _cleaned(docs: DataFrame, window: int, *carried: Column) -> DataFrame:
         kept = F.array_except(positions(F.size(all_lines)), covered)
         return F.array_join(F.transform(kept, lambda position: all_lines[position]), "\n")
 
-    return join_on(keyed, _later_windows(docs, window), _DOCUMENT, nulls_match=True).withColumns(
+    repeats = beside_texts(_later_windows(docs, window))
+    return join_on(keyed, repeats, _DOCUMENT, nulls_match=True).withColumns(
         {
             "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
             "n_removed": F.coalesce(F.array_size(covered), F.lit(0)).cast("long"),
