@@ -15,6 +15,7 @@ from ballotstar.sources.scratch import checkpoint
 from ballotstar.sources.tables import VOTES
 
 _MAX_STARTS = 20
+_MAX_STEPS = 1000
 
 
 def voting_profiles(votes: DataFrame) -> DataFrame:
@@ -42,13 +43,14 @@ def _assign_clusters(profiles: DataFrame, types: int) -> DataFrame:
     """Add a ``cluster`` that takes ``types`` values, or one per profile if there are no more."""
     if profiles.select("profile").distinct().limit(types + 1).count() <= types:
         return profiles.withColumn("cluster", F.to_json("profile"))
-    # A start can leave a cluster empty, in which case a more careful one is drawn.
+    # A start can leave a cluster empty or fail to settle. Then a more careful one is drawn.
     for attempt in range(_MAX_STARTS):
-        kmeans = KMeans(k=types, seed=attempt, initSteps=2 + attempt, maxIter=1000, tol=1e-5)
+        kmeans = KMeans(k=types, seed=attempt, initSteps=2 + attempt, maxIter=_MAX_STEPS, tol=1e-5)
         model = kmeans.setPredictionCol("cluster").fit(profiles)
-        if sum(size > 0 for size in model.summary.clusterSizes) == types:
+        settled = model.summary.numIter < _MAX_STEPS
+        if settled and sum(size > 0 for size in model.summary.clusterSizes) == types:
             return model.transform(profiles)
-    raise RuntimeError(f"none of {_MAX_STARTS} starts of k-means found {types} clusters")
+    raise RuntimeError(f"none of {_MAX_STARTS} starts of k-means settled on {types} clusters")
 
 
 def municipality_types(votes: DataFrame, types: int = 5) -> DataFrame:

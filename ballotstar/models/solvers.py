@@ -65,6 +65,7 @@ def _least_squares_on_simplex(xx: np.ndarray, xy: np.ndarray, yy: float) -> np.n
     """Minimize |Y - XR|² by projected gradient with restarted momentum.
 
     The Frank-Wolfe gap bounds how far the error is above its least, and decides when to stop.
+    Rates that never pass that test are an error, not a result.
     """
     # Shares are not negative, so the row sums bound the curvature; a rare option gets long steps.
     step = 1 / xx.sum(axis=1, keepdims=True)
@@ -77,8 +78,8 @@ def _least_squares_on_simplex(xx: np.ndarray, xy: np.ndarray, yy: float) -> np.n
         slope = xx @ rates - xy
         error = yy + np.sum(rates * (slope - xy))
         if 2 * (np.sum(rates * slope) - slope.min(axis=1).sum()) <= 1e-5 * error + 1e-9:
-            break
-    return rates
+            return rates
+    raise ArithmeticError(f"the transfer rates did not converge in {_MAX_STEPS} steps")
 
 
 def _project_rows(matrix: np.ndarray) -> np.ndarray:

@@ -97,12 +97,12 @@ def _block_products(
 ) -> Iterator[pa.RecordBatch]:
     left, right = (block[side].flatten().field("feature").dictionary_encode() for side in _SIDES)
     height, widths = block.num_rows, (len(left.dictionary), len(right.dictionary))
-    if height > 1 and max(height * max(widths), widths[0] * widths[1]) > block_cells:
+    if height > 1 and height * max(widths) > block_cells:
         yield from _block_products(block[: height // 2], group, block_cells)
         yield from _block_products(block[height // 2 :], group, block_cells)
         return
     x, y = _dense(block["left"], left), _dense(block["right"], right)
-    # Even a single observation can have too many pairs for one matrix.
+    # The pairs are bounded by strips. Halving the block for them would emit each pair many times.
     step = max(1, block_cells // max(1, widths[1]))
     for start in range(0, widths[0], step):
         strip = x[:, start : start + step]

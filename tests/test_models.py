@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ballotstar.model import BALLOT, COUNT, MUNICIPALITY, OUTCOME, ROUND, SECTION, YEAR
-from ballotstar.models import ecology, forecast, places, winners
+from ballotstar.models import ecology, forecast, places, solvers, winners
 from ballotstar.sources.tables import CANDIDATES, VOTES
 from tests.builders import candidate, frame, vote
 from tests.checks import defined_rows, rows_of
@@ -99,6 +99,24 @@ def test_few_distinct_profiles_make_as_many_types(spark):
     assert rows_of(found) == [(str(n), n, "1" if n % 2 else "2", 0.0) for n in range(1, 8)]
 
 
+def test_clusters_that_have_not_settled_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(places, "_MAX_STEPS", 1)
+    monkeypatch.setattr(places, "_MAX_STARTS", 1)
+    cast = [vote(office=1, town=n, ballot=11 + k, count=n**k) for n in range(1, 9) for k in (0, 1)]
+    with pytest.raises(RuntimeError, match="settled"):
+        places.municipality_types(frame(spark, VOTES, cast))
+
+
+def test_rates_that_have_not_converged_are_an_error(monkeypatch):
+    sources = np.random.default_rng(1).dirichlet([9, 9, 9], 50)
+    targets = sources @ [[1.0, 0.0], [0.3, 0.7], [0.0, 1.0]]
+    monkeypatch.setattr(solvers, "_MAX_STEPS", 2)
+    with pytest.raises(ArithmeticError):
+        solvers._least_squares_on_simplex(
+            sources.T @ sources, sources.T @ targets, (targets**2).sum()
+        )
+
+
 def test_known_transfer_rates_are_recovered(spark):
     chance = random.Random(7)
     tenths_to_11 = {"11": 10, "12": 0, "13": 3, "95": 5}

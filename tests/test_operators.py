@@ -5,10 +5,12 @@ import statistics
 from collections import defaultdict
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ballotstar.operators import relational
+from ballotstar.operators import matrices
 from ballotstar.operators.components import connected_components
 from ballotstar.operators.concurrency import map_concurrently
 from ballotstar.operators.joins import join_on, split_left_join
@@ -189,6 +191,13 @@ def test_cross_products_equal_the_sum_over_all_pairs(spark, many_tasks, block_ce
     )
 
 
+def test_more_pairs_than_fit_one_matrix_are_still_emitted_once_per_block():
+    vectors = pa.array([[{"feature": str(n), "value": 1.0} for n in range(40)]] * 10)
+    block = pa.record_batch({"left": vectors, "right": vectors})
+    for block_cells in (1600, 1599):
+        assert sum(map(len, matrices._block_products(block, [], block_cells))) == 40 * 40
+
+
 def test_one_bad_value_keeps_a_whole_column_text(spark):
     rows = table_of(
         spark,
