@@ -19,10 +19,11 @@ def numeric_profile(rows: DataFrame) -> DataFrame:
     columns = [name for name, data_type in rows.dtypes if data_type == "string"]
     value, number = F.col("value"), F.col("number")
     needs_double = any_of(value.contains(mark) for mark in ".eE") | (F.abs(number) >= 2.0**63)
-    # Codes repeat a great deal, so counting the values first leaves few to parse.
+    # Codes repeat a great deal, so counting the values first leaves few to parse. Names do not, but
+    # whatever sorts from ":" on cannot be a number, and is counted as that one value.
     found = (
         rows.unpivot([], columns, "column_name", "value")
-        .groupBy("column_name", "value")
+        .groupBy("column_name", F.when(value >= ":", ":").otherwise(value).alias("value"))
         .count()
         .withColumn("number", to_double(value))
         .groupBy("column_name")
