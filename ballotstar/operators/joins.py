@@ -37,7 +37,7 @@ def join_on(
         raise ValueError(f"cannot join with how={how!r} and prefer={prefer!r}")
     if how in ("semi", "anti"):
         right = right.select(*keys)
-    shared = set(other_columns(left, keys)).intersection(right.columns)
+    shared = other_columns(left, [*keys, *other_columns(left, right.columns)])
     if prefer == "left":
         right = right.drop(*shared)
     else:

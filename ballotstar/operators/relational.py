@@ -3,23 +3,37 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ballotstar.functions.conditions import all_of, present
-from ballotstar.functions.numbers import sum_or_zero
+from ballotstar.functions.numbers import sum_or_zero, to_whole_number
+
+
+def names_without(names: Iterable[str], excluded: Iterable[str]) -> list[str]:
+    """The ``names`` that are not ``excluded``, in their order. As in Spark, case does not count."""
+    excluded = {name.lower() for name in excluded}
+    return [name for name in names if name.lower() not in excluded]
+
+
+def repeats_a_name(names: Sequence[str]) -> bool:
+    """Whether Spark would take two of ``names`` for the same column."""
+    return len({name.lower() for name in names}) < len(names)
 
 
 def other_columns(rows: DataFrame, excluded: Iterable[str]) -> list[str]:
     """The columns of ``rows`` that are not ``excluded``, in table order."""
-    excluded = set(excluded)
-    return [column for column in rows.columns if column not in excluded]
+    return names_without(rows.columns, excluded)
+
+
+def has_column(rows: DataFrame, name: str) -> bool:
+    """Whether ``rows`` has a column of that name, in whatever case."""
+    return not names_without([name], rows.columns)
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str]) -> None:
     """Raise ``ValueError`` unless ``rows`` has all ``columns``, in whatever case."""
-    known = {column.lower() for column in rows.columns}
-    if unknown := [column for column in columns if column.lower() not in known]:
+    if unknown := names_without(columns, rows.columns):
         raise ValueError(f"unknown columns {unknown}; the table has {rows.columns}")
 
 
@@ -36,7 +50,7 @@ def rename(rows: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
     require_columns(rows, new_names)
     wanted = {old.lower(): new for old, new in new_names.items()}
     names = [wanted.get(column.lower(), column) for column in rows.columns]
-    if len({name.lower() for name in names}) < len(names):
+    if repeats_a_name(names):
         raise ValueError(f"renaming would repeat a column name: {names}")
     return rows.toDF(*names)
 
@@ -59,8 +73,23 @@ def where_equal(rows: DataFrame, values: Mapping[str, object]) -> DataFrame:
 
 def drop_null_keys(rows: DataFrame, keys: Iterable[str], nullable: Iterable[str] = ()) -> DataFrame:
     """The rows that have a value in all ``keys`` other than the ``nullable`` ones."""
-    nullable = set(nullable)
-    return rows.where(present(*(key for key in keys if key not in nullable)))
+    return rows.where(present(*names_without(keys, nullable)))
+
+
+def with_whole_numbers(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Make 64-bit integers of those ``columns`` that are there as text; ``12.0`` is 12.
+
+    Reading fails on text that is no whole number, since a lost id or total would go unnoticed.
+    """
+
+    def parsed(name: str) -> Column:
+        text = F.col(name)
+        complaint = F.raise_error(F.concat(F.lit(f"{name} is not a whole number: "), text))
+        return F.when(text.isNotNull(), F.coalesce(to_whole_number(text), complaint))
+
+    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+    chosen = names_without(texts, other_columns(rows, columns))
+    return rows.withColumns({name: parsed(name) for name in chosen}) if chosen else rows
 
 
 def sum_by_other_columns(rows: DataFrame, measure: str) -> DataFrame:

@@ -30,7 +30,7 @@ from ballotstar.model import (
     RegionalLevel,
     calendar,
 )
-from ballotstar.operators.relational import keep_columns, where_equal
+from ballotstar.operators.relational import has_column, keep_columns, where_equal
 from ballotstar.plans.rollups import votes_at_level
 from ballotstar.sources.tables import CANDIDATES, COALITIONS, VOTES
 
@@ -63,7 +63,7 @@ def in_state(rows: DataFrame, state: str | None) -> DataFrame:
     """The votes cast in ``state``, or the candidacies and tickets of its races."""
     if state is None:
         return rows
-    return where_equal(rows, {STATE if STATE in rows.columns else RACE_STATE: state})
+    return where_equal(rows, {STATE if has_column(rows, STATE) else RACE_STATE: state})
 
 
 def request_votes(
