@@ -3,14 +3,15 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ballotstar.model import RegionalLevel
 from ballotstar.plans.candidacy_star import ELECTION_STAR, StarFolder, election_star
 from ballotstar.plans.exchange import publish_star
-from ballotstar.plans.extracts import refresh
-from ballotstar.plans.incremental import ResumableBuild, add_election_year
+from ballotstar.plans.extracts import BY_REQUEST, ingest_files, refresh
+from ballotstar.plans.incremental import ResumableBuild, load_elections
 from ballotstar.plans.scans import request_listings, request_votes
 from ballotstar.plans.warehouse import audit_star
 from ballotstar.queries import all_queries
@@ -69,7 +70,14 @@ def request(args: argparse.Namespace) -> None:
 def load(args: argparse.Namespace) -> None:
     """Load raw CSV responses into a store that the other commands take as their input."""
     spark = build_session()
-    _print_tables(refresh(Store(spark, args.output), EXTRACTS.read(spark, args.input)))
+    extracts, layout = EXTRACTS.read(spark, args.input), replace(BY_REQUEST, buckets=args.buckets)
+    _print_tables(refresh(Store(spark, args.output), extracts, layout=layout))
+
+
+def load_csv(args: argparse.Namespace) -> None:
+    """Load a folder of CSV files with any headers as one source table of a store."""
+    store = Store(build_session(), args.output)
+    _print_tables(ingest_files(store, SOURCES[args.source], args.folder))
 
 
 def build_star(args: argparse.Namespace) -> None:
@@ -83,12 +91,21 @@ def build_star(args: argparse.Namespace) -> None:
 
 
 def add_year(args: argparse.Namespace) -> None:
-    """Merge one general election into a stored star and export it again."""
-    folder = StarFolder(build_session(), args.output)
-    add_election_year(folder.store, args.input, args.year)
+    """Merge elections into a stored star, in place of what it had of them, and export it again."""
+    spark = build_session()
+    folder = StarFolder(spark, args.output)
+    votes, candidates = VOTES.read(spark, args.input), CANDIDATES.read(spark, args.input)
+    load_elections(folder.store, args.year, votes, candidates)
     _print_tables(folder.export())
 
 
+def adopt(args: argparse.Namespace) -> None:
+    """Take over a star that exists only as gzip CSV files, so that years can be added to it."""
+    folder = StarFolder(build_session(), args.output)
+    folder.adopt(args.folder)
+    _print_tables(folder.export(upper_case=True))
+
+
 def audit(args: argparse.Namespace) -> None:
     """Check a stored star's ids and foreign keys, and fail if they are not sound."""
     stored = StarFolder(build_session(), args.star).store.current()
@@ -189,12 +206,21 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--filter", type=_column_and_value, action="append", default=[])
     options.add_argument("--columns", nargs="+")
 
-    command("load", load, tables, output)
+    options = command("load", load, tables, output)
+    options.add_argument(
+        "--buckets", type=int, default=BY_REQUEST.buckets, help="per year and office of a new store"
+    )
+
+    options = command("load-csv", load_csv, output)
+    options.add_argument("source", choices=SOURCES)
+    options.add_argument("folder")
 
     options = command("build-star", build_star, tables, output)
     options.add_argument("--resumable", action="store_true", help="continue where a run stopped")
 
-    command("add-year", add_year, tables, output).add_argument("year")
+    command("add-year", add_year, tables, output).add_argument("year", nargs="+")
+
+    command("adopt", adopt, output).add_argument("folder", help="where the <table>.csv.gz are")
 
     command("audit", audit).add_argument("star", help="the output folder of build-star")
 

@@ -12,9 +12,13 @@ from ballotstar.operators.ordering import number_rows
 from ballotstar.operators.relational import (
     drop_null_keys,
     greatest_per_key,
+    has_column,
+    names_without,
     other_columns,
     rename,
+    repeats_a_name,
     union_all,
+    with_whole_numbers,
 )
 from ballotstar.sources.scratch import checkpoint
 
@@ -51,16 +55,20 @@ class Dimension:
         key = [self.key] if isinstance(self.key, str) else self.key or self.columns[:1]
         for name, value in (("columns", self.columns), ("key", key), ("nullable", self.nullable)):
             object.__setattr__(self, name, tuple(value))
-        names = (ID, PREVIOUS_ID, *self.columns)
-        if not self.columns or len(set(names)) < len(names):
+        if not self.columns or repeats_a_name([ID, PREVIOUS_ID, *self.columns]):
             raise ValueError(f"{self.name} needs distinct columns besides {ID} and {PREVIOUS_ID}")
-        if unknown := sorted({*self.key, *self.nullable}.difference(self.columns)):
+        if unknown := names_without([*self.key, *self.nullable], self.columns):
             raise ValueError(f"{unknown} are not columns of {self.name}")
 
     @property
     def order(self) -> tuple[str, ...]:
         """The total order in which members are numbered: the key, then the other columns."""
-        return (*self.key, *(column for column in self.columns if column not in self.key))
+        return (*self.key, *names_without(self.columns, self.key))
+
+    @property
+    def identity(self) -> tuple[str, ...]:
+        """The columns in which two rows must agree to be the same member."""
+        return self.key if self.consolidated else self.order
 
 
 @dataclass(frozen=True)
@@ -75,7 +83,7 @@ class Star:
         object.__setattr__(self, "dimensions", tuple(self.dimensions))
         object.__setattr__(self, "measures", tuple(self.measures))
         for names in (self.tables, self.fact_columns):
-            if len(set(names)) < len(names):
+            if repeats_a_name(names):
                 raise ValueError(f"a name is used twice in {names}")
 
     @property
@@ -92,7 +100,17 @@ class Star:
     def fact_inputs(self) -> tuple[str, ...]:
         """The source columns that a fact is made from: all natural keys and the measures."""
         keys = (column for dimension in self.dimensions for column in dimension.key)
-        return tuple(dict.fromkeys((*keys, *self.measures)))
+        return _each_once([*keys, *self.measures])
+
+    @property
+    def source_columns(self) -> tuple[str, ...]:
+        """The source columns that any of the tables is made from."""
+        columns = (column for dimension in self.dimensions for column in dimension.columns)
+        return _each_once([*columns, *self.measures])
+
+
+def _each_once(names: Sequence[str]) -> tuple[str, ...]:
+    return tuple({name.lower(): name for name in names}.values())
 
 
 def members_of(source: DataFrame, dimension: Dimension) -> DataFrame:
@@ -119,11 +137,19 @@ def merge_members(stored: DataFrame, source: DataFrame, dimension: Dimension) ->
     A last column, ``previous_id``, holds the member's greatest stored id, or null if it is new.
     Merging is idempotent, and the order and size of the batches do not affect the ids.
     """
-    known = stored.select(*dimension.columns, F.col(ID).alias(PREVIOUS_ID))
+    known = _numbered(stored).select(*dimension.columns, F.col(ID).alias(PREVIOUS_ID))
     rows = union_all([known, source.select(*dimension.columns)])
     return number_members(_reduce_to_members(rows, dimension), dimension)
 
 
+def replace_members(stored: DataFrame, source: DataFrame, dimension: Dimension) -> DataFrame:
+    """Like ``merge_members``, but ``stored`` lends only its ids: no member or value survives."""
+    known = _numbered(stored).select(*dimension.identity, F.col(ID).alias(PREVIOUS_ID))
+    rows = union_all([source.select(*dimension.columns, F.lit(True).alias("_current")), known])
+    members = _reduce_to_members(rows, dimension).where("_current").drop("_current")
+    return number_members(members, dimension)
+
+
 def upsert_members(
     stored: DataFrame, source: DataFrame, dimension: Dimension, next_id: int
 ) -> DataFrame:
@@ -133,7 +159,7 @@ def upsert_members(
     ``stored`` must hold each member once.
     """
     values = F.struct(*dimension.columns)
-    known = stored.select(ID, *dimension.columns, values.alias("_stored"))
+    known = _numbered(stored).select(ID, *dimension.columns, values.alias("_stored"))
     rows = union_all([known, source.select(*dimension.columns)])
     action = (
         F.when(F.isnull(ID), "inserted")
@@ -146,15 +172,21 @@ def upsert_members(
     return members.where(F.isnotnull(ID)).unionByName(inserted)
 
 
+def _numbered(table: DataFrame) -> DataFrame:
+    """A dimension table with numeric ids, even if it was read from text."""
+    return with_whole_numbers(table, [ID])
+
+
 def _reduce_to_members(rows: DataFrame, dimension: Dimension) -> DataFrame:
-    identity = dimension.key if dimension.consolidated else dimension.order
+    identity = dimension.identity
     members = greatest_per_key(drop_null_keys(rows, identity, dimension.nullable), identity)
     return drop_null_keys(members, dimension.order[len(identity) :], dimension.nullable)
 
 
 def key_lookup(table: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per natural key with the greatest id and attributes, so a join cannot fan out."""
-    return greatest_per_key(drop_null_keys(table, dimension.key, dimension.nullable), dimension.key)
+    members = drop_null_keys(_numbered(table), dimension.key, dimension.nullable)
+    return greatest_per_key(members, dimension.key)
 
 
 def attach_member(rows: DataFrame, table: DataFrame, dimension: Dimension) -> DataFrame:
@@ -163,7 +195,7 @@ def attach_member(rows: DataFrame, table: DataFrame, dimension: Dimension) -> Da
     The number of rows is unchanged; a row whose key has no member gets nulls.
     """
     rows = rows.drop(dimension.foreign_key)
-    table = rename(table, {ID: dimension.foreign_key})
+    table = rename(_numbered(table), {ID: dimension.foreign_key})
     added = table.select(*dimension.key, *other_columns(table, rows.columns))
     return look_up(rows, key_lookup(added, dimension), dimension.key)
 
@@ -175,7 +207,8 @@ def derive_fact(source: DataFrame, star: Star, tables: Mapping[str, DataFrame])
     """
     ids_by_key = defaultdict(list)
     for index, dimension in enumerate(star.dimensions):
-        ids = tables[dimension.name].select(*dimension.key, F.col(ID).alias(f"_id_{index}"))
+        table = _numbered(tables[dimension.name])
+        ids = table.select(*dimension.key, F.col(ID).alias(f"_id_{index}"))
         ids_by_key[dimension.key].append(drop_null_keys(ids, dimension.key, dimension.nullable))
     facts = source.select(*star.fact_inputs)
     for key, ids in ids_by_key.items():
@@ -193,14 +226,14 @@ def follow(
 
 
 def recover_fact_inputs(star: Star, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The natural keys and measures behind stored facts, from which they can be keyed again."""
+    """The natural keys and measures behind stored facts, as far as their members tell them."""
     facts = tables[star.fact]
     for dimension in star.dimensions:
         keys = {column: f"_key_{column}" for column in dimension.key}
         table = rename(tables[dimension.name], keys)
         # A fact that misses one dimension may still learn a shared key column from another.
         known = {
-            column: F.coalesce(column, found) if column in facts.columns else F.col(found)
+            column: F.coalesce(column, found) if has_column(facts, column) else F.col(found)
             for column, found in keys.items()
         }
         facts = follow(facts, table, dimension, list(keys.values()))

@@ -28,11 +28,11 @@ from ballotstar.model import (
 )
 from ballotstar.operators.dimensions import ID, Dimension, Star, derive_dimension, follow
 from ballotstar.operators.relational import union_all
-from ballotstar.plans.exchange import export_tables, open_export, publish_star
+from ballotstar.plans.exchange import adopt_star, export_tables, open_export
 from ballotstar.plans.totals import total_candidacies
-from ballotstar.plans.warehouse import audit_star, read_star, refresh_dimensions, store_star
-from ballotstar.sources.databases import CatalogDatabase
-from ballotstar.sources.scratch import new_folder, stage
+from ballotstar.plans.warehouse import SOURCE_ROWS, audit_star, read_star, store_star
+from ballotstar.sources.databases import Database
+from ballotstar.sources.scratch import new_folder
 from ballotstar.sources.store import Snapshot, Store
 from ballotstar.sources.tables import CANDIDATES, VOTES
 
@@ -85,14 +85,28 @@ class StarFolder:
         self.store = Store(spark, f"{output_dir}/tables")
         self.export_dir = f"{output_dir}/export"
 
-    def export(self) -> Snapshot:
-        """Export all stored tables as gzip CSV, unless the export is up to date."""
+    def adopt(self, old_dir: str) -> Snapshot:
+        """Take over the election star that exists as ``<table>.csv.gz`` in ``old_dir``."""
+        return adopt_star(self.store, ELECTION_STAR, old_dir, numbers=[TOTAL])
+
+    def export(self, upper_case: bool | None = None) -> Snapshot:
+        """Export the star's tables as gzip CSV, unless the export is up to date.
+
+        The headers are in ``upper_case`` or not; by default as in the export before.
+        """
         spark, latest = self.store.spark, self.store.current()
         exported = open_export(spark, self.export_dir).current()
-        if exported.notes.get("source_commit") == latest.number:
+        if upper_case is None:
+            upper_case = exported.notes.get("upper_case", False)
+        notes = {"source_commit": latest.number, "upper_case": upper_case}
+        if exported.notes == notes:
             return exported
-        stored = {table: latest.read(table) for table in latest.tables}
-        return export_tables(spark, stored, self.export_dir, source_commit=latest.number)
+        stored = {table: latest.read(table) for table in latest.tables if table != SOURCE_ROWS}
+        if upper_case:
+            stored = {
+                name: rows.toDF(*map(str.upper, rows.columns)) for name, rows in stored.items()
+            }
+        return export_tables(spark, stored, self.export_dir, **notes)
 
 
 def star_source(
@@ -108,7 +122,7 @@ def star_source(
 
 
 def _build(store: Store, data_dir: str) -> Snapshot:
-    return store_star(store, ELECTION_STAR, stage(star_source(store.spark, data_dir)))
+    return store_star(store, ELECTION_STAR, star_source(store.spark, data_dir))
 
 
 def election_star(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -123,7 +137,7 @@ def municipal_star_with_nulls(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build and store the star of mayors and councillors so that no vote is lost."""
-    source = stage(star_source(spark, data_dir, MUNICIPAL_SLICES, keep_nulls=True))
+    source = star_source(spark, data_dir, MUNICIPAL_SLICES, keep_nulls=True)
     built = store_star(StarFolder(spark, output_dir).store, LOSSLESS_STAR, source)
     return built.read(LOSSLESS_STAR.fact)
 
@@ -156,14 +170,9 @@ def _store_alone(
     return Store(spark, output_dir).replace(dimension.name, members)
 
 
-def publish_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the star's dimensions, publish them twice, and list what the tables then hold."""
+def published_members(database: Database) -> DataFrame:
+    """What the three published dimensions hold, listed in one table."""
     names = [dimension.name for dimension in ELECTION_STAR.dimensions]
-    folder, database = StarFolder(spark), CatalogDatabase.scratch(spark)
-    refresh_dimensions(folder.store, ELECTION_STAR.dimensions, stage(star_source(spark, data_dir)))
-    folder.export()
-    for _ in range(2):
-        publish_star(folder.export_dir, ELECTION_STAR, database)
     tables = union_all(database.read(name).withColumn("table_name", F.lit(name)) for name in names)
     return tables.select("table_name", ID, *CANDIDACY_KEY, VOTER_ID, FULL_NAME, BALLOT_NAME, TOTAL)
 

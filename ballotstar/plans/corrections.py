@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ballotstar.functions.conditions import present
 from ballotstar.functions.election import stamp, vote_count
-from ballotstar.model import BALLOT, COUNT, RACE, SECTION, YEAR
+from ballotstar.model import BALLOT, COUNT, OFFICE, RACE, SECTION, YEAR
 from ballotstar.operators.concurrency import run_concurrently
 from ballotstar.operators.relational import last_per_key
 from ballotstar.sources.store import Layout, Snapshot, Store
@@ -17,6 +17,7 @@ STAMPED_AT = "stamped_at"
 CURRENT_COUNTS = "current_counts"
 UNKEYED_VOTES = "unkeyed_votes"
 BY_YEAR = Layout({"year": YEAR})
+BY_SECTION_BUCKET = Layout({"year": YEAR, "office": OFFICE}, bucket_by=SECTION, buckets=8)
 
 
 def reported_counts(votes: DataFrame) -> DataFrame:
@@ -35,21 +36,26 @@ def latest_counts(reports: DataFrame) -> DataFrame:
     return last_per_key(reports, COUNT_KEY, [STAMPED_AT, COUNT])
 
 
-def merge_corrections(store: Store, votes: DataFrame) -> Snapshot:
+def merge_corrections(
+    store: Store, votes: DataFrame, layout: Layout = BY_SECTION_BUCKET
+) -> Snapshot:
     """Merge a batch of vote rows into the stored current counts; repeating it changes nothing.
 
-    Only the years that occur in the batch are rewritten. Rows with a null in their key can replace
-    nothing, and are kept once each in a table of their own.
+    Only the buckets of the batch's own sections are rewritten. Their number is fixed by the first
+    batch's ``layout``; choose it so that a bucket holds a few files. Rows with a null in their key
+    can replace nothing, and are kept once each in a table of their own.
     """
     reports, unkeyed = reported_counts(votes), votes.where(~present(*COUNT_KEY))
-    years = BY_YEAR.partitions_of(votes)
     with store.commit() as draft:
+        layout = draft.layout_of(CURRENT_COUNTS, layout)
+        touched = layout.partitions_of(reports)
         if CURRENT_COUNTS in draft:
-            reports = reports.unionByName(draft.read(CURRENT_COUNTS, years))
+            reports = reports.unionByName(draft.read(CURRENT_COUNTS, touched))
             unkeyed = unkeyed.subtract(draft.read(UNKEYED_VOTES))
+        counts = layout.gather(latest_counts(reports))
         run_concurrently(
             store.spark,
-            lambda: draft.replace(CURRENT_COUNTS, latest_counts(reports), BY_YEAR, years),
+            lambda: draft.replace(CURRENT_COUNTS, counts, layout, touched),
             lambda: draft.append(UNKEYED_VOTES, unkeyed.distinct()),
         )
     return draft

@@ -1,4 +1,4 @@
-"""Handing tables to other systems: gzip CSV exports, and full reloads of database tables."""
+"""Exchanging tables with other systems: gzip CSV both ways, and full reloads of database tables."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
@@ -8,9 +8,12 @@ from pyspark.sql.types import StructType
 
 from ballotstar.operators.concurrency import map_concurrently
 from ballotstar.operators.dimensions import ID, Star
-from ballotstar.operators.relational import first_per_key, keep_columns
+from ballotstar.operators.relational import first_per_key, keep_columns, with_whole_numbers
+from ballotstar.plans.warehouse import KEY_MOVES, SOURCE_ROWS
 from ballotstar.sources.databases import Database
+from ballotstar.sources.files import Folder
 from ballotstar.sources.formats import GZIP_CSV, DelimitedText
+from ballotstar.sources.headed_files import HeadedFiles
 from ballotstar.sources.store import Snapshot, Store
 
 # What a database's bulk loader takes by default: CRLF line ends, and only empty text as null.
@@ -35,6 +38,38 @@ def open_export(
     return Store(spark, folder, text)
 
 
+def adopt_star(store: Store, star: Star, old_dir: str, numbers: Sequence[str] = ()) -> Snapshot:
+    """Store the tables of ``star`` that exist in ``old_dir``, ids and all, to be merged into later.
+
+    Each is a file or a folder of parts called ``<table>.csv.gz``, with its header in any case and
+    order. The old folder is only read.
+
+    Args:
+        numbers: the columns besides the ids that hold whole numbers.
+    """
+    folder, columns = Folder(store.spark, old_dir), _declared_columns(star)
+    found = [table for table in star.tables if folder.has(f"{table}.csv.gz")]
+    if not found or (star.fact in found and len(found) < len(star.tables)):
+        raise FileNotFoundError(f"{old_dir} lacks {sorted(set(star.tables).difference(found))}")
+    ids = [ID, *(dimension.foreign_key for dimension in star.dimensions)]
+
+    def adopt(table: str) -> None:
+        rows = HeadedFiles(store.spark, [f"{folder.path}/{table}.csv.gz"]).read()
+        declared = keep_columns(rows, columns[table])
+        draft.replace(table, with_whole_numbers(declared, [*ids, *numbers]))
+
+    with store.commit() as draft:
+        for table in (*star.tables, SOURCE_ROWS, KEY_MOVES):
+            draft.drop(table)
+        map_concurrently(store.spark, adopt, found)
+    return draft
+
+
+def _declared_columns(star: Star) -> dict[str, Sequence[str]]:
+    dimensions = {dimension.name: (ID, *dimension.columns) for dimension in star.dimensions}
+    return dimensions | {star.fact: star.fact_columns}
+
+
 def reload_table(
     database: Database,
     table: str,
@@ -42,6 +77,7 @@ def reload_table(
     columns: StructType,
     text: DelimitedText = LOADER_TEXT,
     key: Sequence[str] = (),
+    by_position: bool = False,
 ) -> None:
     """Replace all rows of a database table by those of headed delimited text.
 
@@ -49,8 +85,10 @@ def reload_table(
         columns: the names and types of the text's fields, which go to the columns of those names.
         text: the separator, quote and line end.
         key: if given, only one row per key is loaded: the least by its other columns in order.
+        by_position: skip each file's header whatever it says, and let the nth field fill the nth
+            of ``columns``. Otherwise header and records must match them.
     """
-    rows = text.read(database.spark, paths, columns)
+    rows = (text.read_by_position if by_position else text.read)(database.spark, paths, columns)
     database.replace_rows(table, first_per_key(rows, key) if key else rows)
 
 
@@ -62,8 +100,8 @@ def publish_star(
     Only empty text becomes null, since ``NA`` is a real ballot name.
     """
     export = open_export(database.spark, export_dir, missing=LOADER_TEXT.missing).current()
-    declared = {dimension.name: (ID, *dimension.columns) for dimension in star.dimensions}
-    if include_fact:
-        declared[star.fact] = star.fact_columns
+    declared = _declared_columns(star)
+    if not include_fact:
+        del declared[star.fact]
     tables = {name: keep_columns(export.read(name), columns) for name, columns in declared.items()}
     map_concurrently(database.spark, lambda name: database.replace_rows(name, tables[name]), tables)

@@ -26,16 +26,40 @@ from ballotstar.operators.concurrency import map_concurrently, run_concurrently
 from ballotstar.operators.joins import join_on
 from ballotstar.operators.relational import first_per_key, last_per_key, union_all
 from ballotstar.sources.bodies import header_names, inspect_records, split_records
+from ballotstar.sources.headed_files import HeadedFiles
 from ballotstar.sources.scratch import checkpoint, stage
-from ballotstar.sources.store import Draft, Layout, Snapshot, Store
-from ballotstar.sources.tables import EXTRACTS
+from ballotstar.sources.store import OTHER, Draft, Layout, Snapshot, Store
+from ballotstar.sources.tables import EXTRACTS, SourceTable
 
 EXTRACT_ID = "extract_id"
 REQUEST = ("ano", "cargo", "area")
 ARRIVAL = ("fetched_at", EXTRACT_ID)
 
 BY_SLICE = Layout({"year": YEAR, "office": OFFICE})
-BY_REQUESTED_YEAR = Layout({"year": "ano"})
+
+
+class RequestLayout(Layout):
+    """By year and office, in buckets of requests.
+
+    A record that is not of the slice that was asked for goes to the ``other`` folders. So readers
+    can prune by the records' own values, and a request's records are still in two known places.
+    """
+
+    def labels(self) -> dict[str, Column]:
+        as_requested = (F.col(YEAR) == F.col("ano")) & (F.col(OFFICE) == F.col("cargo"))
+        labels = super().labels()
+        return labels | {
+            at: F.when(as_requested, labels[at]).otherwise(OTHER) for at in self.levels
+        }
+
+    def partitions_of_requests(self, requests: DataFrame) -> set[str]:
+        """The partitions in which the records of ``requests`` can lie."""
+        # The second of these two rows stands for any stray record.
+        slices = F.stack(F.lit(2), "ano", "cargo", F.lit(OTHER), F.lit(OTHER)).alias(YEAR, OFFICE)
+        return self.partitions_of(requests.select(*REQUEST, slices))
+
+
+BY_REQUEST = RequestLayout(BY_SLICE.levels, bucket_by=["area"], buckets=8)
 
 
 @dataclass(frozen=True)
@@ -102,8 +126,7 @@ def rejected_input(responses: DataFrame) -> DataFrame:
 def ingest(store: Store, feed: Feed, extracts: DataFrame) -> Snapshot:
     """Replace the feed's table by the records of all its responses, refetches included."""
     responses = feed.responses(extracts).select(EXTRACT_ID, "body")
-    # Rebalancing gives a small slice one file and spreads a large one over many tasks.
-    records = feed.accepted_records(responses).hint("rebalance", YEAR, OFFICE)
+    records = BY_SLICE.gather(feed.accepted_records(responses))
     with store.commit() as draft:
         run_concurrently(
             store.spark,
@@ -113,11 +136,31 @@ def ingest(store: Store, feed: Feed, extracts: DataFrame) -> Snapshot:
     return draft
 
 
-def apply_responses(draft: Draft, feed: Feed, extracts: DataFrame) -> None:
+def ingest_files(store: Store, table: SourceTable, folder: str) -> Snapshot:
+    """Replace ``table`` by the records of all CSV files in ``folder``, each read by its own header.
+
+    Records with too many fields go to ``<table>_quarantine`` under the name of their file.
+    """
+    records = HeadedFiles(store.spark, [folder]).records(table.schema.names)
+    accepted = BY_SLICE.gather(records.where(F.isnull("fault")).select(*table.schema.names))
+    rejected = records.where(F.isnotnull("fault")).withColumnRenamed("fault", "reason")
+    with store.commit() as draft:
+        run_concurrently(
+            store.spark,
+            lambda: draft.replace(table.name, accepted, BY_SLICE),
+            lambda: draft.replace(f"{table.name}_quarantine", rejected.drop(*table.schema.names)),
+        )
+    return draft
+
+
+def apply_responses(
+    draft: Draft, feed: Feed, extracts: DataFrame, layout: RequestLayout = BY_REQUEST
+) -> None:
     """Bring the feed's table to the records of each request's latest usable response.
 
-    Only the responses that supersede the stored ones are bound to columns, and only their years
-    are rewritten. Responses may come in any order and any number of times.
+    Only the responses that supersede the stored ones are bound to columns, and only their buckets
+    are rewritten. Responses may come in any order and any number of times. The number of buckets is
+    fixed by the ``layout`` of the first load.
     """
     responses = feed.responses(extracts)
     offered = responses.where(_is_usable()).select(*REQUEST, *ARRIVAL, F.lit(False).alias("stored"))
@@ -132,22 +175,30 @@ def apply_responses(draft: Draft, feed: Feed, extracts: DataFrame) -> None:
 
     bodies = responses.select(EXTRACT_ID, *REQUEST, "body").join(fresh, EXTRACT_ID, "semi")
     records = feed.accepted_records(bodies.dropDuplicates([EXTRACT_ID]))
-    years = BY_REQUESTED_YEAR.partitions_of(fresh)
+    layout = draft.layout_of(feed.table, layout)
+    touched = layout.partitions_of_requests(fresh)
     if feed.table in draft:
-        unaffected = join_on(draft.read(feed.table, years), fresh, REQUEST, "anti")
+        unaffected = join_on(draft.read(feed.table, touched), fresh, REQUEST, "anti")
         records = records.unionByName(unaffected)
     run_concurrently(
         draft.store.spark,
-        lambda: draft.replace(feed.table, records, BY_REQUESTED_YEAR, years),
+        lambda: draft.replace(feed.table, layout.gather(records), layout, touched),
         lambda: draft.replace(feed.responses_table, current.drop("stored")),
         lambda: draft.append(feed.quarantine_table, rejected),
     )
 
 
-def refresh(store: Store, extracts: DataFrame, feeds: Sequence[Feed] = FEEDS) -> Snapshot:
+def refresh(
+    store: Store,
+    extracts: DataFrame,
+    feeds: Sequence[Feed] = FEEDS,
+    layout: RequestLayout = BY_REQUEST,
+) -> Snapshot:
     """``apply_responses`` for ``feeds`` in one commit. The store can then be other jobs' input."""
     with store.commit() as draft:
-        map_concurrently(store.spark, lambda feed: apply_responses(draft, feed, extracts), feeds)
+        map_concurrently(
+            store.spark, lambda feed: apply_responses(draft, feed, extracts, layout), feeds
+        )
     return draft
 
 

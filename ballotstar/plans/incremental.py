@@ -1,14 +1,28 @@
-"""Growing the election star piece by piece: one more year, or a build that stops and resumes."""
+"""Growing the election star piece by piece: new and reloaded years, or a build that resumes."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotstar.model import OFFICE, TOTAL, YEAR, Office, Slice, calendar
+from ballotstar.functions.election import in_slices
+from ballotstar.model import (
+    BALLOT_NAME,
+    FULL_NAME,
+    OFFICE,
+    ROUND,
+    TOTAL,
+    UNIT,
+    YEAR,
+    Office,
+    Slice,
+    calendar,
+)
 from ballotstar.operators.dimensions import ID, PREVIOUS_ID, Star, follow
+from ballotstar.operators.joins import join_on
 from ballotstar.plans.candidacy_star import (
     CANDIDACIES,
+    CANDIDACY_KEY,
     ELECTION_STAR,
     GENERAL_SLICES,
     PEOPLE,
@@ -16,21 +30,59 @@ from ballotstar.plans.candidacy_star import (
     StarFolder,
     star_source,
 )
+from ballotstar.plans.totals import total_candidacies
 from ballotstar.plans.warehouse import KEY_MOVES, key_uses, merge_into_star, store_star
-from ballotstar.sources.scratch import new_folder, stage
+from ballotstar.sources.scratch import new_folder
 from ballotstar.sources.store import Snapshot, Store
+from ballotstar.sources.tables import CANDIDATES, VOTES
 
 
-def add_election_year(store: Store, data_dir: str, year: int | str) -> Snapshot:
-    """Merge one general election into a stored star, reading only that year of the sources.
+def load_elections(
+    store: Store, years: Iterable[int | str], votes: DataFrame, candidates: DataFrame
+) -> Snapshot:
+    """Merge the elections of ``years`` into a stored star, in place of what it had of them.
 
-    The tables end up as if the star had been built with the year from the start.
+    The tables end up as if the star had been built with this delivery from the start. So a total
+    can fall, a withdrawn candidacy vanishes, and a person loses a name that no candidacy has.
     """
-    slices = [piece for piece in GENERAL_SLICES if piece.year == str(year)]
-    if not slices:
+    years = sorted(set(map(str, years)))
+    slices = [piece for piece in calendar(Office) if piece.year in years]
+    if unknown := sorted(set(years).difference(piece.year for piece in slices)):
+        raise ValueError(f"there is no election in {unknown}")
+    source = total_candidacies(votes.where(in_slices(slices)), candidates.where(in_slices(slices)))
+    return merge_into_star(store, ELECTION_STAR, source, replacing=F.col(YEAR).isin(years))
+
+
+def add_election_year(store: Store, data_dir: str, year: int | str) -> Snapshot:
+    """Merge in, or reload, one general election, reading only that year of the sources."""
+    if str(year) not in {piece.year for piece in GENERAL_SLICES}:
         raise ValueError(f"there is no general election in {year}")
-    source = stage(star_source(store.spark, data_dir, slices))
-    return merge_into_star(store, ELECTION_STAR, source, replacing=F.col(YEAR) == str(year))
+    votes, candidates = (table.read(store.spark, data_dir) for table in (VOTES, CANDIDATES))
+    return load_elections(store, [year], votes, candidates)
+
+
+def _described_facts(
+    star: Snapshot, of_candidacy: Sequence[str], of_person: Sequence[str]
+) -> DataFrame:
+    facts = star.read(ELECTION_STAR.fact)
+    for dimension, columns in zip(ELECTION_STAR.dimensions, (of_candidacy, of_person, [TOTAL])):
+        facts = follow(facts, star.read(dimension.name), dimension, columns)
+    return facts
+
+
+def report_changed_totals(before: Snapshot, after: Snapshot) -> DataFrame:
+    """Every fact after a reload, with its person, its total and the ``previous_total``, if any."""
+    earlier = before.read(VOTE_TOTALS.name).groupBy(*CANDIDACY_KEY)
+    facts = _described_facts(after, CANDIDACY_KEY, [FULL_NAME, BALLOT_NAME])
+    compared = join_on(facts, earlier.agg(F.max(TOTAL).alias("previous_total")), CANDIDACY_KEY)
+    return compared.drop(ROUND, UNIT)
+
+
+def report_moved_facts(merged: Snapshot) -> DataFrame:
+    """Every fact after a merge, with its slice, person, total and its candidacy's previous id."""
+    moves = merged.read(KEY_MOVES).where(F.col("dimension") == CANDIDACIES.name)
+    facts = _described_facts(merged, [YEAR, OFFICE], [FULL_NAME])
+    return follow(facts, moves, CANDIDACIES, [PREVIOUS_ID])
 
 
 def report_key_moves(merged: Snapshot, star: Star) -> DataFrame:
@@ -108,7 +160,7 @@ def star_add_election_year(spark: SparkSession, data_dir: str, year: str = "1998
     """Store the star without one year, merge that year in, and report how the ids moved."""
     store = Store(spark)
     other_years = [piece for piece in GENERAL_SLICES if piece.year != year]
-    store_star(store, ELECTION_STAR, stage(star_source(spark, data_dir, other_years)))
+    store_star(store, ELECTION_STAR, star_source(spark, data_dir, other_years))
     return report_key_moves(add_election_year(store, data_dir, year), ELECTION_STAR)
 
 

@@ -29,10 +29,8 @@ from ballotstar.operators.dimensions import (
 )
 from ballotstar.operators.ordering import number_rows
 from ballotstar.plans.candidacy_star import PEOPLE
-from ballotstar.plans.exchange import LOADER_TEXT, export_tables, open_export, reload_table
+from ballotstar.plans.exchange import export_tables, open_export
 from ballotstar.plans.warehouse import refresh_dimension
-from ballotstar.sources.databases import CatalogDatabase
-from ballotstar.sources.scratch import new_folder
 from ballotstar.sources.store import Store
 from ballotstar.sources.tables import CANDIDATES, STORED_PEOPLE
 
@@ -195,13 +193,3 @@ def export_dimension_csv(
     """Export the stored people as gzip CSV, and return what the export reads as."""
     tables = {PEOPLE.name: STORED_PEOPLE.read(spark, data_dir)}
     return export_tables(spark, tables, output_dir).read(PEOPLE.name)
-
-
-def reload_table_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass the stored people as text into a table keyed by voter id, loading it twice."""
-    people, path = STORED_PEOPLE.read(spark, data_dir), new_folder(spark, "people")
-    LOADER_TEXT.write(people, path)
-    database = CatalogDatabase.scratch(spark)
-    for _ in range(2):
-        reload_table(database, PEOPLE.name, [path], people.schema, key=PEOPLE.key)
-    return database.read(PEOPLE.name)

@@ -25,4 +25,5 @@ def section_vote_star(
 ) -> DataFrame:
     """Build and store the star of all section votes, and return its facts: one per vote row."""
     votes = VOTES.read(spark, data_dir).withColumn(COUNT, vote_count())
-    return store_star(Store(spark, output_dir), SECTION_STAR, votes).read(SECTION_STAR.fact)
+    built = store_star(Store(spark, output_dir), SECTION_STAR, votes, keep_rows=False)
+    return built.read(SECTION_STAR.fact)

@@ -20,11 +20,15 @@ from ballotstar.operators.dimensions import (
     derive_fact,
     merge_members,
     recover_fact_inputs,
+    replace_members,
 )
 from ballotstar.operators.relational import union_all
 from ballotstar.sources.store import Draft, Snapshot, Store
 
 KEY_MOVES = "key_moves"
+# What a star was cut from. Its tables cannot tell which rows brought a member or lacked one.
+SOURCE_ROWS = "source_rows"
+_ONLY_FOR = "_only_for"
 
 
 def read_star(snapshot: Snapshot, star: Star) -> dict[str, DataFrame]:
@@ -32,12 +36,18 @@ def read_star(snapshot: Snapshot, star: Star) -> dict[str, DataFrame]:
     return {table: snapshot.read(table) for table in star.tables}
 
 
-def store_star(store: Store, star: Star, source: DataFrame) -> Snapshot:
+def store_star(store: Store, star: Star, source: DataFrame, keep_rows: bool = True) -> Snapshot:
     """Replace all tables of ``star`` by those of ``source``.
 
-    ``source`` is read once per table, so it should be a stored or staged table.
+    Args:
+        keep_rows: store the source rows too, which makes later merges exact. Without them,
+            ``source`` is read once per table, so it should be a stored table.
     """
     with store.commit() as draft:
+        draft.drop(SOURCE_ROWS)
+        if keep_rows:
+            draft.replace(SOURCE_ROWS, _as_source_rows(source, star))
+            source = draft.read(SOURCE_ROWS)
         _write_dimensions(draft, star.dimensions, source, overwrite=True)
         _write_fact(draft, star, source)
         draft.drop(KEY_MOVES)
@@ -71,30 +81,66 @@ def merge_into_star(
 ) -> Snapshot:
     """Add the rows of ``source`` to a stored star, without the sources of what is there already.
 
-    The stored facts are keyed again through the natural keys of the members they point to. The
-    table ``key_moves`` gets each member's new and previous id, for whoever else holds old ids.
+    All tables end up as a whole build would leave them, ids included: a fact gains the member that
+    it lacked, and a member vanishes with the last row that had it. The table ``key_moves`` gets
+    each member's new and previous id, for whoever else holds old ids. A merge that moves no id
+    leaves that table alone, so a retry cannot erase the moves of the merge that it repeats.
 
     Args:
-        replacing: a condition on the natural keys. Stored facts that meet it give way to those
-            of ``source``, which makes the merge safe to repeat.
+        replacing: a condition on the star's source columns. Earlier rows that meet it give way to
+            those of ``source``, which makes the merge safe to repeat.
     """
     with store.commit() as draft:
-        inputs = source.select(*star.fact_inputs)
-        if star.fact in draft:
-            earlier = recover_fact_inputs(star, read_star(draft, star))
-            if replacing is not None:
-                earlier = earlier.where(~replacing.eqNullSafe(True))
-            inputs = inputs.unionByName(earlier)
-        merged = _write_dimensions(draft, star.dimensions, source, overwrite=False)
-        moves = (
-            members.select(F.lit(name).alias("dimension"), ID, PREVIOUS_ID)
-            for name, members in merged.items()
-        )
-        draft.replace(KEY_MOVES, union_all(moves))
-        _write_fact(draft, star, inputs)
+        earlier = _earlier_rows(draft, star, source)
+        if replacing is not None:
+            earlier = earlier.where(~replacing.eqNullSafe(True))
+        draft.replace(SOURCE_ROWS, _as_source_rows(source, star).unionByName(earlier))
+        rows = draft.read(SOURCE_ROWS)
+
+        def rows_for(table: str) -> DataFrame:
+            return rows.where(F.coalesce(_ONLY_FOR, F.lit(table)) == table)
+
+        def renumber(dimension: Dimension) -> tuple[DataFrame, bool]:
+            name = dimension.name
+            stored = draft.read(name) if name in draft else _no_members(rows, dimension)
+            members = replace_members(stored, rows_for(name), dimension)
+            draft.replace(name, members.drop(PREVIOUS_ID))
+            stayed = F.count_if(F.col(ID) == F.col(PREVIOUS_ID))
+            counts = {*members.agg(F.count("*"), stayed).first(), stored.count()}
+            return members.select(F.lit(name).alias("dimension"), ID, PREVIOUS_ID), len(counts) > 1
+
+        moves, moved = zip(*map_concurrently(store.spark, renumber, star.dimensions))
+        if any(moved) or KEY_MOVES not in draft:
+            draft.replace(KEY_MOVES, union_all(moves))
+        _write_fact(draft, star, rows_for(star.fact))
     return draft
 
 
+def _as_source_rows(source: DataFrame, star: Star) -> DataFrame:
+    return source.select(*star.source_columns, F.lit(None).cast("string").alias(_ONLY_FOR))
+
+
+def _no_members(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    return rows.select(F.lit(None).cast("bigint").alias(ID), *dimension.columns).limit(0)
+
+
+def _earlier_rows(draft: Draft, star: Star, source: DataFrame) -> DataFrame:
+    """The rows behind the stored star.
+
+    Of a star that came without them, each member and each fact is a row for its own table only.
+    Such a fact cannot regain a key that it has lost, and such a member is only replaced by a
+    condition on its own columns.
+    """
+    if SOURCE_ROWS in draft:
+        return draft.read(SOURCE_ROWS)
+    tables = {name: draft.read(name) for name in star.tables if name in draft}
+    parts = {d.name: tables[d.name].select(*d.columns) for d in star.dimensions if d.name in tables}
+    if star.fact in tables:
+        parts[star.fact] = recover_fact_inputs(star, tables)
+    marked = (rows.withColumn(_ONLY_FOR, F.lit(name)) for name, rows in parts.items())
+    return union_all([_as_source_rows(source, star).limit(0), *marked])
+
+
 def key_uses(snapshot: Snapshot, star: Star) -> DataFrame:
     """The ``dimension`` and ``id`` of every foreign key of every stored fact."""
     foreign_keys = [F.col(each.foreign_key).alias(each.name) for each in star.dimensions]

@@ -49,7 +49,7 @@ def split_records(bodies: DataFrame, columns: Sequence[str]) -> DataFrame:
         bodies.withColumn("header", header_names(F.col("body")))
         .withColumns({"width": F.size("header"), "positions": positions})
         .select(*kept, "width", "positions", records)
-        .withColumns({"fault": _fault(F.col("record"), F.col("width")), "values": values})
+        .withColumns({"fault": record_fault(F.col("record"), F.col("width")), "values": values})
         .select(*kept, "record_no", "record", "fault", *bound)
     )
 
@@ -62,7 +62,7 @@ def inspect_records(body: Column) -> Column:
             _records(body),
             lambda record, index: F.struct(
                 index.alias("record_no"),
-                _fault(record, width).alias("fault"),
+                record_fault(record, width).alias("fault"),
                 record.alias("record"),
                 (_field_count(record) < width).alias("short"),
             ),
@@ -99,10 +99,15 @@ def _field_count(record: Column) -> Column:
     return F.when(record.contains('"'), F.size(_raw_fields(record))).otherwise(commas + 1)
 
 
-def _fault(record: Column, width: Column) -> Column:
-    # An unclosed quote runs to the end of the body, so only a record's last field can have one.
-    unclosed = record.contains('"') & matches(record, f'(?:{_FIELD},)*+"{_INSIDE_QUOTES}')
-    return F.when(unclosed, "unclosed_quote").when(_field_count(record) > width, "too_many_fields")
+def record_fault(record: Column, width: Column) -> Column:
+    """Why the text of a record does not fit a header of ``width`` names, or null if it does."""
+    too_long = _field_count(record) > width
+    return F.when(ends_in_quotes(record), "unclosed_quote").when(too_long, "too_many_fields")
+
+
+def ends_in_quotes(text: Column) -> Column:
+    """Whether the last field of ``text`` opens a quote that it does not close."""
+    return text.contains('"') & matches(text, f'(?:{_FIELD},)*+"{_INSIDE_QUOTES}')
 
 
 def _unquote(field: Column) -> Column:

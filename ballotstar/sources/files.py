@@ -1,10 +1,26 @@
 """Listing folders and keeping small text files on whichever file system Spark is set up for."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 
+def read_lines(spark: SparkSession, file: str) -> Iterator[str]:
+    """The lines of a plain or compressed UTF-8 file, fetched only as far as they are asked for."""
+    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    hadoop, java_io = jvm.org.apache.hadoop, jvm.java.io
+    path = hadoop.fs.Path(file)
+    stream = path.getFileSystem(settings).open(path)
+    try:
+        if codec := hadoop.io.compress.CompressionCodecFactory(settings).getCodec(path):
+            stream = codec.createInputStream(stream)
+        reader = java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8"))
+        yield from iter(reader.readLine, None)
+    finally:
+        stream.close()
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system: local, HDFS or an object store."""
 

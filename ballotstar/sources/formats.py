@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ballotstar.functions.conditions import any_of
 from ballotstar.functions.text import null_if_token
@@ -55,12 +55,13 @@ class DelimitedText:
     """UTF-8 text with a header in every file and quotes doubled inside quoted fields.
 
     Outer spaces, backslashes and line breaks survive a round trip, which Spark's CSV defaults do
-    not promise. Such a file cannot be split between tasks, so each holds a limited number of rows.
+    not promise. A gzip file cannot be split between tasks, so each holds a limited number of rows.
 
     Attributes:
         line_end: what ends a record. If not given, a line feed is written, and each file is read
             by its own first line end, which becomes a line feed inside values too.
         missing: texts that are read as null. A field with nothing in it always is.
+        multi_line: whether values may hold line breaks. If not, tasks can share a plain file.
     """
 
     separator: str = ","
@@ -69,6 +70,7 @@ class DelimitedText:
     compression: str = "gzip"
     missing: tuple[str, ...] = MISSING_TOKENS
     rows_per_file: int = 2_000_000
+    multi_line: bool = True
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
         """Write ``rows`` to a new folder."""
@@ -81,30 +83,60 @@ class DelimitedText:
         elif partition_by:
             raise ValueError("partitioned text must end its lines with a line feed")
         else:
-            writer = self._lines(rows, quote_all).write.option("maxRecordsPerFile", 0)
-            writer.text(path, self.compression, self.line_end)
+            fields = (self.field(F.col(name), quote_all) for name in rows.columns)
+            self.write_records(rows.select(F.array(*fields)), rows.columns, path)
 
-    def read(
-        self, spark: SparkSession, paths: Sequence[str], schema: StructType | None = None
-    ) -> DataFrame:
-        """The rows of all ``paths``; without ``schema``, the header's columns as text.
+    def field(self, value: Column, quoted: bool = False) -> Column:
+        """``value`` as it is written: in quotes if it needs them or is to be ``quoted``."""
+        text, quote = value.cast("string"), F.lit(self.quote)
+        in_quotes = F.concat_ws("", quote, F.replace(text, quote, F.lit(self.quote * 2)), quote)
+        special = any_of(text.contains(mark) for mark in f"{self.separator}{self.quote}\r\n")
+        return F.when((text == "") | special | quoted, in_quotes).otherwise(F.concat_ws("", text))
+
+    def write_records(
+        self, records: DataFrame, header: Sequence[str], path: str, mode: str = "error"
+    ) -> None:
+        """Write a column of arrays of ``field`` in evenly sized files, each led by the ``header``.
+
+        Spark's CSV writer would also rewrite the line feeds inside values to ``line_end``.
+        """
+        line_end = self.line_end or "\n"
+        names = F.concat_ws(self.separator, *(self.field(F.lit(name)) for name in header))
+        first_id = F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+        opening = F.when(F.monotonically_increasing_id() == first_id, names)
+        line = F.concat_ws(line_end, opening, F.array_join("fields", self.separator))
+        lines = records.toDF("fields").hint("rebalance").select(line)
+        lines.write.mode(mode).option("maxRecordsPerFile", 0).text(path, self.compression, line_end)
+
+    def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows of all ``paths``. For files of unknown or mixed layout, see ``HeadedFiles``.
 
         Reading fails on a header that differs from the schema and on a malformed record.
         """
-        rows = spark.read.options(
+        reader = self.reader(spark).options(enforceSchema=False, mode="FAILFAST")
+        return self.without_missing(reader.csv(list(paths), schema=schema))
+
+    def read_by_position(
+        self, spark: SparkSession, paths: Sequence[str], schema: StructType
+    ) -> DataFrame:
+        """The nth field as the nth column. Absent fields are null, and surplus ones are dropped."""
+        as_text = StructType([StructField(name, StringType()) for name in schema.names])
+        rows = self.without_missing(self.reader(spark).csv(list(paths), schema=as_text))
+        return rows.select(*(F.col(f"`{field.name}`").cast(field.dataType) for field in schema))
+
+    def reader(self, spark: SparkSession) -> DataFrameReader:
+        """Spark's reader, set up for this dialect."""
+        reader = spark.read.options(
             **self._dialect(),
-            multiLine=True,
-            enforceSchema=False,
-            mode="FAILFAST",
+            multiLine=self.multi_line,
             nullValue="" if "" in self.missing else _NO_TEXT,
-        ).csv(list(paths), schema=schema, lineSep=self.line_end)
-        return rows.withColumns(
-            {
-                field.name: null_if_token(F.col(f"`{field.name}`"), self.missing)
-                for field in rows.schema
-                if isinstance(field.dataType, StringType)
-            }
         )
+        return reader.option("lineSep", self.line_end) if self.line_end else reader
+
+    def without_missing(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with null for every text that stands for a missing value."""
+        texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+        return rows.withColumns({n: null_if_token(F.col(f"`{n}`"), self.missing) for n in texts})
 
     def _dialect(self) -> dict[str, str | bool]:
         return {
@@ -118,25 +150,6 @@ class DelimitedText:
             "ignoreTrailingWhiteSpace": False,
         }
 
-    def _lines(self, rows: DataFrame, quote_all: bool) -> DataFrame:
-        """The records as text in evenly sized tasks, the first of each led by the header.
-
-        Spark's CSV writer would also rewrite the line feeds inside values to ``line_end``.
-        """
-        quote, special = F.lit(self.quote), f"{self.separator}{self.quote}\r\n"
-
-        def field(value: Column) -> Column:
-            text = value.cast("string")
-            quoted = F.concat_ws("", quote, F.replace(text, quote, F.lit(self.quote * 2)), quote)
-            needs_quotes = (text == "") | any_of(text.contains(mark) for mark in special)
-            return F.when(needs_quotes | quote_all, quoted).otherwise(F.concat_ws("", text))
-
-        header = F.concat_ws(self.separator, *(field(F.lit(name)) for name in rows.columns))
-        record = F.concat_ws(self.separator, *(field(F.col(name)) for name in rows.columns))
-        first_id = F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-        opening = F.when(F.monotonically_increasing_id() == first_id, header)
-        return rows.hint("rebalance").select(F.concat_ws(self.line_end, opening, record))
-
 
 FileFormat = Parquet | DelimitedText
 

@@ -9,13 +9,13 @@ never read. Nothing is deleted here, and a store has one writer at a time.
 import json
 import uuid
 from collections import Counter
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ballotstar.functions.text import matches
 from ballotstar.sources.files import Folder
@@ -23,6 +23,8 @@ from ballotstar.sources.formats import PARQUET, FileFormat
 from ballotstar.sources.scratch import new_folder
 
 _COMMITS = "_commits"
+_WRITE = "write="
+OTHER = "other"
 
 
 @dataclass(frozen=True)
@@ -34,16 +36,29 @@ class Layout:
 
     Attributes:
         levels: the column behind each level of folders, outermost first.
+        bucket_by: the columns whose hash deals each partition's rows into ``buckets`` more folders,
+            so that a change to a few keys rewrites only a few of them.
     """
 
     levels: Mapping[str, str] = field(default_factory=dict)
+    bucket_by: Sequence[str] = ()
+    buckets: int = 1
 
     def labels(self) -> dict[str, Column]:
         """The folder name of a row at each level."""
-        return {
-            level: F.when(matches(column, "[0-9]{1,4}"), F.col(column)).otherwise("other")
+        labels = {
+            level: F.when(matches(column, "[0-9]{1,4}"), F.col(column)).otherwise(OTHER)
             for level, column in self.levels.items()
         }
+        if self.bucket_by:
+            bucket = F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets))
+            labels["bucket"] = bucket.cast("string")
+        return labels
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """``rows`` dealt so that a small partition gets one file, and a large one many tasks."""
+        labels = self.labels()
+        return rows.withColumns(labels).hint("rebalance", *labels).drop(*labels)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall into."""
@@ -82,10 +97,30 @@ class Snapshot:
         ]
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of ``table``. Later commits do not change what this DataFrame returns."""
-        paths = self.paths(table, partitions)
+        """The rows of ``table``. Later commits do not change what this DataFrame returns.
+
+        Where a folder is named after a value, the column is taken from that name. A filter on the
+        column then prunes the folders, as it would in any partitioned table.
+        """
+        spark, paths = self.store.spark, self.paths(table, partitions)
         schema = StructType.fromJson(self.tables[table]["schema"])
-        return self.store.file_format.read(self.store.spark, paths, schema)
+        levels, root = self.tables[table].get("levels"), f"{self.store.folder.path}/{table}"
+        strays = [path for path in paths if f"={OTHER}" in path.removeprefix(root)]
+        if not levels or len(strays) == len(paths) or self.store.file_format != PARQUET:
+            return self.store.file_format.read(spark, paths, schema)
+        labelled = StructType([*schema, *(StructField(level, StringType()) for level in levels)])
+        level_of = {column.lower(): level for level, column in levels.items()}
+        named = (
+            spark.read.schema(labelled)
+            .option("basePath", root)
+            .parquet(*sorted(set(paths).difference(strays)))
+            .select(*(F.col(level_of.get(name.lower(), name)).alias(name) for name in schema.names))
+        )
+        return named.union(PARQUET.read(spark, strays, schema)) if strays else named
+
+    def layout_of(self, table: str, wanted: Layout) -> Layout:
+        """``wanted``, but with the number of buckets that ``table`` has if it exists already."""
+        return replace(wanted, buckets=self.tables[table]["buckets"]) if table in self else wanted
 
     def writes_per_partition(self, table: str) -> Counter[str]:
         """How many separate writes each partition of ``table`` now consists of."""
@@ -110,12 +145,9 @@ class Draft(Snapshot):
                 kept[write] = [partition for partition in held if partition not in partitions]
         self._write(table, rows, layout, kept)
 
-    def append(self, table: str, rows: DataFrame, layout: Layout = UNDIVIDED) -> DataFrame:
-        """Add ``rows`` to ``table``, creating it on first use, and return them as stored."""
-        earlier = set(self.paths(table)) if table in self else set()
+    def append(self, table: str, rows: DataFrame, layout: Layout = UNDIVIDED) -> None:
+        """Add ``rows`` to ``table``, creating it on first use."""
         self.replace(table, rows, layout, partitions=())
-        added = [path for path in self.paths(table) if path not in earlier]
-        return self.store.file_format.read(self.store.spark, added, rows.schema)
 
     def drop(self, table: str) -> None:
         """Leave ``table`` out of this commit, if there is one. Its files stay."""
@@ -127,12 +159,12 @@ class Draft(Snapshot):
             if stored != rows.schema.simpleString():
                 raise ValueError(f"{table} holds {stored}, not {rows.schema.simpleString()}")
         folder = self.store.folder
-        write = f"{self.number:08d}-{uuid.uuid4().hex[:12]}"
+        write, labels = f"{_WRITE}{self.number:08d}-{uuid.uuid4().hex[:12]}", layout.labels()
         self.store.file_format.write(
-            rows.withColumns(layout.labels()), f"{folder.path}/{table}/{write}", list(layout.levels)
+            rows.withColumns(labels), f"{folder.path}/{table}/{write}", list(labels)
         )
         written = [""]
-        for level in layout.levels:
+        for level in labels:
             written = [
                 f"{parent}/{name}"
                 for parent in written
@@ -141,6 +173,8 @@ class Draft(Snapshot):
             ]
         self.tables[table] = {
             "schema": rows.schema.jsonValue(),
+            "levels": dict(layout.levels),
+            "buckets": layout.buckets,
             "writes": {name: held for name, held in {**kept, write: written}.items() if held},
         }
 
@@ -201,7 +235,7 @@ class Store:
             f"{self.folder.path}/{table}/{write}"
             for table, entry in latest.tables.items()
             for write in self.folder.names(table)
-            if write not in entry["writes"] and write < f"{latest.number + 1:08d}"
+            if write not in entry["writes"] and write < f"{_WRITE}{latest.number + 1:08d}"
         ]
 
 

@@ -8,7 +8,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from ballotstar import model
 from ballotstar.sources.files import Folder
-from ballotstar.sources.formats import GZIP_CSV, PARQUET
+from ballotstar.sources.formats import PARQUET
+from ballotstar.sources.headed_files import HeadedFiles
 from ballotstar.sources.store import Store
 
 
@@ -40,7 +41,7 @@ class SourceTable:
             return self._as_declared(PARQUET.read(spark, [path], self.schema))
         for file_name in (f"{self.name}.csv", f"{self.name}.csv.gz"):
             if folder.has(file_name):
-                return self._as_declared(GZIP_CSV.read(spark, [f"{folder.path}/{file_name}"]))
+                return self._as_declared(HeadedFiles(spark, [f"{folder.path}/{file_name}"]).read())
         stored = Store(spark, data_dir).current()
         if self.name not in stored:
             raise FileNotFoundError(f"{folder.path} holds no table {self.name!r}")

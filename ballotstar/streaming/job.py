@@ -4,7 +4,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ballotstar.sources.store import Draft, Store
@@ -19,6 +20,21 @@ STATE_SETTINGS = {
 }
 
 
+def batch_time() -> Column:
+    """What tells the batches of a stream apart. Spark logs it, so a repeated batch keeps it."""
+    return F.current_timestamp()
+
+
+def first_seen(stream: DataFrame) -> DataFrame:
+    """Each distinct row of ``stream`` in the batch that first brings it, for a job in update mode.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them before
+    the shuffle, and its state tells whether any other batch had the row.
+    """
+    seen = stream.withColumn("_batch", batch_time()).groupBy(*stream.columns)
+    return seen.agg((F.min("_batch") == F.max("_batch")).alias("_new")).where("_new").drop("_new")
+
+
 class StreamJob(ABC):
     """A stream whose tables and progress live in one folder; started there again, it resumes.
 

@@ -1,47 +1,33 @@
 """Landing what arrives in stored tables: vote rows, raw responses and people."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ballotstar.model import OFFICE, SECTION, STAMP, YEAR
 from ballotstar.operators.dimensions import members_of, number_members
-from ballotstar.operators.joins import join_on
-from ballotstar.operators.relational import drop_null_keys, greatest_per_key
+from ballotstar.operators.relational import drop_null_keys
 from ballotstar.plans.candidacy_star import PEOPLE
 from ballotstar.plans.extracts import BY_SLICE, VOTE_FEED, Feed, apply_responses
 from ballotstar.plans.people import KNOWN_PEOPLE, with_padded_voter_id
-from ballotstar.sources.scratch import checkpoint
 from ballotstar.sources.store import Draft
-from ballotstar.streaming.job import StreamJob
-from ballotstar.streaming.running import RunningTable
+from ballotstar.streaming.job import StreamJob, first_seen
 
 
 class DistinctVotes(StreamJob):
     """Appends each vote row, the first time it is seen, to a table divided by year and office.
 
-    Spark's own deduplication would keep all rows a second time as state, and send all copies of
-    one row to the same task. Here the table is its own memory: a batch meets only the stored rows
-    with the same section and stamp, and copies merge before they are shuffled.
+    The rows seen are Spark's state, so a batch looks up its own rows and never reads the table.
     """
 
-    table = RunningTable("votes", layout=BY_SLICE)
+    output_mode = "update"
+    table = "votes"
 
     def prepare(self, votes: DataFrame) -> DataFrame:
-        return votes
+        return first_seen(votes)
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
-        rows = batch.withColumn("stored", F.lit(False))
-        if self.table.name in draft:
-            report = [*SECTION, YEAR, OFFICE, *STAMP]
-            reports = checkpoint(batch.select(*report).distinct())
-            stored = self.table.changes(draft, BY_SLICE.partitions_of(reports))
-            stored = join_on(stored, reports, report, "semi", nulls_match=True)
-            rows = rows.unionByName(stored.withColumn("stored", F.lit(True)))
-        fresh = greatest_per_key(rows, batch.columns).where(~F.col("stored"))
-        self.table.add(draft, fresh.drop("stored"))
+        draft.append(self.table, batch, BY_SLICE)
 
     def result(self) -> DataFrame:
-        return self.table.read(self.store.current())
+        return self.store.read(self.table)
 
 
 class ExtractLanding(StreamJob):

@@ -1,74 +1,85 @@
 """The leader and runner-up of every race, while recounts replace earlier section counts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ballotstar.functions.arrays import computed_once
 from ballotstar.functions.election import is_valid_ballot
 from ballotstar.model import BALLOT, COUNT, RACE, RACE_BALLOT, SECTION
 from ballotstar.operators.joins import join_on
-from ballotstar.operators.relational import group_by_hashed, union_all
-from ballotstar.plans.corrections import (
-    BY_YEAR,
-    COUNT_KEY,
-    STAMPED_AT,
-    latest_counts,
-    reported_counts,
-)
+from ballotstar.plans.corrections import STAMPED_AT, reported_counts
+from ballotstar.plans.extracts import BY_SLICE
 from ballotstar.sources.scratch import checkpoint
 from ballotstar.sources.store import Draft
-from ballotstar.streaming.job import StreamJob
+from ballotstar.streaming.job import StreamJob, batch_time
 from ballotstar.streaming.running import RunningTable
 
-_RACE_SECTION = (*SECTION, *RACE)
-
 
 class RaceLeaders(StreamJob):
     """Keeps the standings from a stream of votes.
 
-    A batch is compared with the stored counts of just its own sections. The differences are added
-    to the totals per ballot number, and only the races that it touches are ranked again.
+    Spark's state holds the reports of each section in each race, and yields by how much a batch
+    changes them. The differences go into the totals per ballot number, a table that does not grow
+    as more sections report, and only the races that they touch are ranked again.
     """
 
-    counts = RunningTable("section_counts", latest_counts, BY_YEAR)
-    totals = RunningTable.of_sums("race_totals", RACE_BALLOT, BY_YEAR)
+    output_mode = "update"
+    totals = "race_totals"
     leaders = RunningTable.of_latest("race_leaders", RACE)
 
     def prepare(self, votes: DataFrame) -> DataFrame:
-        reports = reported_counts(votes.where(is_valid_ballot()))
-        return reports.withColumn(COUNT, F.greatest(COUNT, F.lit(0)))
+        count = F.greatest(COUNT, F.lit(0)).alias(COUNT)
+        report = F.struct(BALLOT, STAMPED_AT, count, batch_time().alias("batch"))
+        return (
+            reported_counts(votes.where(is_valid_ballot()))
+            .withColumn("report", report)
+            .groupBy(*SECTION, *RACE)
+            .agg(F.sort_array(F.collect_set("report")).alias("reports"))
+            .withColumn("batch", batch_time())
+            .select(*RACE, F.inline(_gains(F.col("reports"), F.col("batch"))))
+        )
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
-        before = self.store.current()
-        reports = self.counts.add(draft, batch)
-        years = BY_YEAR.partitions_of(reports)
-        history = reports.withColumn("stored", F.lit(False))
-        if self.counts.name in before:
-            stored = self.counts.changes(before, years)
-            sections = reports.select(*_RACE_SECTION).distinct()
-            stored = checkpoint(join_on(stored, sections, _RACE_SECTION, "semi"))
-            history = history.unionByName(stored.withColumn("stored", F.lit(True)))
-        races = self.totals.add(draft, _gains(history)).select(*RACE).distinct()
-        touched = join_on(self.totals.read(draft, years), races, RACE, "semi")
-        self.leaders.add(draft, _top_two(touched))
+        totals = gains = checkpoint(_add_up(batch))
+        slices = BY_SLICE.partitions_of(gains)
+        if self.totals in draft:
+            totals = checkpoint(_add_up(gains.unionByName(draft.read(self.totals, slices))))
+        draft.replace(self.totals, totals, BY_SLICE, slices)
+        races = gains.select(*RACE).distinct()
+        self.leaders.add(draft, _top_two(join_on(totals, races, RACE, "semi")))
 
     def result(self) -> DataFrame:
         return self.leaders.read(self.store.current())
 
 
-def _gains(history: DataFrame) -> DataFrame:
-    """By how much the reports that are not yet stored change each number's votes.
+def _gains(reports: Column, batch: Column) -> Column:
+    """From a section's sorted reports: each number's count now, less that before the ``batch``.
 
-    A race's newly reporting ``sections`` are counted in a row of their own, without a number.
+    A section that reports for the first time is counted in an entry of its own, without a number.
     """
-    report = F.struct(STAMPED_AT, COUNT)
-    now, earlier = F.max(report)[COUNT], F.max(F.when(F.col("stored"), report))[COUNT]
-    votes = group_by_hashed(history, COUNT_KEY).agg((now - F.zeroifnull(earlier)).alias("votes"))
-    sections = history.groupBy(*_RACE_SECTION).agg((~F.bool_or("stored")).alias("is_new"))
-    return (
-        union_all([votes.select(*RACE_BALLOT, "votes"), sections.select(*RACE, "is_new")])
-        .groupBy(*RACE_BALLOT)
-        .agg(F.sum("votes").alias("votes"), F.count_if("is_new").alias("sections"))
-    )
+
+    def entry(ballot: Column, votes: Column, sections: Column) -> Column:
+        return F.struct(ballot.alias(BALLOT), votes.alias("votes"), sections.alias("sections"))
+
+    def current(known: Column, sign: int) -> Column:
+        def is_last(report: Column, i: Column) -> Column:
+            return ~report[BALLOT].eqNullSafe(F.get(known, i + 1)[BALLOT])
+
+        latest = F.filter(known, is_last)
+        return F.transform(
+            latest, lambda report: entry(report[BALLOT], sign * report[COUNT], F.lit(0))
+        )
+
+    def against(earlier: Column) -> Column:
+        is_new = entry(F.lit(None), F.lit(None), (F.size(earlier) == 0).cast("int"))
+        return F.concat(current(reports, 1), current(earlier, -1), F.array(is_new))
+
+    return computed_once(F.filter(reports, lambda report: report["batch"] != batch), against)
+
+
+def _add_up(gains: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("votes", "sections"))
+    return gains.groupBy(*RACE_BALLOT).agg(*sums)
 
 
 def _top_two(totals: DataFrame) -> DataFrame:

@@ -17,13 +17,12 @@ class RunningTable:
     """A table whose changes are only appended, and folded to one row per key when it is read.
 
     Attributes:
-        fold: reduces the rows of each key to one, and must give the same result in stages. It is
-            not needed if no key is ever added twice.
+        fold: reduces the rows of each key to one, and must give the same result in stages.
         max_writes: after so many appends to a partition, it is replaced by its folded rows.
     """
 
     name: str
-    fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    fold: Callable[[DataFrame], DataFrame]
     layout: Layout = UNDIVIDED
     max_writes: int = 32
 
@@ -42,15 +41,15 @@ class RunningTable:
         """A table whose changes replace the earlier row of their key."""
         return cls(name, lambda rows: last_per_key(rows, key, [_COMMIT]))
 
-    def add(self, draft: Draft, changes: DataFrame) -> DataFrame:
-        """Record one batch's ``changes``, and return them as stored, to be read again cheaply."""
+    def add(self, draft: Draft, changes: DataFrame) -> None:
+        """Record one batch's ``changes``."""
         writes = draft.writes_per_partition(self.name)
         if crowded := {partition for partition in writes if writes[partition] >= self.max_writes}:
             recorded = draft.read(self.name, crowded)
             folded = self.fold(recorded).select(*recorded.columns)
             draft.replace(self.name, folded, self.layout, crowded)
         numbered = changes.withColumn(_COMMIT, F.lit(draft.number).cast("bigint"))
-        return draft.append(self.name, numbered, self.layout).drop(_COMMIT)
+        draft.append(self.name, numbered, self.layout)
 
     def changes(self, snapshot: Snapshot, partitions: set[str] | None = None) -> DataFrame:
         """The recorded rows as they are, for a reader that does not need them folded."""

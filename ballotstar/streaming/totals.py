@@ -26,11 +26,10 @@ from ballotstar.model import (
 )
 from ballotstar.operators.joins import join_on
 from ballotstar.operators.relational import union_all
-from ballotstar.plans.corrections import BY_YEAR
 from ballotstar.plans.rollups import coalition_of_party
-from ballotstar.sources.scratch import checkpoint, stage
+from ballotstar.sources.scratch import stage
 from ballotstar.sources.store import Draft
-from ballotstar.streaming.job import StreamJob
+from ballotstar.streaming.job import StreamJob, first_seen
 from ballotstar.streaming.running import RunningTable
 
 
@@ -65,34 +64,24 @@ class HourlyProgress(StreamJob):
     """Rows, sections and votes per state and hour of their stamp, from a stream of votes.
 
     Distinct sections do not add up over batches. So the sections already counted in each hour are
-    stored, and a batch adds only those that are not among them.
+    Spark's state, and a batch adds only those that are not among them.
     """
 
+    output_mode = "update"
     key = (YEAR, ROUND, STATE, "hour_start")
     table = RunningTable.of_sums("hourly_progress", key)
-    counted = RunningTable("counted_sections", layout=BY_YEAR)
 
     def prepare(self, votes: DataFrame) -> DataFrame:
         # Cutting the text keeps the session's time zone and its daylight saving out of it.
         hour_start = F.concat(F.substring(stamp().cast("string"), 1, 13), F.lit(":00:00"))
         timed = votes.withColumn("hour_start", hour_start)
-        return timed.select(*self.key, *SECTION, vote_count().alias(COUNT))
+        rows = timed.select(*self.key, F.lit(1).alias("vote_rows"), vote_count().alias("votes"))
+        sections = first_seen(timed.where(present(*SECTION)).select(*self.key, *SECTION))
+        return union_all([rows, sections.select(*self.key, F.lit(1).alias("sections"))])
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
-        section_hour = [*self.key, *SECTION]
-        sums = [F.count("*").alias("vote_rows"), sum_or_zero(COUNT).alias("votes")]
-        reports = checkpoint(batch.where(present("hour_start")).groupBy(*section_hour).agg(*sums))
-        fresh = reports.where(present(*SECTION)).select(*section_hour)
-        if self.counted.name in draft:
-            counted = self.counted.changes(draft, BY_YEAR.partitions_of(reports))
-            fresh = join_on(fresh, counted, section_hour, "anti", nulls_match=True)
-        fresh = self.counted.add(draft, fresh)
-        gains = (
-            union_all([reports, fresh.withColumn("sections", F.lit(1))])
-            .groupBy(*self.key)
-            .agg(*(sum_or_zero(name).alias(name) for name in ("vote_rows", "sections", "votes")))
-        )
-        self.table.add(draft, gains)
+        sums = [sum_or_zero(name).alias(name) for name in ("vote_rows", "sections", "votes")]
+        self.table.add(draft, batch.where(present("hour_start")).groupBy(*self.key).agg(*sums))
 
     def result(self) -> DataFrame:
         return self.table.read(self.store.current())

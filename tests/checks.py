@@ -1,15 +1,27 @@
 """Comparing results with expected rows and with SQL, and looking into plans."""
 
+import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from ballotstar.definitions import definition
 
+# Plan nodes that compare all pairs of rows, call Python once per row, or bring rows to one task
+# without first aggregating them.
+UNSCALABLE_NODES = re.compile(
+    r"CartesianProduct|NestedLoopJoin|BatchEvalPython"
+    r"|Exchange SinglePartition.*\n(?!.*Aggregate\(keys?=\[\])"
+)
+
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first; only ``columns`` if any are named."""
@@ -53,6 +65,26 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def assert_scalable(result: DataFrame) -> None:
+    """The plan has no node whose cost more executors would not bring down."""
+    plan = plan_of(result)
+    assert not UNSCALABLE_NODES.search(plan), plan
+
+
+@contextmanager
+def watching_plans(inspect: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Hand ``inspect`` every result that is written or checkpointed, which ends its plan."""
+    writer, checkpoint = DataFrameWriter.__init__, ClassicDataFrame.checkpoint
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(
+            DataFrameWriter, "__init__", lambda it, rows: inspect(rows) or writer(it, rows)
+        )
+        patch.setattr(
+            ClassicDataFrame, "checkpoint", lambda rows: inspect(rows) or checkpoint(rows)
+        )
+        yield
+
+
 def files_under(folder: Path) -> dict[Path, int]:
     """Every file below ``folder`` with the time it was last written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

@@ -7,20 +7,16 @@ import pytest
 
 from ballotstar.definitions import definition, definition_files
 from ballotstar.queries import all_queries
-from tests.checks import assert_same_table, plan_of, run_sql
+from ballotstar.sources.scratch import checkpoint, stage
+from tests.checks import assert_same_table, assert_scalable, run_sql, watching_plans
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in definition_files()]
 
-# Plan nodes that compare all pairs of rows, or call Python once per row.
-UNSCALABLE_NODES = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
-
 
 def compare_with_statement(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
-    plan = plan_of(result)
-    assert not UNSCALABLE_NODES.search(plan)
-    assert "Exchange SinglePartition" not in plan
+    assert_scalable(result)
     expected = run_sql(data_dir, definition(name))
     assert expected.num_rows > 0
     assert_same_table(result, expected)
@@ -32,8 +28,9 @@ def comparisons(request, spark, rough_dir):
     selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
     names = [item.callspec.params["name"] for item in selected]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {name: pool.submit(compare_with_statement, spark, rough_dir, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with watching_plans(assert_scalable):
+        yield {name: pool.submit(compare_with_statement, spark, rough_dir, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -41,6 +38,14 @@ def test_query_returns_what_its_statement_says(comparisons, name):
     comparisons[name].result()
 
 
+@pytest.mark.parametrize("keep", [stage, checkpoint])
+def test_an_unscalable_plan_cannot_hide_behind_a_stored_result(spark, keep):
+    rows = spark.range(4, numPartitions=2)
+    for unscalable in (rows.crossJoin(rows.toDF("other")), rows.repartition(1)):
+        with watching_plans(assert_scalable), pytest.raises(AssertionError):
+            keep(unscalable)
+
+
 def test_a_statement_is_preceded_by_all_that_it_uses():
     tables = re.findall(r"^(?:WITH )?(\w+) AS \($", definition("valid_votes"), re.MULTILINE)
     assert tables == ["counted_votes", "valid_votes"]

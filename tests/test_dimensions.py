@@ -12,9 +12,13 @@ from ballotstar.operators.dimensions import (
     attach_member,
     derive_dimension,
     derive_fact,
+    key_lookup,
     merge_members,
+    number_members,
     upsert_members,
 )
+from ballotstar.operators.joins import join_on
+from ballotstar.operators.relational import sum_by_other_columns
 from ballotstar.plans.warehouse import KEY_MOVES, audit_star, read_star, refresh_dimension
 from tests.builders import table_of
 from tests.checks import rows_of
@@ -36,6 +40,7 @@ def test_the_key_is_a_name_a_list_or_the_first_column():
         lambda: Dimension("d", [], "fk"),
         lambda: Dimension("d", ["a", "a"], "fk"),
         lambda: Dimension("d", ["id"], "fk"),
+        lambda: Dimension("d", ["a", "A"], "fk"),
         lambda: Dimension("d", ["a"], "fk", key="b"),
         lambda: Star("f", [THINGS, replace(THINGS, name="other")]),
         lambda: Star("things", [THINGS]),
@@ -135,6 +140,44 @@ def test_merging_into_a_star_equals_building_it_whole(spark):
     assert KEY_MOVES not in store_star(store, star, old)
 
 
+def test_a_fact_gains_a_late_member_and_a_repeated_merge_changes_no_table(spark):
+    star, schema = Star("sales", [THINGS], measures=["day"]), f"{SOURCE}, day int"
+    old = table_of(spark, schema, [("a", None, 1), ("b", "x", 1)])
+    new = table_of(spark, schema, [("a", "x", 2), ("c", None, 2)])
+    store = Store(spark)
+    assert rows_of(store_star(store, star, old).read("sales")) == [(None, 1), (1, 1)]
+    for _ in range(2):
+        merged = merge_into_star(store, star, new, replacing=F.col("day") == 2)
+        assert rows_of(merged.read("things")) == [(1, "a", "x"), (2, "b", "x")]
+        assert rows_of(merged.read("sales")) == [(None, 2), (1, 1), (1, 2), (2, 1)]
+        assert rows_of(merged.read(KEY_MOVES)) == [("things", 1, None), ("things", 2, 1)]
+
+
+def test_names_match_in_any_case_and_an_id_may_be_text(spark):
+    stored = table_of(
+        spark, "ID string, KEY string, LABEL string", [("9", "k", "z"), ("10", "k", "a")]
+    )
+    rows = table_of(spark, "Key string, label string", [("k", "a"), ("j", "b")])
+    assert rows_of(number_members(stored, THINGS)) == [(1, "k", "a"), (2, "k", "z")]
+    assert rows_of(key_lookup(stored, THINGS)) == [(10, "k", "z")]
+    assert rows_of(attach_member(rows, stored, THINGS)) == [("j", "b", None), ("k", "a", 10)]
+    assert rows_of(merge_members(stored, rows, THINGS)) == [
+        (1, "j", "b", None),
+        (2, "k", "a", 10),
+        (3, "k", "z", 9),
+    ]
+    assert join_on(rows, stored, ["key"]).columns == ["Key", "label", "ID"]
+    assert join_on(rows, stored, ["key"], prefer="right").columns == ["Key", "ID", "LABEL"]
+    counts = table_of(spark, "UF string, QTDE_VOTOS bigint", [("SP", 1), ("SP", 2)])
+    assert rows_of(sum_by_other_columns(counts, "qtde_votos")) == [("SP", 3)]
+
+
+def test_an_id_that_is_no_number_is_an_error(spark):
+    stored = table_of(spark, f"id string, {SOURCE}", [("x7", "k", "z")])
+    with pytest.raises(Exception, match="not a whole number: x7"):
+        key_lookup(stored, THINGS).collect()
+
+
 @pytest.mark.parametrize(
     ("ids", "findings"),
     [

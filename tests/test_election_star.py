@@ -1,5 +1,7 @@
 """The election star and the joins beneath it, on a case small enough to work out by hand."""
 
+import csv
+
 import pytest
 
 from ballotstar.cli import main
@@ -18,11 +20,17 @@ from ballotstar.plans.enrichment import (
     votes_with_coalitions,
 )
 from ballotstar.plans.exchange import open_export
-from ballotstar.plans.incremental import ResumableBuild, add_election_year
+from ballotstar.plans.incremental import (
+    ResumableBuild,
+    add_election_year,
+    load_elections,
+    report_changed_totals,
+    report_moved_facts,
+)
 from ballotstar.plans.totals import total_candidacies
 from ballotstar.sources.store import Store
 from ballotstar.sources.tables import CANDIDATES, COALITIONS, VOTES
-from tests.builders import candidate, ticket, vote, write_tables
+from tests.builders import candidate, frame, ticket, vote, write_tables
 from tests.checks import files_under, rows_of
 
 # All people and identifiers here are made up.
@@ -131,6 +139,51 @@ def test_adding_a_year_is_repeatable_and_survives_a_failure(spark, data_dir, mon
         add_election_year(store, data_dir, 2012)
 
 
+def test_a_reloaded_year_leaves_no_stale_total_name_or_candidacy(spark, data_dir):
+    store = Store(spark)
+    before = warehouse.store_star(store, ELECTION_STAR, star_source(spark, data_dir))
+    recount = frame(spark, VOTES, [vote(count=100), vote(ballot=92, count=7), vote(year=2010)])
+    corrected = frame(spark, CANDIDATES, [candidate(**{**ANA, "name": "ANA"})])
+    for _ in range(2):
+        after = load_elections(store, [2014], recount, corrected)
+        assert rows_of(report_changed_totals(before, after)) == [
+            (1, 1, 1, "2010", "001", "ANA LIMA", "ANINHA", 70, 70),
+            (2, 1, 2, "2014", "001", "ANA LIMA", "ANINHA", 100, 120),
+        ]
+    assert [after.read(table).count() for table in ELECTION_STAR.tables] == [2, 1, 2, 2]
+    assert ("dim_candidato", 1, 2) in rows_of(after.read(warehouse.KEY_MOVES))
+
+
+def test_a_star_of_single_gzip_files_is_adopted_and_extended(spark, data_dir, tmp_path):
+    built = warehouse.store_star(Store(spark), ELECTION_STAR, star_source(spark, data_dir))
+    old_dir, output = tmp_path / "old", f"{tmp_path}/star"
+    old_dir.mkdir()
+    for table in ELECTION_STAR.tables:
+        rows = built.read(table).toPandas().rename(columns=str.upper)
+        rows.to_csv(old_dir / f"{table}.csv.gz", index=False, quoting=csv.QUOTE_NONNUMERIC)
+    old_files = files_under(old_dir)
+    main(["adopt", str(old_dir), "--output", output])
+    folder = StarFolder(spark, output)
+    assert_is_the_worked_star(folder.store)
+
+    mayor = {"year": 2012, "office": 11}
+    delivery = (VOTES, [vote(**mayor, count=9)]), (
+        CANDIDATES,
+        [candidate(**mayor, voter=45, name="Z")],
+    )
+    main(["add-year", "2012", "--input", write_tables(tmp_path, *delivery), "--output", output])
+    assert rows_of(report_moved_facts(folder.store.current())) == [
+        (1, 2, 1, "2010", "3", "ANA LIMA SOUZA", 70, 1),
+        (2, 1, 2, "2012", "11", "Z", 9, None),
+        (3, 2, 3, "2014", "3", "ANA LIMA SOUZA", 120, 2),
+        (4, 2, 4, "2014", "3", "ANA LIMA SOUZA", 150, 3),
+        (5, 1, 5, "2014", "3", "Z", 0, 4),
+        (6, None, 6, "2014", "3", None, 40, 5),
+    ]
+    assert open_export(spark, folder.export_dir).read("dim_votacao").columns[0] == "ID"
+    assert files_under(old_dir) == old_files
+
+
 def test_a_crashed_build_resumes_without_redoing_slices(spark, data_dir, tmp_path, monkeypatch):
     totalled = []
 

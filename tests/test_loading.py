@@ -1,6 +1,7 @@
 """Loading raw responses, recounts and people into stored tables."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -11,6 +12,7 @@ from ballotstar.model import BALLOT, COUNT, TOTAL, VOTER_ID, YEAR
 from ballotstar.plans.corrections import CURRENT_COUNTS, UNKEYED_VOTES, merge_corrections
 from ballotstar.plans.extracts import VOTE_FEED, check_responses, ingest, refresh
 from ballotstar.plans.people import consolidate_stored_people, upsert_people_stable_ids
+from ballotstar.plans.scans import scan_votes
 from ballotstar.plans.totals import candidate_vote_totals
 from ballotstar.quality.intake import QUARANTINED_VOTES, SOUND_VOTES, screen_votes
 from ballotstar.sources.bodies import split_records
@@ -18,7 +20,7 @@ from ballotstar.sources.formats import MISSING_TOKENS
 from ballotstar.sources.store import Store
 from ballotstar.sources.tables import CANDIDATES, EXTRACTS, STORED_PEOPLE, VOTES
 from tests.builders import candidate, frame, person, response, table_of, vote, write_tables
-from tests.checks import rows_of
+from tests.checks import plan_of, rows_of
 
 HEADER = "ANO_ELEICAO,QTDE_VOTOS\r\n"
 
@@ -117,19 +119,60 @@ def test_a_refetch_replaces_only_its_own_request(spark):
     earlier_year = response(3, HEADER + "2010,3", year="2010")
     loaded = load(first, first, neighbour, earlier_year)
     assert loaded == [(1, 1), (1, 1), (2, 2), (3, 3)]
-    untouched = store.current().paths(VOTE_FEED.table, {"/year=2010"})
 
     stale, broken = response(4, HEADER + "2014,4", minute=4), response(5, "error", minute=9)
     assert load(first, stale, broken) == loaded
     assert load(response(6, HEADER, minute=5)) == [(2, 2), (3, 3)]
-    assert store.current().paths(VOTE_FEED.table, {"/year=2010"}) == untouched
     assert rows_of(store.read(VOTE_FEED.quarantine_table), "extract_id") == [(1,), (5,)]
 
 
-def test_loaded_responses_are_the_input_of_other_jobs(spark, tmp_path):
-    def as_csv(*rows):
-        return "\n".join([",".join(rows[0]).upper(), *(",".join(row.values()) for row in rows)])
+def as_csv(*rows):
+    return "\n".join([",".join(rows[0]).upper(), *(",".join(row.values()) for row in rows)])
+
+
+def test_a_refetch_rewrites_one_bucket_and_spares_other_years(spark):
+    def load(*extracts):
+        stored = refresh(store, frame(spark, EXTRACTS, list(extracts)), [VOTE_FEED])
+        return set(stored.paths(VOTE_FEED.table))
+
+    store, areas = Store(spark), [response(n, as_csv(vote()), area=str(n)) for n in range(30)]
+    before = load(*areas, response(30, as_csv(vote(year=2010)), area="0", year="2010"))
+    (rewritten,) = before - load(response(31, as_csv(vote(count=5)), area="0", minute=1))
+    assert "/year=2014/office=3/bucket=" in rewritten and len(before) > 5
+    assert Counter(rows_of(store.read(VOTE_FEED.table), COUNT)) == {(1,): 30, (5,): 1}
+
+
+def test_a_correction_rewrites_one_bucket_of_its_year(spark):
+    def merge(*rows):
+        return set(merge_corrections(store, frame(spark, VOTES, list(rows))).paths(CURRENT_COUNTS))
 
+    store = Store(spark)
+    before = merge(*(vote(section=n) for n in range(30)))
+    assert len(before) > 5 and len(before - merge(vote(section=0, count=5))) == 1
+    assert Counter(rows_of(store.read(CURRENT_COUNTS), COUNT)) == {(1,): 29, (5,): 1}
+
+
+@pytest.mark.parametrize("load", [lambda store, rows: ingest(store, VOTE_FEED, rows), refresh])
+def test_a_request_opens_only_its_own_folders_of_a_store(spark, tmp_path, configure, load):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    wanted = vote(office=6, uf="DZ", count=4)
+    extracts = [
+        response(1, as_csv(wanted)) | {"cargo": "6"},
+        response(2, as_csv(vote(), wanted)),
+        response(3, as_csv(vote(year=2010, office=6)), year="2010") | {"cargo": "6"},
+    ]
+    load(Store(spark, str(tmp_path)), frame(spark, EXTRACTS, extracts))
+    others = [f for f in tmp_path.rglob("*.parquet") if re.search("year=2010|office=3", str(f))]
+    for file in others:
+        file.write_text("spoilt by the test, so that opening it fails")
+    result = scan_votes(spark, str(tmp_path))
+    assert len(others) == 2 and rows_of(result, COUNT) == [(8,)]
+    assert re.search(
+        r"PartitionFilters: \[[^\]]*year#\d+ = 2014[^\]]*office#\d+ = 6", plan_of(result)
+    )
+
+
+def test_loaded_responses_are_the_input_of_other_jobs(spark, tmp_path):
     extracts = [
         response(1, as_csv(vote(count=1))),
         response(2, as_csv(vote(count=30), vote(count="12.0")), minute=1),

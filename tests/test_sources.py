@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from ballotstar.plans.exchange import LOADER_TEXT, export_tables, open_export, reload_table
 from ballotstar.sources.databases import CatalogDatabase, JdbcDatabase
 from ballotstar.sources.formats import GZIP_CSV, DelimitedText
+from ballotstar.sources.headed_files import HeadedFiles
 from ballotstar.sources.scratch import shared_folder
 from ballotstar.sources.store import Layout, Store
 from ballotstar.sources.tables import VOTES
@@ -132,7 +133,7 @@ def test_a_null_in_the_only_column_is_not_lost_as_an_empty_line(spark, tmp_path,
 
 def test_csv_is_read_as_text_with_missing_tokens_null(spark, tmp_path):
     (tmp_path / "in.csv").write_text('a,b.c,d,e,f\r\n007,NA,,#NULO#,"nan"\r\n')
-    read = GZIP_CSV.read(spark, [str(tmp_path)])
+    read = HeadedFiles(spark, [str(tmp_path)]).read()
     assert read.columns == ["a", "b.c", "d", "e", "f"]
     assert rows_of(read) == [("007", None, None, "#NULO#", None)]
 

@@ -3,13 +3,14 @@
 from dataclasses import replace
 from itertools import count
 
+import pyarrow.dataset
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ballotstar.cli import main
 from ballotstar.model import BALLOT, COALITION, COUNT, RACE, STATE, TAXPAYER_ID, UNIT
 from ballotstar.plans.extracts import summarize_vote_requests
-from ballotstar.sources.store import Store
+from ballotstar.sources.store import Snapshot, Store
 from ballotstar.sources.tables import CANDIDATES, COALITIONS, EXTRACTS, STORED_PEOPLE, VOTES
 from ballotstar.streaming.job import STATE_SETTINGS
 from ballotstar.streaming.landing import DistinctVotes, ExtractLanding, PersonDimension
@@ -108,6 +109,28 @@ def test_a_recount_can_take_the_lead_away_and_a_stale_one_cannot(spark, feed, ou
     assert standings(*first, vote(count=99, time="19:00:00")) == [alone, (2, "92", 6, "91", 5)]
 
 
+@pytest.mark.parametrize("job_class", [DistinctVotes, HourlyProgress, RaceLeaders])
+def test_the_rows_that_a_batch_reads_do_not_grow_with_the_night(
+    spark, tmp_path, output_dir, configure, monkeypatch, job_class
+):
+    stored_rows, read = [0] * 10, Snapshot.read
+
+    def counting_read(snapshot, table, partitions=None):
+        for path in snapshot.paths(table, partitions):
+            stored_rows[snapshot.number - 1] += pyarrow.dataset.dataset(path).count_rows()
+        return read(snapshot, table, partitions)
+
+    configure({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(Snapshot, "read", counting_read)
+    for batch in range(10):
+        sections = [vote(zone=batch, section=n) for n in range(20)]
+        write_file(tmp_path / "votes" / f"{batch}.parquet", VOTES, sections)
+    query = job_class(spark, output_dir).start(VOTES.stream(spark, f"{tmp_path}/votes", 1))
+    query.awaitTermination()
+    assert [batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress] == [20] * 10
+    assert max(stored_rows) == stored_rows[1] <= 2
+
+
 def test_votes_and_listings_pair_up_whichever_comes_first(spark, feed, output_dir):
     def matches(votes, listings):
         job = VoteCandidateMatches(spark, output_dir)
