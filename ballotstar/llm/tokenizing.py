@@ -1,23 +1,31 @@
 """Token ids of whole documents, with each distinct word sent through the tokenizer only once."""
 
+import re
 from array import array
+from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
+# A plain word is a stem of Latin letters with at most one closing mark.
+_LETTER, _MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]", ".,;:!?"
+_LONGEST_REMEMBERED = 32
 _SPACING_PROBE = " One  two,\tthree's\r\n42 é.\x0b\x0c"
 
 
 class DocumentEncoder:
     """Encodes texts with a tokenizer file of the ``tokenizers`` library, and appends ``end_id``.
 
-    The file is read where the encoder is made, so executors need no copy of it. If the tokenizer
-    splits at white space and drops it, a text's ids are those of its words, which are remembered up
-    to ``cache_words`` at a time. Any other tokenizer is given whole texts.
+    The file is read where the encoder is made, so executors need no copy of it. Two short cuts are
+    taken if probes show that they give this tokenizer's own ids; otherwise it gets whole texts.
+
+    - If it splits at white space and drops it, a text's ids are those of its words. They are
+      remembered, up to ``cache_words`` at a time.
+    - If it also ignores case and splits off punctuation, ``Word,`` and ``word`` share an entry, and
+      the stem goes straight to its model, which is much faster than its whole pipeline.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int, cache_words: int = 1_000_000):
@@ -27,35 +35,68 @@ class DocumentEncoder:
         self._end = end_id.to_bytes(ID_BYTES, "little")
         self._cache: dict[str, bytes] = {}
         self._cache_words = cache_words
-        whole, *words = self._ids([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._by_word = whole == b"".join(words)
+
+        letters = re.findall(_LETTER, bytes(range(256)).decode("latin-1"))
+        self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in letters}
+        word_by_word = b"".join(map(self._ids, _SPACING_PROBE.split()))
+        self._by_word = self._ids(_SPACING_PROBE) == word_by_word
+        self._by_stem = all(
+            self._ids(f"Ab{letter}{mark}") == self._stem_ids(f"ab{letter}") + self._ids(mark)
+            for letter in letters
+            for mark in _MARKS
+        )
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids as little-endian unsigned 32-bit numbers; a null text counts as empty."""
         texts = texts.fill_null("")
         if self._by_word:
-            ids = self._encode_words(texts)
+            split = pc.ascii_split_whitespace(texts)
+            words = split.values.dictionary_encode()
+            word_ids = self._encode_words(words.dictionary).take(words.indices)
+            ids = pc.binary_join(pa.ListArray.from_arrays(split.offsets, word_ids), b"")
         else:
-            ids = pa.array(self._ids(texts.to_pylist()), pa.binary())
+            ids = pa.array(map(self._ids, texts.to_pylist()), pa.binary())
         return pc.binary_join_element_wise(ids, self._end, b"")
 
-    def _encode_words(self, texts: pa.Array) -> pa.Array:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.values.dictionary_encode()
-        vocabulary = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._cache) > self._cache_words:
-            self._cache.clear()
-        unseen = [word for word in vocabulary if word not in self._cache]
-        for first in range(0, len(unseen), 1024):
-            some = unseen[first : first + 1024]
-            self._cache.update(zip(some, self._ids(some)))
-        ids = pa.array([self._cache[word] for word in vocabulary], pa.binary())
-        # Long strings are rarely seen again, and would let the cache grow without a bound.
-        for word in unseen:
-            if len(word) > 32:
-                del self._cache[word]
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"")
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        if not self._by_stem:
+            return self._remembered(words, self._ids)
+        plain = pc.match_substring_regex(words, f"^{_LETTER}+[{_MARKS}]?$")
+        stems = pc.ascii_lower(pc.ascii_rtrim(words, _MARKS))
+        marked = pc.not_equal(pc.binary_length(stems), pc.binary_length(words))
+        marks = pc.if_else(marked, pc.utf8_slice_codeunits(words, -1), "")
+        return pc.binary_join_element_wise(
+            self._remembered(pc.if_else(plain, stems, ""), self._stem_ids),
+            self._remembered(pc.if_else(plain, marks, words), self._ids),
+            b"",
+        )
+
+    def _remembered(self, words: pa.Array, encode: Callable[[str], bytes]) -> pa.Array:
+        cache, coded = self._cache, words.dictionary_encode()
+        if len(cache) > self._cache_words:
+            cache.clear()
+        vocabulary = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(cache.get, vocabulary))
+        for place in [place for place, ids in enumerate(found) if ids is None]:
+            word = vocabulary[place]
+            found[place] = encode(word)
+            # Long strings are rarely seen again, and would leave the cache without a bound.
+            if len(word) <= _LONGEST_REMEMBERED:
+                cache[word] = found[place]
+        return pa.array(found, pa.binary()).take(coded.indices)
+
+    def _ids(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
+
+    def _stem_ids(self, stem: str) -> bytes:
+        tokens = self._tokenizer.model.tokenize(stem.translate(self._spelling))
+        return array("I", [token.id for token in tokens]).tobytes()
+
+    def _as_the_model_sees(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        if splitter is not None:
+            text = "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+        return text
