@@ -12,6 +12,14 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def id_and_text() -> list[Column]:
+    """``doc_id`` and ``text`` with exactly the names and types that batch functions expect."""
+    return [
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.col("text").cast("string").alias("text"),
+    ]
+
+
 def words(text: Column) -> Column:
     """The words of ``text``, unchanged and in order."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotstar.llm.batches import by_size
+from ballotstar.llm.columns import id_and_text
 from ballotstar.llm.execution import Batches, broadcast, map_batches, stage
 from ballotstar.llm.tokenizing import ID_BYTES, DocumentEncoder
 
@@ -41,7 +42,7 @@ def pack_documents(
     encoder = broadcast(docs.sparkSession, DocumentEncoder(tokenizer_file, end_id))
     tokenized = stage(
         map_batches(
-            docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text")),
+            docs.select(*id_and_text()).withColumn("text", F.make_valid_utf8("text")),
             partial(_tokenize, encoder=encoder),
             "doc_id long, partition int, before long, doc_tokens long, ids binary",
         )

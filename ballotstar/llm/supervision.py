@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotstar.llm.batches import by_size, utf8
-from ballotstar.llm.columns import text_or_empty
+from ballotstar.llm.columns import id_and_text, text_or_empty
 from ballotstar.llm.execution import Batches, broadcast, map_batches
 
 
@@ -58,19 +58,19 @@ def labelled_sample(
         .agg(F.avg(F.col("label").cast("double")).alias("label"))
         .join(docs.select("doc_id"), "doc_id", "semi")
     )
-    in_turn = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = agreed.where(F.col("label").isin(0, 1)).withColumn(
-        "turn", F.row_number().over(in_turn)
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    zeros, ones = (
+        agreed.where(F.col("label") == label).orderBy(*order).limit(max_examples // 2)
+        for label in (0, 1)
     )
-    chosen = chosen.where(F.col("turn") <= max_examples // 2)
     size = F.octet_length("text")
     sample = (
         docs.select("doc_id", text_or_empty().alias("text"))
-        .join(F.broadcast(chosen), "doc_id")
+        .join(F.broadcast(zeros.union(ones)), "doc_id")
         .where(size <= max_bytes // 2)
         .groupBy("label", "doc_id")
         .agg(F.max("text").alias("text"))
-        .withColumn("bytes", F.sum(size).over(in_turn))
+        .withColumn("bytes", F.sum(size).over(Window.partitionBy("label").orderBy(*order)))
         .where(F.col("bytes") <= max_bytes // 2)
         .toArrow()
         .sort_by("doc_id")
@@ -84,7 +84,7 @@ def score_documents(docs: DataFrame, model: TextModel) -> DataFrame:
     A null text is scored as an empty one. Every row is scored, whether it is repeated or has a null
     id. Other columns are ignored, and an empty table gives no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
+    texts = docs.select(*id_and_text())
     shared = broadcast(docs.sparkSession, model)
     return map_batches(texts, partial(_score, model=shared), "doc_id long, score double")
 

@@ -5,6 +5,8 @@ the last return the columns of the documents. Nulls, empty and long texts, repea
 columns are treated as each stage's operator says, and an empty table gives no pieces.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,10 @@ from ballotstar.llm.execution import stage
 from ballotstar.llm.line_dedup import drop_repeated_lines
 from ballotstar.llm.mixing import mix_documents
 from ballotstar.llm.near_dedup import drop_near_duplicates
+from ballotstar.llm.packing import assemble_sequences
 from ballotstar.llm.quality_rules import keep_sound_documents
 from ballotstar.llm.queries import read_table, standard_mixture, standard_pieces
+from ballotstar.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, step in STAGES:
         docs = stage(step(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write the finished sequences as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.input)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
