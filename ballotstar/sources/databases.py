@@ -72,9 +72,15 @@ class JdbcDatabase:
         writer = rows.write.options(truncate=True, numPartitions=self.connections, batchsize=10_000)
         writer.jdbc(self.url, table, "overwrite", dict(self.properties))
 
-    def read(self, table: str) -> DataFrame:
-        """The rows of ``table``."""
-        return self.spark.read.jdbc(self.url, table, properties=dict(self.properties))
+    def read(self, table: str, split_by: tuple[str, int, int] | None = None) -> DataFrame:
+        """All rows of ``table``.
+
+        Args:
+            split_by: a numeric column with about its least and greatest value, by which the table
+                is divided among the ``connections``. Without it, one task reads everything.
+        """
+        ranges = (*split_by, self.connections) if split_by else ()
+        return self.spark.read.jdbc(self.url, table, *ranges, properties=dict(self.properties))
 
 
 Database = CatalogDatabase | JdbcDatabase

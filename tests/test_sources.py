@@ -171,6 +171,13 @@ def test_a_reload_replaces_all_rows_and_skips_duplicate_keys(spark, tmp_path, da
     assert rows_of(database.read("people")) == [(1, "NA"), (2, "x\r\ny\nz"), (3, None)]
 
 
+@pytest.mark.parametrize("database", ["jdbc"], indirect=True)
+def test_an_outside_table_can_be_read_over_several_connections(spark, database):
+    database.replace_rows("numbers", spark.range(100))
+    read = database.read("numbers", split_by=("id", 10, 90))
+    assert read.rdd.getNumPartitions() > 1 and rows_of(read) == rows_of(spark.range(100))
+
+
 def test_a_catalog_table_keeps_its_definition_but_none_of_its_rows(spark, configure):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     database = CatalogDatabase.scratch(spark)
