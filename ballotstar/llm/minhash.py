@@ -49,6 +49,16 @@ class MinHashIndex:
         """For each way to place the allowed errors in a chunk, the symbols that must then agree."""
         return list(combinations(range(self.chunk_symbols), self.chunk_symbols - self.chunk_errors))
 
+    @property
+    def key_count(self) -> int:
+        """The number of keys of a signature."""
+        return self.chunks * len(self.kept_symbols)
+
+    @property
+    def keys_shared_at_radius(self) -> float:
+        """How many keys two signatures that are just within the radius share on average."""
+        return self.key_count * (1 - self.radius / self.symbols) ** len(self.kept_symbols[0])
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The sorted, distinct shingle hashes of each text, with A to Z in lower case.
 

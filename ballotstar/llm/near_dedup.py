@@ -24,7 +24,16 @@ from pyspark.sql import functions as F
 
 from ballotstar.llm.batches import by_size, mix, run_starts
 from ballotstar.llm.columns import positions, whole_row
-from ballotstar.llm.execution import PACKED, Batches, group_count, map_batches, pack, stage, unpack
+from ballotstar.llm.execution import (
+    PACKED,
+    Batches,
+    beside_texts,
+    group_count,
+    map_batches,
+    pack,
+    stage,
+    unpack,
+)
 from ballotstar.llm.minhash import MinHashIndex
 from ballotstar.operators.components import connected_components
 from ballotstar.operators.joins import join_on
@@ -72,7 +81,7 @@ def drop_near_duplicates(docs: DataFrame, index: MinHashIndex = MinHashIndex())
     """The rows that ``group_near_duplicates`` keeps, with all their columns unchanged."""
     dropped = stage(group_near_duplicates(docs, index).where(~F.col("kept")).select("doc_id"))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_row())
-    return join_on(rows, dropped, ["doc_id"], "anti").select("row.*")
+    return join_on(rows, beside_texts(dropped), ["doc_id"], "anti").select("row.*")
 
 
 def _components(
@@ -90,7 +99,8 @@ def _components(
 
     members = stage(_canopies(originals, index))
     weight = F.greatest(F.octet_length("text") / DOCUMENT_BYTES, F.lit(1.0)) / block_documents
-    texts = texts.join(members.select("doc_id"), "doc_id", "semi").distinct()
+    wanted = beside_texts(members.select("doc_id").distinct())
+    texts = texts.join(wanted, "doc_id", "semi").distinct()
     texts = stage(texts.withColumn("weight", weight))
     members = stage(_in_blocks(members.join(texts.drop("text"), "doc_id"), ["pivot"]))
     labels = _least_reachable(copies.union(_link(_neighbouring_tiles(members), texts, index)))
@@ -118,7 +128,7 @@ def _sketch(batches: Batches, index: MinHashIndex) -> Batches:
 
 def _canopies(originals: DataFrame, index: MinHashIndex) -> DataFrame:
     """Rows of ``pivot`` and ``doc_id`` such that documents that share a key share a pivot."""
-    keys = originals.count() * index.chunks * len(index.kept_symbols)
+    keys = originals.count() * index.key_count
     groups = group_count(originals.sparkSession, keys, KEYS_PER_GROUP)
     deal = partial(_deal_keys, index=index, groups=np.uint64(groups))
     shared = stage(
@@ -127,7 +137,17 @@ def _canopies(originals: DataFrame, index: MinHashIndex) -> DataFrame:
         .applyInArrow(_shared_keys, "key long, doc_id long")
     )
     pivots = shared.groupBy("key").agg(F.min("doc_id").alias("pivot"))
-    return join_on(shared, pivots, ["key"], "inner").select("pivot", "doc_id").distinct()
+    filed = stage(join_on(shared, pivots, ["key"], "inner").groupBy("pivot", "doc_id").count())
+    # A large group of near copies has many pivots, each with most of the group. Merging canopies
+    # loses no pair, so a pivot hands its own to the least pivot that it resembles itself.
+    heirs = (
+        filed.where(F.col("count") >= index.keys_shared_at_radius)
+        .groupBy("doc_id")
+        .agg(F.min("pivot"))
+        .toDF("pivot", "heir")
+    )
+    merged = join_on(filed, heirs, ["pivot"])
+    return merged.select(F.coalesce("heir", "pivot").alias("pivot"), "doc_id").distinct()
 
 
 def _deal_keys(batches: Batches, index: MinHashIndex, groups: np.uint64) -> Batches:
