@@ -92,7 +92,11 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def widen(hashes: np.ndarray, width: int, known: int = 1) -> np.ndarray:
-    """From the hash of ``known`` words at each position, that of ``width`` words where they fit."""
+    """From the hash of ``known`` words at each position, that of ``width`` words where they fit.
+
+    Hashes of different widths must not be compared: ``a b c`` is built of the same two halves as
+    ``a b b c``.
+    """
     while known < width:
         step = min(known, width - known)
         hashes = mix(hashes[:-step] * GOLDEN + hashes[step:])

@@ -69,7 +69,7 @@ class MinHashIndex:
         shingles, sets = widen(hashes, width), []
         for first, count in zip(words.bounds.tolist(), words.counts.tolist()):
             if count < width:
-                sets.append(widen(hashes[first : first + count], count))
+                sets.append(widen(hashes[first : first + count], count) + np.uint64(count))
             else:
                 own = np.sort(shingles[first : first + count - width + 1])
                 sets.append(own[run_starts(own)])

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotstar.llm.batches import by_size, mix, run_starts
-from ballotstar.llm.columns import positions, whole_row
+from ballotstar.llm.columns import id_and_text, positions, whole_row
 from ballotstar.llm.execution import (
     PACKED,
     Batches,
@@ -59,7 +59,7 @@ def group_near_duplicates(
     links of all its texts, and share their fate. Other columns are ignored, and an empty table
     gives no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
+    texts = docs.select(*id_and_text())
     sketches = stage(
         map_batches(
             texts,

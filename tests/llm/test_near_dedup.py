@@ -43,6 +43,7 @@ def test_chains_thresholds_short_texts_and_odd_rows(spark):
     # Of 100 shingles, the second text has 75 and the fourth 74.
     texts += [" ".join(counted[a:b]) for a, b in ((0, 104), (0, 79), (200, 304), (200, 278))]
     texts += ["a b", "A\tB", "b a", "a b c d", "a b c d e", "É", "é", "x " * 5, "x " * 50, "x " * 4]
+    texts += ["x x x", "a b c", "a b b c"]
     chance.shuffle(texts)
     rows = [*enumerate(texts), *odd_rows(), (50, ""), (None, "a b"), (60, "b a"), (60, "a b c d")]
     assert rows_of(group_near_duplicates(documents(spark, rows))) == by_all_pairs(rows)
