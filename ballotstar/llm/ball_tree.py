@@ -10,7 +10,7 @@ from itertools import count
 
 import numpy as np
 
-NO_SCORE = np.iinfo(np.int64).min
+NO_SCORE, LARGEST_SCORE = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,8 @@ class Search:
                 self._scan(active, vectors[ball.members], ids[ball.members])
 
     def _bounds(self, ball: Ball, active: np.ndarray) -> np.ndarray:
-        return self._floats[active] @ ball.centre + self._norms[active] * ball.radius
+        bounds = self._floats[active] @ ball.centre + self._norms[active] * ball.radius
+        return np.maximum(bounds, -LARGEST_SCORE)
 
     def _scan(self, active: np.ndarray, vectors: np.ndarray, ids: np.ndarray) -> None:
         floats = vectors.astype(np.float64)
@@ -83,7 +84,8 @@ class Search:
         if self._norms[active].max() * np.linalg.norm(floats, axis=1).max() < 2.0**52:
             scores = (self._floats[active] @ floats.T).astype(np.int64)
         else:
-            scores = self._queries[active] @ vectors.T
+            exact = self._queries[active].astype(object) @ vectors.T.astype(object)
+            scores = np.clip(exact, -LARGEST_SCORE, LARGEST_SCORE).astype(np.int64)
         self.products += scores.size
         others = ids != self._query_ids[active, None]
         row, column = np.nonzero((scores >= self.floors[active, None]) & others)

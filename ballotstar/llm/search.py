@@ -26,12 +26,11 @@ _FOUND = "query long, query_id long, vec_id long, score long"
 def quantize(vector: Column, scale: int = 1024) -> Column:
     """``floor(scale * x)`` for each component ``x`` of ``vector``.
 
-    It is null if the vector is null, has a null or non-finite component, or is so long (2**31 after
-    scaling) that its products would not fit 64 bits.
+    It is null if the vector is null or has a null or non-finite component. A number beyond 64 bits
+    becomes the nearest that fits.
     """
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return F.when(square < 2.0**62, F.transform(scaled, lambda x: F.floor(x)))
+    finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
+    return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
 def top_k(
@@ -44,8 +43,8 @@ def top_k(
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have a ``vec_id`` and a ``vector`` of integers, as ``quantize`` makes it. A query is
-    not matched with its own id, and ties go to the smaller id. The two sizes bound a task's memory
-    and change no result.
+    not matched with its own id, ties go to the smaller id, and a score beyond 64 bits becomes the
+    nearest that fits. The two sizes bound a task's memory and change no result.
 
     Rows with a null id or vector take no part. A shorter vector counts as filled up with zeros, so
     an empty one scores 0. A repeated candidate can take several ranks, and a repeated query gets

@@ -45,6 +45,12 @@ def test_with_fewer_candidates_than_k_all_are_returned(spark, rows):
     assert rows_of(top_k(vectors, vectors)) == by_all_products(rows, rows, 10)
 
 
+def test_scores_beyond_64_bits_stop_at_the_ends_of_the_range(spark):
+    vectors = table_of(spark, VECTORS, [(1, [2**40]), (2, [-(2**40)]), (3, [3]), (4, [2**41])])
+    found = rows_of(top_k(vectors, vectors.where("vec_id = 1")), "vec_id", "score")
+    assert found == [(2, 1 - 2**63), (3, 3 * 2**40), (4, 2**63 - 1)]
+
+
 def test_the_tree_prunes_and_a_shared_floor_prunes_more():
     generator, ids = np.random.default_rng(17), np.arange(8000)
     centres = generator.integers(-1000, 1000, (16, 8))
@@ -61,4 +67,4 @@ def test_quantizing_rounds_down_and_refuses_what_has_no_product(spark):
     vectors = [[0.5, -0.0001, 1e-30], [], None, [None], [math.nan], [-math.inf], [1e30]]
     rows = table_of(spark, "n int, v array<float>", list(enumerate(vectors)))
     quantized = rows_of(rows.select("n", quantize(F.col("v"))))
-    assert [vector for _, vector in quantized] == [[512, -1, 0], [], *[None] * 5]
+    assert [vector for _, vector in quantized] == [[512, -1, 0], [], *[None] * 4, [2**63 - 1]]
