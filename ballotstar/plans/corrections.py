@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ballotstar.functions.conditions import present
 from ballotstar.functions.election import stamp, vote_count
-from ballotstar.model import BALLOT, COUNT, OFFICE, RACE, SECTION, YEAR
+from ballotstar.model import BALLOT, COUNT, RACE, SECTION, YEAR
 from ballotstar.operators.concurrency import run_concurrently
 from ballotstar.operators.relational import last_per_key
 from ballotstar.sources.store import Layout, Snapshot, Store
@@ -17,7 +17,8 @@ STAMPED_AT = "stamped_at"
 CURRENT_COUNTS = "current_counts"
 UNKEYED_VOTES = "unkeyed_votes"
 BY_YEAR = Layout({"year": YEAR})
-BY_SECTION_BUCKET = Layout({"year": YEAR, "office": OFFICE}, bucket_by=SECTION, buckets=8)
+# A section reports all its offices together, so dividing by office too would only add files.
+BY_SECTION_BUCKET = Layout(BY_YEAR.levels, bucket_by=SECTION, buckets=8)
 
 
 def reported_counts(votes: DataFrame) -> DataFrame:
