@@ -86,10 +86,13 @@ def _templates(spark: SparkSession, notices: Mapping[str, Sequence[str]]) -> Col
 
 
 def _can_reach(smaller: Column, larger: Column, min_percent: int) -> Column:
+    """The size bound: whether sets of these sizes can have a coefficient of ``min_percent``."""
     return (200 - min_percent) * smaller.cast("long") >= min_percent * larger.cast("long")
 
 
 def _matches(text: Column, templates: Column, min_percent: int) -> Column:
+    """Search the lines of ``text`` for those templates of whose bigrams it holds enough."""
+
     def candidates(held: Column) -> Column:
         def reachable(template: Column) -> Column:
             def enough(bigrams: Column) -> Column:

@@ -17,8 +17,10 @@ from ballotstar.llm.batches import Words, distinct, mix, run_starts, spread
 from ballotstar.llm.recurrent import Pass, Weights, initial_weights, sigmoid
 from ballotstar.llm.supervision import ConstantModel, TextModel, labelled_sample
 
+# Windows and their stride are counted in words, n-grams in bytes.
 WINDOW, STRIDE = 128, 96
 GRAM_BYTES = (4, 8)
+# Words and n-grams are hashed to the 2**ROW_BITS rows of an embedding each.
 ROW_BITS, EMBEDDING, HIDDEN = 20, 4, 8
 BLOCK_WINDOWS = 512
 # A training step takes so many clean and toxic texts, and up to so many windows of each.
@@ -73,9 +75,8 @@ class Spellings:
         """One input vector for each word."""
         firsts = np.cumsum(self.lengths) - self.lengths
         characters = np.add.reduceat(weights["grams"].take(self.gram_rows, axis=0), firsts)
-        return np.hstack(
-            [weights["words"].take(self.word_rows, axis=0), characters * self._damping]
-        )
+        whole_words = weights["words"].take(self.word_rows, axis=0)
+        return np.hstack([whole_words, characters * self._damping])
 
     def gradients(self, of_vectors: np.ndarray) -> dict[str, tuple[np.ndarray, np.ndarray]]:
         """For both embeddings, the rows in use and their gradients."""
@@ -135,8 +136,7 @@ class ToxicityNetwork:
     ) -> dict:
         """For each array of weights, the rows that the worst windows touch and their gradients.
 
-        A long text shows other windows each time it is drawn, so that all steps cost about the
-        same.
+        A long text shows other windows each time it is drawn, so that all steps cost alike.
         """
         words = _plain_words(texts)
         hashes, (text, positions) = words.fingerprints(), windows(words)
@@ -202,6 +202,7 @@ def _embeddings(texts: list[bytes], labels: np.ndarray) -> Weights:
         seen["grams"][label, spellings.gram_rows] += 1
     tables = {}
     for name, (clean, toxic) in seen.items():
+        # Two standard deviations come off the count, and evidence begins at twice the usual rate.
         excess = (toxic - 2 * np.sqrt(toxic)) / ((clean + 1) * toxic.sum() / clean.sum())
         tables[name] = np.zeros((len(clean), EMBEDDING), np.float32)
         tables[name][:, 0] = np.log(np.maximum(excess / 2, 1))
