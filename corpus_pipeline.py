@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns of the documents. Nulls, empty and long texts, repeated rows and further
-columns are treated as each stage's operator says, and an empty table gives no pieces.
+the last return the columns of the documents, further ones included, whatever their names. Every
+stage reads texts of any length whole, and turns an empty table into an empty one.
 """
 
 import argparse
@@ -21,27 +21,47 @@ from ballotstar.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the rules of their language and source reject."""
+    """Drop the documents that the rules of their language and source reject.
+
+    Null and empty texts go. A null language or source is a group of its own, a value on a fence
+    passes, and rows that are repeated or have a null id are judged like any other.
+    """
     return keep_sound_documents(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut runs of three lines that were seen before, and drop what this leaves without words."""
+    """Cut runs of three lines that were seen before, and drop what this leaves without words.
+
+    The occurrence with the least id stays, null ids coming last. Null and empty texts pass, a
+    repeated row fares like its twin, and ``n_chars`` becomes the length of the new text.
+    """
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies."""
+    """Keep the document with the least id of each group of near copies.
+
+    A pair exactly at the threshold is linked. Null and empty texts and rows with a null id pass,
+    and rows that share an id stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its weight; a copy keeps its id."""
+    """Repeat or leave out documents until each source has its weight; a copy keeps its id.
+
+    A null source takes the last weight, and null and empty texts have size 0. Rows that agree in
+    id, null or not, and in text each count, and are repeated equally often.
+    """
     return mix_documents(docs, standard_mixture(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every copy and cut the tokens into sequences: one row per piece, with its ids."""
+    """Tokenize every copy and cut the tokens into sequences: one row per piece, with its ids.
+
+    A null or empty text is its end token alone. Every row is packed, also one that is repeated or
+    has a null id.
+    """
     return standard_pieces(docs)
 
 

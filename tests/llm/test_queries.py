@@ -6,12 +6,20 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ballotstar.definitions import definition
 from ballotstar.llm import queries
 from ballotstar.llm.execution import stage
-from tests.checks import assert_same_table, assert_scalable, plan_of, run_sql, watching_plans
+from tests.checks import (
+    assert_same_table,
+    assert_scalable,
+    plan_of,
+    rows_of,
+    run_sql,
+    watching_plans,
+)
 from tests.llm.corpora import documents, odd_rows
 
 WITHOUT_PYTHON = ("quality_verdicts", "deduplicated_lines")
@@ -60,7 +68,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_root, tmp_path)
     assert all(piece["ids_crc32"] == zlib.crc32(piece["ids"]) for piece in pieces)
 
 
-@pytest.mark.parametrize(("rows", "packed"), [([], set()), (odd_rows(), {None, -1, 9004})])
-def test_the_pipeline_takes_odd_rows_and_an_empty_table(spark, tmp_path, rows, packed):
-    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    assert {piece.doc_id for piece in corpus_pipeline.run(spark, str(tmp_path)).collect()} == packed
+@pytest.mark.parametrize(("name", "step"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_and_columns_of_clashing_names(spark, name, step):
+    docs = documents(spark, odd_rows()).withColumn("n_chars", F.length("text").cast("long"))
+    result = step(spark, docs, "")
+    if name == "packing":
+        assert rows_of(result.where("start = 0"), "doc_id") == rows_of(docs, "doc_id")
+    else:
+        expected = docs.where("n_chars > 100") if name == "quality_rules" else docs
+        assert result.dtypes == docs.dtypes and rows_of(result) == rows_of(expected)
+
+
+def test_the_pipeline_takes_an_empty_table(spark, tmp_path):
+    documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
