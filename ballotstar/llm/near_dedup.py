@@ -41,6 +41,7 @@ from ballotstar.operators.joins import join_on
 KEYS_PER_GROUP = 1_000_000
 # A block counts a text as one document for each so many bytes, so long texts make small blocks.
 DOCUMENT_BYTES = 8192
+SMALLEST_BLOCK = 64
 
 _ENTRY = np.dtype([("key", "<u8"), ("doc_id", "<i8")])
 
@@ -98,10 +99,9 @@ def _components(
     copies = copies.where("doc_id != original").select("doc_id", "original")
 
     members = stage(_canopies(originals, index))
-    weight = F.greatest(F.octet_length("text") / DOCUMENT_BYTES, F.lit(1.0)) / block_documents
     wanted = beside_texts(members.select("doc_id").distinct())
     texts = texts.join(wanted, "doc_id", "semi").distinct()
-    texts = stage(texts.withColumn("weight", weight))
+    texts = stage(texts.withColumn("weight", _share_of_block(members, block_documents)))
     members = stage(_in_blocks(members.join(texts.drop("text"), "doc_id"), ["pivot"]))
     labels = _least_reachable(copies.union(_link(_neighbouring_tiles(members), texts, index)))
 
@@ -179,6 +179,15 @@ def _by_key(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return entries.take(firsts), entries[np.repeat(sizes > 1, sizes)]
 
 
+def _share_of_block(members: DataFrame, block_documents: int) -> Column:
+    """How much of a block a ``text`` fills. Blocks shrink if tasks would outnumber the tiles."""
+    count = members.count()
+    tiles = group_count(members.sparkSession, count, 2 * block_documents)
+    documents = max(count / (2 * tiles), min(block_documents, SMALLEST_BLOCK))
+    counted = F.greatest(F.octet_length("text") / DOCUMENT_BYTES, F.lit(1.0))
+    return F.least(counted / documents, F.lit(1.0))
+
+
 def _in_blocks(members: DataFrame, keys: list[str]) -> DataFrame:
     """Add the number of ``blocks`` that each group's weight needs, and each member's ``block``."""
     needed = members.groupBy(*keys).agg(F.ceil(F.sum("weight")).cast("int").alias("blocks"))
@@ -216,9 +225,10 @@ def _linkable(
         )
     )
     held = sets.select(
-        "doc_id", "component", F.size(
-            "shingles"
-        ).alias("size"), F.explode("shingles").alias("shingle")
+        "doc_id",
+        "component",
+        F.size("shingles").alias("size"),
+        F.explode("shingles").alias("shingle"),
     )
     contested = (
         held.groupBy("shingle")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ballotstar.llm.batches import Words, by_size, run_starts, utf8, widen
 from ballotstar.llm.columns import row_key
-from ballotstar.llm.execution import Batches, map_batches, stage
+from ballotstar.llm.execution import Batches, beside_texts, map_batches, stage
 from ballotstar.llm.suffix_trees import repeated_runs
 from ballotstar.operators.joins import join_on
 
@@ -45,7 +45,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 35, cell_suffixes: int = 50
     span = F.struct(*((F.col("first_word") + F.col(end)).alias(end) for end in ("start", "end")))
     spans = stage(runs.groupBy("doc_id", "row_key").agg(F.collect_set(span).alias("spans")))
     return map_batches(
-        join_on(keyed, spans, ["doc_id", "row_key"], nulls_match=True),
+        join_on(keyed, beside_texts(spans), ["doc_id", "row_key"], nulls_match=True),
         _cut,
         "doc_id long, n_words long, n_removed long, "
         "spans array<struct<start: long, end: long>>, text string",
@@ -69,7 +69,7 @@ def _suspect_passages(keyed: DataFrame, min_words: int) -> DataFrame:
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
     passages = map_batches(
-        join_on(keyed, suspects, ["row_key"], "inner"),
+        join_on(keyed, beside_texts(suspects), ["row_key"], "inner"),
         partial(_passages, width=min_words),
         "doc_id long, row_key long, first_word long, suffixes long, text binary",
     )
