@@ -1,5 +1,6 @@
 """What the two classifiers share: the held-out fold, a bounded training sample, and scoring."""
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
@@ -7,12 +8,12 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotstar.llm.batches import by_size, utf8
 from ballotstar.llm.columns import id_and_text, text_or_empty
-from ballotstar.llm.execution import Batches, broadcast, map_batches
+from ballotstar.llm.execution import Batches, broadcast, map_batches, stage
 
 
 class TextModel(Protocol):
@@ -58,26 +59,35 @@ def labelled_sample(
         .agg(F.avg(F.col("label").cast("double")).alias("label"))
         .join(docs.select("doc_id"), "doc_id", "semi")
     )
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    ranked = agreed.withColumn("draw", F.xxhash64("doc_id"))
     zeros, ones = (
-        agreed.where(F.col("label") == label).orderBy(*order).limit(max_examples // 2)
+        ranked.where(F.col("label") == label).orderBy("draw", "doc_id").limit(max_examples // 2)
         for label in (0, 1)
     )
-    size = F.octet_length("text")
-    sample = (
+    drawn = stage(
         docs.select("doc_id", text_or_empty().alias("text"))
         .join(F.broadcast(zeros.union(ones)), "doc_id")
-        .where(size <= max_bytes // 2)
-        .groupBy("label", "doc_id")
+        .where(F.octet_length("text") <= max_bytes // 2)
+        .groupBy("label", "draw", "doc_id")
         .agg(F.max("text").alias("text"))
-        .withColumn("bytes", F.sum(size).over(Window.partitionBy("label").orderBy(*order)))
-        .where(F.col("bytes") <= max_bytes // 2)
-        .toArrow()
-        .sort_by("doc_id")
     )
+    sample = _within_budget(drawn, max_bytes // 2).toArrow().sort_by("doc_id")
     return utf8(sample["text"]), sample["label"].to_numpy().astype(np.int64)
 
 
+def _within_budget(drawn: DataFrame, max_bytes: int) -> DataFrame:
+    """Each label's texts in the order of their ``draw``, as far as ``max_bytes`` reach.
+
+    Only the sizes are gathered to decide that, so the texts beyond it never meet in one place.
+    """
+    sizes, spent = drawn.select("draw", "label", F.octet_length("text")).collect(), Counter()
+    for draw, label, size in sorted(sizes):
+        if spent[label] <= max_bytes < spent[label] + size:
+            drawn = drawn.where((F.col("label") != label) | (F.col("draw") < draw))
+        spent[label] += size
+    return drawn
+
+
 def score_documents(docs: DataFrame, model: TextModel) -> DataFrame:
     """Each row's ``doc_id`` and the ``score`` that ``model`` gives its whole text.
 
