@@ -3,6 +3,7 @@
 The method follows Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 """
 
+import math
 import sys
 from collections.abc import Iterator
 from itertools import islice
@@ -19,6 +20,8 @@ from ballotstar.sources.scratch import checkpoint, stage
 # The block functions travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def connected_components(edges: DataFrame, batches_per_block: int = 50) -> DataFrame:
     """Every ``node`` with a ``component`` label that exactly the nodes connected to it share.
@@ -28,17 +31,20 @@ def connected_components(edges: DataFrame, batches_per_block: int = 50) -> DataF
     In each pass the nodes are ranked by a new hash, and every node moves twice to the lowest one
     that some block of edges connects it to. That shrinks the graph by a constant factor or more,
     so the number of passes is logarithmic even for one long chain. A block is a fixed number of
-    Arrow batches, and a node's edges are never gathered, so a hub does not hold up a task.
+    Arrow batches, and a node's edges are never gathered, so a hub does not hold up a task. As the
+    graph shrinks, partitions are merged to keep the blocks full, until one block holds the rest.
     """
     edges = checkpoint(edges.toDF("node", "other").distinct())
     links = edges.where(F.col("node") != F.col("other"))
+    block_edges = batches_per_block * max(int(edges.sparkSession.conf.get(_BATCH_ROWS)), 1)
     passes = []
-    while not links.isEmpty():
-        steps = _lowest_reachable(links, len(passes), batches_per_block)
+    while (blocks := math.ceil(links.count() / block_edges)) > 1:
+        steps = _lowest_reachable(links.coalesce(blocks), len(passes), batches_per_block)
         moves = checkpoint(_move(steps, "target", steps))
         # A checkpoint would carry over the joins' size estimates, which multiply with every pass.
         links = stage(_contract(links, moves))
         passes.append(moves)
+    passes.append(stage(_lowest_reachable(links.coalesce(1), len(passes), batches_per_block=None)))
 
     # The passes are composed from the last, smallest graph back to the first.
     nodes = edges.select(F.explode(F.array("node", "other")).alias("node")).dropna().distinct()
@@ -48,7 +54,7 @@ def connected_components(edges: DataFrame, batches_per_block: int = 50) -> DataF
     return labels.select("node", F.col("target").alias("component"))
 
 
-def _lowest_reachable(links: DataFrame, seed: int, batches_per_block: int) -> DataFrame:
+def _lowest_reachable(links: DataFrame, seed: int, batches_per_block: int | None) -> DataFrame:
     def label_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while block := list(islice(batches, batches_per_block)):
             yield _lowest_in_block(pa.concat_batches(block))
