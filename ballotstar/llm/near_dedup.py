@@ -110,7 +110,7 @@ def _components(
         return labels
     open_members = crowded.join(_linkable(crowded, labels, texts, index), "doc_id")
     more = stage(_link(_remaining_tiles(stage(open_members)), texts, index))
-    return labels if more.isEmpty() else _least_reachable(labels.union(more))
+    return labels if more.isEmpty() else _merged(labels, more)
 
 
 def _sketch(batches: Batches, index: MinHashIndex) -> Batches:
@@ -312,6 +312,14 @@ def _link_tiles(batches: Batches, index: MinHashIndex) -> Batches:
         yield as_batch(found)
 
 
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` after further ``links`` between whole components, which alone are searched."""
+    joined = _least_reachable(links)
+    renamed = join_on(labels, joined.toDF("component", "least"), ["component"])
+    members = renamed.select("doc_id", F.coalesce("least", "component").alias("component"))
+    return stage(members.union(joined).distinct())
+
+
 def _least_reachable(links: DataFrame) -> DataFrame:
     labelled = stage(connected_components(stage(links))).toDF("doc_id", "label")
     least = labelled.groupBy("label").agg(F.min("doc_id").alias("component"))
