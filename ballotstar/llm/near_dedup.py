@@ -36,7 +36,7 @@ from ballotstar.llm.execution import (
 )
 from ballotstar.llm.minhash import MinHashIndex
 from ballotstar.operators.components import connected_components
-from ballotstar.operators.joins import join_on
+from ballotstar.operators.joins import join_on, look_up
 
 KEYS_PER_GROUP = 1_000_000
 # A block counts a text as one document for each so many bytes, so long texts make small blocks.
@@ -95,7 +95,7 @@ def _components(
             F.min("doc_id").alias("original"), F.first("signature").alias("signature")
         )
     )
-    copies = join_on(usable.select("doc_id", "digest"), originals, ["digest"], "inner")
+    copies = look_up(usable.select("doc_id", "digest"), originals.drop("signature"), ["digest"])
     copies = copies.where("doc_id != original").select("doc_id", "original")
 
     members = stage(_canopies(originals, index))
