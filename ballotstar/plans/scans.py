@@ -34,6 +34,7 @@ from ballotstar.operators.relational import has_column, keep_columns, where_equa
 from ballotstar.plans.rollups import votes_at_level
 from ballotstar.sources.tables import CANDIDATES, COALITIONS, VOTES
 
+# The state that the ready-made queries report on unless they are given another.
 CAPITAL_STATE = "DZ"
 
 Code = int | str | None
@@ -100,14 +101,14 @@ def request_listings(
     return keep_columns(chosen, columns) if columns else without_stamp(chosen)
 
 
-def scan_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The capital's first-round votes for federal deputy in 2014, by municipality and zone."""
+def scan_votes(spark: SparkSession, data_dir: str, state: str = CAPITAL_STATE) -> DataFrame:
+    """A state's first-round votes for federal deputy in 2014, by municipality and zone."""
     return request_votes(
         VOTES.read(spark, data_dir),
         year=2014,
         office=Office.FEDERAL_DEPUTY,
         level=RegionalLevel.MUNICIPALITY_ZONE,
-        state=CAPITAL_STATE,
+        state=state,
         filters={ROUND: FIRST_ROUND},
         columns=[MUNICIPALITY, "nome_municipio", ZONE, BALLOT, COUNT],
     )

@@ -71,6 +71,7 @@ def test_a_request_prunes_partitions_and_pushes_its_filters(spark, tmp_path, con
     plan = plan_of(scan_votes(spark, str(tmp_path)))
     assert re.search(r"PartitionFilters: \[[^\]]*ano_eleicao#\d+ = 2014[^\]]*cargo#\d+ = 6", plan)
     assert "EqualTo(uf,DZ)" in plan and "EqualTo(num_turno,1)" in plan
+    assert "EqualTo(uf,SP)" in plan_of(scan_votes(spark, str(tmp_path), state="SP"))
 
 
 def test_candidacy_totals_read_no_geography(spark, rough_dir):
