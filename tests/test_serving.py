@@ -1,6 +1,7 @@
 """Requests for the sources, roll-ups, and the command line that serves them."""
 
 import pytest
+from pyspark.sql.types import StructType
 
 from ballotstar.cli import main
 from ballotstar.model import BALLOT, COUNT, STATE, PoliticalLevel, RegionalLevel
@@ -80,7 +81,8 @@ def test_the_command_line_serves_a_request_as_csv(spark, tmp_path):
         + ["--filter", "num_zona=1", "--columns", STATE, COUNT]
         + ["--output", f"{tmp_path}/out", "--format", "csv"]
     )
-    assert rows_of(GZIP_CSV.read(spark, [f"{tmp_path}/out"])) == [("A", "20"), ("B", "5")]
+    schema = StructType.fromDDL(f"{STATE} string, {COUNT} string")
+    assert rows_of(GZIP_CSV.read(spark, [f"{tmp_path}/out"], schema)) == [("A", "20"), ("B", "5")]
 
 
 def test_the_command_line_lists_and_runs_queries(spark, tmp_path, capsys):
