@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ballotstar.model import BALLOT, COUNT, SECTION
 from ballotstar.operators.dimensions import members_of, number_members
-from ballotstar.operators.relational import drop_null_keys
+from ballotstar.operators.relational import drop_null_keys, other_columns
 from ballotstar.plans.candidacy_star import PEOPLE
 from ballotstar.plans.extracts import BY_SLICE, VOTE_FEED, Feed, apply_responses
 from ballotstar.plans.people import KNOWN_PEOPLE, with_padded_voter_id
@@ -15,13 +16,15 @@ class DistinctVotes(StreamJob):
     """Appends each vote row, the first time it is seen, to a table divided by year and office.
 
     The rows seen are Spark's state, so a batch looks up its own rows and never reads the table.
+    The state has one entry per report of a section in a race, with its ballot numbers and counts.
     """
 
     output_mode = "update"
     table = "votes"
 
     def prepare(self, votes: DataFrame) -> DataFrame:
-        return first_seen(votes)
+        report = [*SECTION, *other_columns(votes, [*SECTION, BALLOT, COUNT])]
+        return first_seen(votes, shared=report)
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         draft.append(self.table, batch, BY_SLICE)

@@ -96,6 +96,19 @@ def test_a_row_delivered_again_is_landed_once(spark, feed, output_dir):
     assert rows_of(landed) == rows_of(frame(spark, VOTES, rows))
 
 
+def test_the_rows_of_a_report_share_one_entry_of_the_state(spark, tmp_path, output_dir):
+    report = [vote(ballot=n, count=n) for n in range(30)]
+    odd = [vote(ballot=b, count=c) for b in (None, "", 1) for c in (None, "", "01")]
+    batches = (report[:20] * 2 + odd[:2], report[10:] + odd, odd + report)
+    for number, batch in enumerate(batches):
+        write_file(tmp_path / "votes" / f"{number}.parquet", VOTES, batch)
+    job = DistinctVotes(spark, output_dir)
+    query = job.start(VOTES.stream(spark, f"{tmp_path}/votes", 1))
+    query.awaitTermination()
+    assert [batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress] == [1] * 3
+    assert rows_of(job.result()) == rows_of(frame(spark, VOTES, report + odd))
+
+
 def test_a_recount_can_take_the_lead_away_and_a_stale_one_cannot(spark, feed, output_dir):
     def standings(*rows):
         leaders = feed(RaceLeaders(spark, output_dir), (VOTES, list(rows)))
