@@ -2,6 +2,7 @@
 
 import gzip
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,12 +10,14 @@ from pyspark.sql.types import StructType
 from ballotstar.cli import main
 from ballotstar.model import COUNT, OFFICE, STATE, YEAR
 from ballotstar.plans.exchange import reload_table
+from ballotstar.plans.extracts import ingest_files
 from ballotstar.sources.databases import CatalogDatabase
 from ballotstar.sources.formats import DelimitedText
 from ballotstar.sources.headed_files import HeadedFiles
 from ballotstar.sources.store import Store
+from ballotstar.sources.tables import VOTES
 from tests.builders import table_of
-from tests.checks import rows_of
+from tests.checks import plan_of, rows_of, watching_plans
 
 
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
@@ -75,6 +78,28 @@ def test_a_loaded_folder_sets_bad_records_aside_and_a_rerun_adds_nothing(spark,
     ]
 
 
+def test_records_are_written_and_loaded_without_a_shuffle(spark, tmp_path):
+    rows = [(str(2000 + n % 9), str(n % 11), str(n)) for n in range(300)]
+    records = table_of(spark, "a string, b string, c string", rows).select(F.array("a", "b", "c"))
+    plans, settings = [], spark.conf.getAll
+    with watching_plans(lambda written: plans.append(plan_of(written))):
+        DelimitedText().write_records(records, [YEAR, OFFICE, COUNT], f"{tmp_path}/files")
+        loaded = ingest_files(Store(spark, f"{tmp_path}/store"), VOTES, f"{tmp_path}/files")
+    assert len(plans) == 3 and not any("Exchange" in plan for plan in plans)
+    assert rows_of(loaded.read("votes"), YEAR, OFFICE, COUNT) == sorted(rows)
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("is_local", [False, True])
+def test_every_file_of_records_is_bounded_and_has_one_header(spark, tmp_path, is_local):
+    rows = spark.createDataFrame(pa.table({"id": range(50)})) if is_local else spark.range(50)
+    records = rows.select(F.array(F.col("id").cast("string")))
+    DelimitedText(rows_per_file=5).write_records(records, ["n"], f"{tmp_path}/files")
+    files = [gzip.decompress(file.read_bytes()).split() for file in tmp_path.glob("files/*.gz")]
+    assert all(lines[0] == b"n" and len(lines) <= 6 for lines in files)
+    assert sorted(int(line) for lines in files for line in lines[1:]) == list(range(50))
+
+
 def test_a_load_by_position_ignores_the_header_and_the_number_of_fields(spark, tmp_path):
     (tmp_path / "in.txt").write_bytes(b'ID,NAME,NOTE\r\nNA,1,surplus\r\n"a\r\nb"\r\n,3\r\n')
     database, listed = CatalogDatabase.scratch(spark), StructType.fromDDL("name string, id bigint")
