@@ -2,24 +2,27 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotstar.functions.election import vote_count
-from ballotstar.functions.numbers import sum_or_zero
 from ballotstar.model import (
     BALLOT,
     COALITION,
     COUNT,
+    MUNICIPALITY,
     PARTY,
     RACE,
     RACE_BALLOT,
     STATE,
     VOTE_COLUMNS,
+    YEAR,
+    ZONE,
     PoliticalLevel,
     RegionalLevel,
 )
 from ballotstar.operators.joins import join_on
+from ballotstar.operators.portions import Portions
 from ballotstar.operators.relational import sum_by_other_columns, union_all
 from ballotstar.sources.tables import CANDIDATES, COALITIONS, VOTES
 
@@ -29,45 +32,59 @@ def sum_votes(votes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sum_by_other_columns(votes.select(*keys, vote_count().alias(COUNT)), COUNT)
 
 
-def votes_at_level(votes: DataFrame, level: int) -> DataFrame:
-    """Section votes summed up to one regional ``level``. An unknown one raises ``ValueError``."""
-    return sum_votes(votes, RegionalLevel(level).group_columns)
+def votes_at_level(votes: DataFrame, level: int, portions: Portions | None = None) -> DataFrame:
+    """Section votes summed up to one regional ``level``. An unknown one raises ``ValueError``.
+
+    Args:
+        portions: how to deal the votes before they are summed.
+    """
+    level = RegionalLevel(level)
+    if portions is None:
+        return sum_votes(votes, level.group_columns)
+    return portions.reduce(votes, lambda rows: sum_votes(rows, level.group_columns))
 
 
 def votes_at_levels(votes: DataFrame, levels: Iterable[int] = RegionalLevel) -> DataFrame:
     """Several regional levels in one table, with geography outside a row's level null.
 
-    Grouping sets copy every input row once per set. So all wider levels are taken from the much
-    smaller sums per municipality and zone, with each ballot number's sums of a state brought
-    together first so that most copies merge before they are shuffled. The sections have a scan of
-    their own, which costs less than shuffling them a second time.
+    The votes are shuffled once, zone by zone, which gives the sums per section and per municipality
+    and zone. The latter are far fewer. They are dealt by race and ballot number, which every level
+    keeps, so all wider levels are summed without their copies of a row being shuffled.
     """
     wanted = sorted({RegionalLevel(level) for level in levels})
     if not wanted:
         raise ValueError("at least one regional level is needed")
-    finest = (RegionalLevel.MUNICIPALITY_ZONE, RegionalLevel.SECTION)
-    parts = [
-        votes_at_level(votes, level).withColumn("regional_level", F.lit(level.value))
-        for level in wanted
-        if level in finest
-    ]
-    if wider := [level for level in wanted if level not in finest]:
-        zones = votes_at_level(votes, RegionalLevel.MUNICIPALITY_ZONE)
-        parts.append(_grouping_sets(zones.repartition(*RACE_BALLOT, STATE), wider))
+    section, zone = RegionalLevel.SECTION, RegionalLevel.MUNICIPALITY_ZONE
+    finest = section if section in wanted else zone
+    portions = Portions.of(votes, _place_and_year(zone))
+    sums = votes_at_level(votes, finest, portions)
+    parts = [sums.withColumn("regional_level", F.lit(section.value))] if section in wanted else []
+    if wider := [level for level in wanted if level != section]:
+        if finest != zone:
+            sums = sum_by_other_columns(sums.select(*zone.group_columns, COUNT), COUNT)
+        parts.append(_sum_to_levels(sums.repartition(portions.tasks, *RACE_BALLOT), wider))
     totals = union_all(parts)
     return totals.select("regional_level", *(c for c in VOTE_COLUMNS if c in totals.columns))
 
 
-def _grouping_sets(totals: DataFrame, levels: Sequence[RegionalLevel]) -> DataFrame:
+def _place_and_year(level: RegionalLevel) -> list[str]:
+    """The codes by which the rows of a level share most of their text."""
+    return [c for c in (YEAR, STATE, MUNICIPALITY, ZONE) if c in level.group_columns]
+
+
+def _sum_to_levels(totals: DataFrame, levels: Sequence[RegionalLevel]) -> DataFrame:
+    """Like grouping sets, which would however forget how ``totals`` are dealt."""
+
+    def within_level(column: str) -> Column:
+        having = [level.value for level in levels if column in level.group_columns]
+        if len(having) == len(levels):
+            return F.col(column)
+        return F.when(F.col("regional_level").isin(having), F.col(column)).alias(column)
+
     columns = [c for c in VOTE_COLUMNS if any(c in level.group_columns for level in levels)]
-    level_by_grouping_id = []
-    for level in levels:
-        left_out = "".join("0" if column in level.group_columns else "1" for column in columns)
-        level_by_grouping_id += [F.lit(int(left_out, 2)).cast("bigint"), F.lit(level.value)]
-    return totals.groupingSets([list(level.group_columns) for level in levels], *columns).agg(
-        sum_or_zero(COUNT).alias(COUNT),
-        F.create_map(*level_by_grouping_id)[F.grouping_id()].alias("regional_level"),
-    )
+    copies = totals.withColumn("regional_level", F.explode(F.lit([each.value for each in levels])))
+    copies = copies.select("regional_level", *map(within_level, columns), COUNT)
+    return sum_by_other_columns(copies, COUNT)
 
 
 def coalition_of_party(coalitions: DataFrame) -> DataFrame:
