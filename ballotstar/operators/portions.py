@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 # About 200 MB of vote rows in memory. Adaptive execution goes by compressed bytes, and would give
 # a task many times as much.
 ROWS_PER_TASK = 400_000
+_PIECES_PER_TASK = 2
 _BUCKETS = 4096
 
 
@@ -52,5 +53,15 @@ class Portions:
         return aggregate(dealt).unionByName(aggregate(rows.where(is_crowded)))
 
 
+def piece_of(rows: DataFrame, group: Column, together: Sequence[str]) -> Column:
+    """An id that cuts each ``group`` of ``rows`` into pieces of which a task can hold several.
+
+    Rows that agree in ``together`` stay in one piece. Small groups are not cut, unless others are.
+    """
+    largest = rows.groupBy(group.alias("group")).count().agg(F.max("count")).first()[0] or 1
+    pieces = math.ceil(largest * _PIECES_PER_TASK / ROWS_PER_TASK)
+    return F.xxhash64(group, F.pmod(F.hash(*together), F.lit(pieces)))
+
+
 def _bucket(columns: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(_BUCKETS))

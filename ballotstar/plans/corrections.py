@@ -7,6 +7,7 @@ from ballotstar.functions.conditions import present
 from ballotstar.functions.election import stamp, vote_count
 from ballotstar.model import BALLOT, COUNT, RACE, SECTION, YEAR
 from ballotstar.operators.concurrency import run_concurrently
+from ballotstar.operators.portions import Portions, piece_of
 from ballotstar.operators.relational import last_per_key
 from ballotstar.sources.store import Layout, Snapshot, Store
 from ballotstar.sources.tables import VOTES
@@ -28,13 +29,20 @@ def reported_counts(votes: DataFrame) -> DataFrame:
     )
 
 
-def latest_counts(reports: DataFrame) -> DataFrame:
+def latest_counts(reports: DataFrame, layout: Layout = BY_SECTION_BUCKET) -> DataFrame:
     """Each key's report with the latest stamp; of equally late ones, the greatest count.
 
     An unreadable stamp is the oldest and a missing count the least. The choice does not depend on
     the order of arrival, so it can be made batch by batch.
+
+    One shuffle brings together both a key's reports and the rows of one file of the ``layout``.
     """
-    return last_per_key(reports, COUNT_KEY, [STAMPED_AT, COUNT])
+    pieces = reports.withColumn("_piece", piece_of(reports, layout.partition(), SECTION))
+    key = [*COUNT_KEY, "_piece"]
+    latest = Portions.of(pieces, ["_piece"]).reduce(
+        pieces, lambda rows: last_per_key(rows, key, [STAMPED_AT, COUNT], runs=[YEAR, *SECTION])
+    )
+    return latest.drop("_piece")
 
 
 def merge_corrections(
@@ -53,7 +61,7 @@ def merge_corrections(
         if CURRENT_COUNTS in draft:
             reports = reports.unionByName(draft.read(CURRENT_COUNTS, touched))
             unkeyed = unkeyed.subtract(draft.read(UNKEYED_VOTES))
-        counts = layout.gather(latest_counts(reports))
+        counts = latest_counts(reports, layout)
         run_concurrently(
             store.spark,
             lambda: draft.replace(CURRENT_COUNTS, counts, layout, touched),

@@ -4,13 +4,15 @@ import re
 
 import pytest
 
-from ballotstar.model import COUNT, RegionalLevel
+from ballotstar.model import COUNT, YEAR, RegionalLevel
 from ballotstar.operators.portions import Portions
 from ballotstar.operators.relational import sum_by_other_columns
+from ballotstar.plans.corrections import CURRENT_COUNTS, STAMPED_AT, merge_corrections
 from ballotstar.plans.rollups import votes_at_levels
+from ballotstar.sources.store import Layout, Store
 from ballotstar.sources.tables import VOTES
 from tests.builders import table_of, vote, write_file
-from tests.checks import plan_of, rows_of
+from tests.checks import plan_of, rows_of, watching_plans
 
 
 @pytest.fixture(autouse=True)
@@ -58,3 +60,12 @@ def test_all_regional_levels_take_one_shuffle_of_the_votes_and_one_of_the_zones(
     assert plan_of(totals).count("FileScan") == 1
     for level in RegionalLevel:
         assert sum(row[COUNT] for row in rows if row.regional_level == level) == 1200 * 22
+
+
+def test_a_merge_shuffles_its_counts_once_and_cuts_a_large_partition(spark, votes, tmp_path):
+    store, written = Store(spark, f"{tmp_path}/store"), []
+    with watching_plans(written.append):
+        merge_corrections(store, votes, Layout({"year": YEAR}))
+    assert [shuffles(rows) for rows in written if STAMPED_AT in rows.columns] == [[("_piece", 12)]]
+    assert len(list(tmp_path.glob(f"store/{CURRENT_COUNTS}/*/year=2014/*.parquet"))) > 5
+    assert rows_of(store.read(CURRENT_COUNTS), COUNT) == sorted([(20 + n,) for n in range(5)] * 117)
