@@ -13,7 +13,9 @@ from ballotstar.model import (
     ROUND,
     SECTION,
     VOTER_ID,
+    YEAR,
 )
+from ballotstar.operators.portions import Portions
 from ballotstar.operators.relational import drop_null_keys, sum_by_other_columns
 from ballotstar.plans.enrichment import tickets_by_ballot
 from ballotstar.plans.scans import (
@@ -86,4 +88,6 @@ def parsed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_vote_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The votes with the rows that differ only in count and stamp added together."""
     votes = without_stamp(VOTES.read(spark, data_dir))
-    return sum_by_other_columns(votes.withColumn(COUNT, vote_count()), COUNT)
+    return Portions.of(votes, [YEAR, *SECTION]).reduce(
+        votes.withColumn(COUNT, vote_count()), lambda rows: sum_by_other_columns(rows, COUNT)
+    )

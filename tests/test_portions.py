@@ -9,6 +9,7 @@ from ballotstar.operators.portions import Portions
 from ballotstar.operators.relational import sum_by_other_columns
 from ballotstar.plans.corrections import CURRENT_COUNTS, STAMPED_AT, merge_corrections
 from ballotstar.plans.rollups import votes_at_levels
+from ballotstar.plans.views import merged_vote_rows
 from ballotstar.sources.store import Layout, Store
 from ballotstar.sources.tables import VOTES
 from tests.builders import table_of, vote, write_file
@@ -69,3 +70,9 @@ def test_a_merge_shuffles_its_counts_once_and_cuts_a_large_partition(spark, vote
     assert [shuffles(rows) for rows in written if STAMPED_AT in rows.columns] == [[("_piece", 12)]]
     assert len(list(tmp_path.glob(f"store/{CURRENT_COUNTS}/*/year=2014/*.parquet"))) > 5
     assert rows_of(store.read(CURRENT_COUNTS), COUNT) == sorted([(20 + n,) for n in range(5)] * 117)
+
+
+def test_vote_rows_are_merged_section_by_section(spark, votes, tmp_path):
+    merged = merged_vote_rows(spark, str(tmp_path))
+    assert shuffles(merged) == [("ano_eleicao, cod_mun_tse, num_zona, num_secao", 12)]
+    assert rows_of(merged, COUNT) == sorted([(40 + 2 * n,) for n in range(5)] * 120)
