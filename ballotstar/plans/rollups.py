@@ -105,7 +105,8 @@ def votes_by_politics(
     has the same total at every level.
     """
     listed = candidates.groupBy(*RACE_BALLOT).agg(F.max(PARTY).alias("candidate_party"))
-    tickets = coalition_of_party(coalitions)
+    # Listings grow with the races, yet compress so well that Spark would copy them to every task.
+    listed, tickets = listed.hint("merge"), coalition_of_party(coalitions).hint("merge")
     labels = tickets.select(*RACE, F.col(PARTY).alias(BALLOT), F.col(PARTY).alias("label_party"))
 
     ballots = sum_votes(votes, RACE_BALLOT)

@@ -11,7 +11,7 @@ from ballotstar.model import RACE_BALLOT
 from ballotstar.operators.dimensions import derive_fact
 from ballotstar.operators.joins import join_on, left_join_for, split_left_join
 from ballotstar.plans.enrichment import votes_with_candidates
-from ballotstar.plans.rollups import votes_at_level, votes_at_levels
+from ballotstar.plans.rollups import rollup_votes_by_politics, votes_at_level, votes_at_levels
 from ballotstar.plans.scans import scan_votes
 from ballotstar.plans.totals import candidate_vote_totals
 from ballotstar.sources.tables import CANDIDATES, VOTES
@@ -74,6 +74,12 @@ def test_a_request_prunes_partitions_and_pushes_its_filters(spark, tmp_path, con
     assert "EqualTo(uf,SP)" in plan_of(scan_votes(spark, str(tmp_path), state="SP"))
 
 
+def test_no_task_of_the_political_rollup_holds_all_listings(spark, rough_dir):
+    totals = rollup_votes_by_politics(spark, rough_dir)
+    assert totals.collect()
+    assert "Broadcast" not in plan_of(totals)
+
+
 def test_candidacy_totals_read_no_geography(spark, rough_dir):
     assert "cod_mun_tse" not in plan_of(candidate_vote_totals(spark, rough_dir))
 
