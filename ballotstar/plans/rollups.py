@@ -36,9 +36,12 @@ def votes_at_level(votes: DataFrame, level: int, portions: Portions | None = Non
     """Section votes summed up to one regional ``level``. An unknown one raises ``ValueError``.
 
     Args:
-        portions: how to deal the votes before they are summed.
+        portions: how to deal the votes before they are summed. Levels below the micro-region have
+            too many sums for a scan's tasks to hold, and are by default dealt by place and year.
     """
     level = RegionalLevel(level)
+    if portions is None and level > RegionalLevel.MICRO_REGION and not votes.isStreaming:
+        portions = Portions.of(votes, _place_and_year(level))
     if portions is None:
         return sum_votes(votes, level.group_columns)
     return portions.reduce(votes, lambda rows: sum_votes(rows, level.group_columns))

@@ -4,15 +4,16 @@ import re
 
 import pytest
 
-from ballotstar.model import COUNT, YEAR, RegionalLevel
+from ballotstar.model import COUNT, FULL_NAME, YEAR, RegionalLevel
 from ballotstar.operators.portions import Portions
 from ballotstar.operators.relational import sum_by_other_columns
 from ballotstar.plans.corrections import CURRENT_COUNTS, STAMPED_AT, merge_corrections
+from ballotstar.plans.enrichment import votes_with_candidates
 from ballotstar.plans.rollups import votes_at_levels
 from ballotstar.plans.views import merged_vote_rows
 from ballotstar.sources.store import Layout, Store
-from ballotstar.sources.tables import VOTES
-from tests.builders import table_of, vote, write_file
+from ballotstar.sources.tables import CANDIDATES, VOTES
+from tests.builders import candidate, frame, table_of, vote, write_file
 from tests.checks import plan_of, rows_of, watching_plans
 
 
@@ -76,3 +77,15 @@ def test_vote_rows_are_merged_section_by_section(spark, votes, tmp_path):
     merged = merged_vote_rows(spark, str(tmp_path))
     assert shuffles(merged) == [("ano_eleicao, cod_mun_tse, num_zona, num_secao", 12)]
     assert rows_of(merged, COUNT) == sorted([(40 + 2 * n,) for n in range(5)] * 120)
+
+
+@pytest.mark.parametrize(
+    ("level", "place"), [(7, "uf, cod_mun_tse, num_zona"), (8, "uf, num_zona")]
+)
+def test_votes_are_summed_place_by_place_before_a_join(spark, votes, level, place):
+    listed = frame(spark, CANDIDATES, [candidate(ballot=0, name="ANA")])
+    joined = votes_with_candidates(votes, listed, level)
+    assert (f"ano_eleicao, {place}", 12) in shuffles(joined)
+    assert not any("nome_micro" in keys for keys, _ in shuffles(joined))
+    per_zone = [(120, "ANA"), (126, None), (132, None), (138, None), (144, None)]
+    assert rows_of(joined, COUNT, FULL_NAME) == [row for row in per_zone for _ in range(40)]
