@@ -19,6 +19,7 @@ from ballotstar.model import (
 )
 from ballotstar.operators.joins import join_on
 from ballotstar.operators.ordering import exact_median
+from ballotstar.operators.portions import Portions
 from ballotstar.operators.relational import group_by_hashed
 from ballotstar.sources.scratch import checkpoint
 from ballotstar.sources.tables import VOTES
@@ -113,12 +114,11 @@ def last_digit_uniformity(votes: DataFrame) -> DataFrame:
     Invented numbers tend to favour some digits. A row delivered twice is one observation.
     """
     group = [YEAR, ROUND, OFFICE, STATE]
+    usable = votes.where(present(*group) & (vote_count() >= MIN_COUNT))
     frequencies = (
-        votes.where(present(*group))
-        .withColumn("count", vote_count())
-        .where(F.col("count") >= MIN_COUNT)
-        .distinct()
-        .groupBy(*group, (F.col("count") % 10).cast("int").alias("digit"))
+        Portions.of(usable, [YEAR, *SECTION])
+        .reduce(usable, lambda rows: rows.distinct())
+        .groupBy(*group, (vote_count() % 10).cast("int").alias("digit"))
         .agg(F.count("*").alias("seen"))
     )
     # With n observations, the ten terms (seen - n/10)² / (n/10) add up to (10 Σ seen² - n²) / n.

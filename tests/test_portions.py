@@ -11,6 +11,7 @@ from ballotstar.plans.corrections import CURRENT_COUNTS, STAMPED_AT, merge_corre
 from ballotstar.plans.enrichment import votes_with_candidates
 from ballotstar.plans.rollups import votes_at_levels
 from ballotstar.plans.views import merged_vote_rows
+from ballotstar.quality.forensics import last_digit_uniformity
 from ballotstar.sources.store import Layout, Store
 from ballotstar.sources.tables import CANDIDATES, VOTES
 from tests.builders import candidate, frame, table_of, vote, write_file
@@ -89,3 +90,9 @@ def test_votes_are_summed_place_by_place_before_a_join(spark, votes, level, plac
     assert not any("nome_micro" in keys for keys, _ in shuffles(joined))
     per_zone = [(120, "ANA"), (126, None), (132, None), (138, None), (144, None)]
     assert rows_of(joined, COUNT, FULL_NAME) == [row for row in per_zone for _ in range(40)]
+
+
+def test_repeated_observations_are_dropped_section_by_section(votes):
+    tested = last_digit_uniformity(votes)
+    assert shuffles(tested)[-1] == ("ano_eleicao, cod_mun_tse, num_zona, num_secao", 12)
+    assert rows_of(tested, "observations", "chi_square", "top_digit") == [(600, 600.0, 0)]
